@@ -4,7 +4,8 @@
 yields ``decoded``: one row per (topic_partition, msg_offset) with
 received_at as a UTC timestamp, reject reason, raw text and the typed fields,
 computed with DuckDB's own JSON functions, independently of the Spark code.
-``valid`` restricts it to valid messages.
+``valid`` restricts it to valid messages; ``object_texts`` holds the ten
+fields as text for every message whose value is one JSON object.
 """
 
 DECODED_MESSAGES_SQL = r"""
@@ -59,6 +60,16 @@ WITH msgs AS (
            THEN timezone('UTC', TRY_CAST(crawled_text AS TIMESTAMPTZ))
          ELSE TRY_CAST(crawled_text AS TIMESTAMP) END AS crawled_at
   FROM decoded WHERE reason IS NULL
+), object_texts AS (
+  SELECT topic_partition, msg_offset, received_at,
+    json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.author') AS author,
+    json_extract_string(j, '$.content') AS content,
+    json_extract_string(j, '$.picture_count') AS picture_count,
+    json_extract_string(j, '$.processed') AS processed,
+    json_extract_string(j, '$.source') AS source, json_extract_string(j, '$.title') AS title,
+    json_extract_string(j, '$.topic') AS topic, json_extract_string(j, '$.url') AS url,
+    json_extract_string(j, '$.crawled_at') AS crawled_at
+  FROM typed WHERE doc_type = 'OBJECT'
 )
 """
 
