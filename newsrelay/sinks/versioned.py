@@ -45,12 +45,21 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return version_path(table, done[-1]) if done else None
 
 
-def publish(df: DataFrame, table: str) -> str:
-    """Write ``df`` as the table's next complete version and return its folder."""
+def publish(df: DataFrame, table: str, number: int | None = None) -> str:
+    """Write ``df`` as a complete version of the table and return its folder.
+
+    Without ``number`` the next free version is taken. With it (a streaming
+    batch id, say) the write is idempotent: a version already complete under
+    that number is kept, and an incomplete one is replaced.
+    """
     spark = df.sparkSession
-    numbers = [n for n, _ in _versions(spark, table)]
-    target = version_path(table, (numbers[-1] + 1) if numbers else 1)
-    df.write.mode("errorifexists").parquet(target)
+    versions = _versions(spark, table)
+    if number is None:
+        number = (versions[-1][0] + 1) if versions else 1
+    elif (number, True) in versions:
+        return version_path(table, number)
+    target = version_path(table, number)
+    df.write.mode("overwrite").parquet(target)
     return target
 
 
