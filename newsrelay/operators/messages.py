@@ -10,6 +10,11 @@ minus, within the 64-bit range. Invalid messages are not dropped silently:
 De-duplication shuffles on the pair, which is uniformly spread (offsets are
 unique within a partition), so it never concentrates on a hot key. Callers
 project the fields they need first, so the shuffle carries only those.
+
+Validity filters are applied after de-duplication on purpose: a filter
+placed directly above the decoding projection would be pushed below it and
+would inline the JSON parse once per reference in its condition, while the
+de-duplicating aggregate keeps the parse to one per message.
 """
 
 from __future__ import annotations
@@ -56,7 +61,8 @@ def valid_messages(feed: DataFrame, *columns: str) -> DataFrame:
     """Distinct valid messages: pair, received_at, id and the requested fields."""
     decoded = decode_messages(feed)
     keep = list(dict.fromkeys([*PAIR, "received_at", "id", *columns]))
-    return distinct_messages(decoded.where(F.col("reject_reason").isNull()).select(*keep))
+    once = distinct_messages(decoded.select(*keep, "reject_reason"))
+    return once.where(F.col("reject_reason").isNull()).select(*keep)
 
 
 def parsed_articles(feed: DataFrame) -> DataFrame:
@@ -66,18 +72,18 @@ def parsed_articles(feed: DataFrame) -> DataFrame:
 
 def rejected_messages(feed: DataFrame) -> DataFrame:
     """Distinct messages that cannot become article rows, with the reason and raw text."""
-    decoded = decode_messages(feed).where(F.col("reject_reason").isNotNull())
-    return distinct_messages(decoded.select(
+    decoded = decode_messages(feed).select(
         *PAIR, "received_at", F.col("reject_reason").alias("reason"),
-        J.value_text(F.col("msg_value")).alias("raw_value")))
+        J.value_text(F.col("msg_value")).alias("raw_value"))
+    return distinct_messages(decoded).where(F.col("reason").isNotNull())
 
 
 def object_messages(feed: DataFrame, *columns: str) -> DataFrame:
     """Distinct messages whose value is one JSON object, valid id or not."""
-    decoded = decode_messages(feed)
+    decoded = decode_messages(feed).select(*PAIR, "received_at", *columns, "reject_reason")
     parsable = ~F.coalesce(F.col("reject_reason").isin("null_value", "bad_json", "not_object"),
                            F.lit(False))
-    return distinct_messages(decoded.where(parsable).select(*PAIR, "received_at", *columns))
+    return distinct_messages(decoded).where(parsable).select(*PAIR, "received_at", *columns)
 
 
 def article_text_fields(feed: DataFrame) -> DataFrame:
@@ -89,10 +95,10 @@ def article_text_fields(feed: DataFrame) -> DataFrame:
     parsed = feed.select(*PAIR, "received_at", J.parse_value(F.col("msg_value")).alias("_doc"),
                          "msg_value")
     doc = F.col("_doc")
-    is_object = J.json_type(doc).startswith("OBJECT<")
-    rows = parsed.where(F.coalesce(is_object, F.lit(False))).select(
-        *PAIR, "received_at", *[J.text_member(doc, f).alias(f) for f in ARTICLE_FIELDS])
-    return distinct_messages(rows)
+    is_object = F.coalesce(J.json_type(doc).startswith("OBJECT<"), F.lit(False))
+    rows = parsed.select(*PAIR, "received_at", is_object.alias("_object"),
+                         *[J.text_member(doc, f).alias(f) for f in ARTICLE_FIELDS])
+    return distinct_messages(rows).where(F.col("_object")).drop("_object")
 
 
 _ORDER = ["msg_offset", "received_at", "topic_partition"]

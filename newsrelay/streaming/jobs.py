@@ -100,11 +100,13 @@ def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "u
 
 
 def _valid(parsed: DataFrame, watermark: str | None, *columns: str) -> DataFrame:
-    valid = parsed.where(F.col("reject_reason").isNull()).select(
-        *M.PAIR, "received_at", "id", *columns)
+    """Distinct valid messages (filtered after de-duplication, so each is parsed once)."""
+    rows = parsed.select(*M.PAIR, "received_at", "id", *columns, "reject_reason")
     if watermark:
-        return valid.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(M.PAIR)
-    return valid.dropDuplicates(M.PAIR)
+        once = rows.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(M.PAIR)
+    else:
+        once = rows.dropDuplicates(M.PAIR)
+    return once.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 # ---------------------------------------------------------------- source counts
@@ -317,7 +319,7 @@ def start_first_sends(parsed: DataFrame, tables: ServingTables, trigger: str | N
     The least message is kept as aggregation state per id, so a resend that
     arrives first in time but later in offset order is still replaced.
     """
-    valid = parsed.where(F.col("reject_reason").isNull())
+    valid = _valid(parsed, None, "title")
     order = F.struct("msg_offset", "received_at", "topic_partition")
     firsts = valid.groupBy("id").agg(F.min_by(
         F.struct("topic_partition", "msg_offset", "received_at", "title"), order).alias("_f"))
@@ -356,12 +358,11 @@ def start_archiver(messages: DataFrame, landing: str, tables: ServingTables,
         (texts.select(*ARCHIVE_SCHEMA.fieldNames(), "file_name").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
          .options(**dialect(ARCHIVE_SEPARATOR)).csv(landing))
-        decoded = M.decode_messages(batch)
-        unparsable = decoded.where(F.col("reject_reason").isin("null_value", "bad_json",
-                                                               "not_object"))
-        rejects = M.distinct_messages(unparsable.select(
+        decoded = M.decode_messages(batch).select(
             *M.PAIR, "received_at", F.col("reject_reason").alias("reason"),
-            J.value_text(F.col("msg_value")).alias("raw_value")))
+            J.value_text(F.col("msg_value")).alias("raw_value"))
+        rejects = M.distinct_messages(decoded).where(
+            F.col("reason").isin("null_value", "bad_json", "not_object"))
         changelog.append_batch(rejects, tables.rejects, batch_id)
         batch.unpersist()
 
