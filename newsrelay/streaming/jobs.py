@@ -88,6 +88,35 @@ class ServingTables:
         return self.path(f"_checkpoints/{query}")
 
 
+# Placeholder rows the serving tables start with when seeded (a sample article and counts).
+SEED_ARTICLE = (1, "authorr", "titlee", "https://www.google.com/", "google", 0)
+SEED_SOURCE = "google"
+SEED_WORD = "hello"
+
+
+def init_serving_tables(spark: SparkSession, tables: ServingTables, now=None,
+                        seed: bool = False) -> None:
+    """Start the article and source_count tables afresh, optionally with one placeholder row each.
+
+    Publishes new complete versions, so readers switch over at once; the
+    word tables start as empty change logs (their seed rows, when asked for,
+    are logged as batch -1 so any real batch supersedes them).
+    """
+    import datetime as dt
+
+    now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    articles = [SEED_ARTICLE] if seed else []
+    versioned.publish(spark.createDataFrame(articles, ARTICLE_TABLE_SCHEMA), tables.article)
+    sources = [(SEED_SOURCE, now, 1)] if seed else []
+    versioned.publish(spark.createDataFrame(sources, SOURCE_COUNT_SCHEMA), tables.source_count)
+    if seed:
+        changelog.append_batch(spark.createDataFrame([(SEED_WORD, 1)], TOTAL_WORD_LOG_SCHEMA),
+                               tables.total_word_log, -1)
+        changelog.append_batch(spark.createDataFrame([(now, SEED_WORD, 1)],
+                                                     TRENDING_WORD_LOG_SCHEMA),
+                               tables.trending_word_log, -1)
+
+
 def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "update",
            trigger: str | None = TRIGGER, available_now: bool = False) -> StreamingQuery:
     writer = (df.writeStream.queryName(name).outputMode(mode).foreachBatch(sink)

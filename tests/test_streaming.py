@@ -104,3 +104,13 @@ def test_archiver_lands_objects_once(spark):
         (0, 1), (0, 2), (0, 3), (0, 4), (1, 1), (1, 4)]
     assert {r["reason"] for r in jobs.rejects_table(spark, tables).collect()} == {
         "bad_json", "null_value"}
+
+
+def test_init_serving_tables_seeds_placeholders(spark):
+    tables = jobs.ServingTables(fresh_dir(spark, "init-test"))
+    jobs.init_serving_tables(spark, tables, seed=True)
+    assert [r["source"] for r in jobs.article_table(spark, tables).collect()] == ["google"]
+    assert [r["source"] for r in jobs.source_count_table(spark, tables).collect()] == ["google"]
+    assert [r["word"] for r in jobs.total_word_table(spark, tables).collect()] == ["hello"]
+    jobs.init_serving_tables(spark, tables)
+    assert jobs.article_table(spark, tables).count() == 0
