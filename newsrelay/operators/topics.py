@@ -5,15 +5,16 @@ code point) rather than by ``CountVectorizer.fit``, whose choice among tied
 terms depends on partitioning. Only that vocabulary (at most ``size`` terms)
 and the fitted k x V topic matrix reach the driver.
 
-The model's input is checkpointed to the shared folder and partitioned by
-id, sorted within partitions: LDA reads it on every iteration, the
-checkpoint cuts the long lineage (an executor lost mid-fit re-reads the
-checkpoint rather than re-running the feed jobs), and the fixed layout plus
-a fixed seed make a refit on the same data repeatable.
+The model's input is written to the shared folder, partitioned by id and
+sorted within partitions: LDA reads it on every iteration, the written table
+cuts the long lineage (an executor lost mid-fit re-reads it rather than
+re-running the feed jobs), and the fixed layout plus a fixed seed make a
+refit on the same data repeatable.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
@@ -24,13 +25,15 @@ from pyspark.sql import functions as F
 
 from newsrelay.functions.vectors import dominant
 from newsrelay.operators.documents import vocabulary
-from newsrelay.session import shared_dir
+from newsrelay.session import fresh_dir
 
 TOPICS = 5
 ITERATIONS = 100
 VOCABULARY_SIZE = 500
 MIN_DOCUMENTS = 3
 SEED = 42
+# Bytes of term-count vectors per task in each LDA iteration.
+PARTITION_BYTES = 64 * 1024 * 1024
 
 
 @dataclass
@@ -65,13 +68,34 @@ class TopicModel:
             F.col("tw.termWeights").cast("double").alias("weight"))
 
 
-def model_input(docs: DataFrame, terms: list[str], partitions: int) -> DataFrame:
-    """Raw term-count vectors, laid out by id and checkpointed for the iterations."""
-    shared_dir(docs.sparkSession)
+def model_input(docs: DataFrame, terms: list[str], partitions: int | None = None) -> DataFrame:
+    """Raw term-count vectors, laid out by id and written to the shared folder for the iterations.
+
+    Writing a table cuts the lineage as a checkpoint would, and the write
+    runs under adaptive execution, so without ``partitions`` the id shuffle
+    is coalesced to partitions of the advisory size: every LDA iteration is
+    one Spark job over the files read back, so a small input gets a few
+    tasks and a large one as many as its size needs. Rows keep their sorted
+    order within each file, which makes refits on the same data repeatable.
+    """
+    spark = docs.sparkSession
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens",
                                                       outputCol="features")
-    laid_out = docs.select("id", "tokens").repartition(partitions, "id").sortWithinPartitions("id")
-    return vectorizer.transform(laid_out).select("id", "features").checkpoint(eager=True)
+    vectors = vectorizer.transform(docs.select("id", "tokens")).select("id", "features")
+    shuffled = (vectors.repartition(partitions, "id") if partitions
+                else vectors.repartition("id"))
+    path = fresh_dir(spark, "topic-model-input")
+    shuffled.sortWithinPartitions("id").write.parquet(path)
+    written = spark.read.parquet(path)
+    if partitions:
+        return written.persist()
+    # One task per PARTITION_BYTES of vectors: coalescing keeps each file's order.
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    size = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+    wanted = max(1, math.ceil(size / PARTITION_BYTES))
+    laid_out = written.coalesce(wanted) if wanted < written.rdd.getNumPartitions() else written
+    # Cached for the iterations; a lost block is re-read from the written table.
+    return laid_out.persist()
 
 
 def fit(docs: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int = SEED,
@@ -81,7 +105,6 @@ def fit(docs: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int
     spark = docs.sparkSession
     vocab = vocabulary(docs, size, min_df)
     terms = [r["term"] for r in vocab.orderBy("rank").collect()]
-    partitions = partitions or spark.sparkContext.defaultParallelism
     features = model_input(docs, terms, partitions)
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed,
               featuresCol="features", topicDistributionCol="topicDistribution")
