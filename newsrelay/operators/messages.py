@@ -7,14 +7,17 @@ is a JSON integer, or a JSON string of ASCII digits with an optional leading
 minus, within the 64-bit range. Invalid messages are not dropped silently:
 ``rejected_messages`` keeps them, each with the first reason that applies.
 
-De-duplication shuffles on the pair, which is uniformly spread (offsets are
-unique within a partition), so it never concentrates on a hot key. Callers
-project the fields they need first, so the shuffle carries only those.
-
-Validity filters are applied after de-duplication on purpose: a filter
-placed directly above the decoding projection would be pushed below it and
-would inline the JSON parse once per reference in its condition, while the
-de-duplicating aggregate keeps the parse to one per message.
+Copies of a pair are identical rows, so de-duplicating the projected
+columns with ``distinct()`` keeps exactly one row per pair; it plans as a
+hash aggregate (no sorts) whose shuffle is spread by the pair, never
+concentrated on a hot key. Callers project the fields they need first, so
+the shuffle carries only those, and invalid messages are filtered out before
+it.
+
+The value is parsed inside a one-element ``explode``. The parsed document is
+then a generator output, which Catalyst cannot substitute back into filters
+pushed below it, so a validity filter evaluates on the parsed document
+instead of re-parsing the value once per reference.
 """
 
 from __future__ import annotations
@@ -29,6 +32,11 @@ PAIR = ["topic_partition", "msg_offset"]
 TEXT_FIELDS = ["author", "content", "source", "title", "topic", "url"]
 
 
+def with_document(df: DataFrame, value: str = "msg_value") -> DataFrame:
+    """``df`` plus ``_doc``, its value parsed once per row as VARIANT (NULL if not JSON)."""
+    return df.select("*", F.explode(F.array(J.parse_value(F.col(value)))).alias("_doc"))
+
+
 def decode_messages(feed: DataFrame) -> DataFrame:
     """Every feed row with its typed fields and ``reject_reason`` (NULL when valid).
 
@@ -36,8 +44,7 @@ def decode_messages(feed: DataFrame) -> DataFrame:
     and processed only as JSON integers within 32-bit range; crawled_at only in
     the accepted timestamp forms, converted to UTC.
     """
-    parsed = feed.select(*PAIR, "received_at", "msg_value",
-                         J.parse_value(F.col("msg_value")).alias("_doc"))
+    parsed = with_document(feed.select(*PAIR, "received_at", "msg_value"))
     doc = F.col("_doc")
     fields: list[Column] = [J.id_member(doc).alias("id")]
     for name in ARTICLE_FIELDS[1:]:
@@ -53,16 +60,15 @@ def decode_messages(feed: DataFrame) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (topic_partition, msg_offset); copies of a pair are identical."""
-    return df.dropDuplicates(PAIR)
+    """One row per (topic_partition, msg_offset): copies of a pair are identical rows."""
+    return df.distinct()
 
 
 def valid_messages(feed: DataFrame, *columns: str) -> DataFrame:
     """Distinct valid messages: pair, received_at, id and the requested fields."""
     decoded = decode_messages(feed)
     keep = list(dict.fromkeys([*PAIR, "received_at", "id", *columns]))
-    once = distinct_messages(decoded.select(*keep, "reject_reason"))
-    return once.where(F.col("reject_reason").isNull()).select(*keep)
+    return distinct_messages(decoded.where(F.col("reject_reason").isNull()).select(*keep))
 
 
 def parsed_articles(feed: DataFrame) -> DataFrame:
@@ -72,18 +78,18 @@ def parsed_articles(feed: DataFrame) -> DataFrame:
 
 def rejected_messages(feed: DataFrame) -> DataFrame:
     """Distinct messages that cannot become article rows, with the reason and raw text."""
-    decoded = decode_messages(feed).select(
+    decoded = decode_messages(feed).where(F.col("reject_reason").isNotNull())
+    return distinct_messages(decoded.select(
         *PAIR, "received_at", F.col("reject_reason").alias("reason"),
-        J.value_text(F.col("msg_value")).alias("raw_value"))
-    return distinct_messages(decoded).where(F.col("reason").isNotNull())
+        J.value_text(F.col("msg_value")).alias("raw_value")))
 
 
 def object_messages(feed: DataFrame, *columns: str) -> DataFrame:
     """Distinct messages whose value is one JSON object, valid id or not."""
-    decoded = decode_messages(feed).select(*PAIR, "received_at", *columns, "reject_reason")
     parsable = ~F.coalesce(F.col("reject_reason").isin("null_value", "bad_json", "not_object"),
                            F.lit(False))
-    return distinct_messages(decoded).where(parsable).select(*PAIR, "received_at", *columns)
+    decoded = decode_messages(feed).where(parsable)
+    return distinct_messages(decoded.select(*PAIR, "received_at", *columns))
 
 
 def article_text_fields(feed: DataFrame) -> DataFrame:
@@ -92,13 +98,11 @@ def article_text_fields(feed: DataFrame) -> DataFrame:
     Strings exactly, numbers and booleans as their JSON text, missing or null
     as NULL.
     """
-    parsed = feed.select(*PAIR, "received_at", J.parse_value(F.col("msg_value")).alias("_doc"),
-                         "msg_value")
+    parsed = with_document(feed.select(*PAIR, "received_at", "msg_value"))
     doc = F.col("_doc")
-    is_object = F.coalesce(J.json_type(doc).startswith("OBJECT<"), F.lit(False))
-    rows = parsed.select(*PAIR, "received_at", is_object.alias("_object"),
-                         *[J.text_member(doc, f).alias(f) for f in ARTICLE_FIELDS])
-    return distinct_messages(rows).where(F.col("_object")).drop("_object")
+    objects = parsed.where(F.coalesce(J.json_type(doc).startswith("OBJECT<"), F.lit(False)))
+    return distinct_messages(objects.select(
+        *PAIR, "received_at", *[J.text_member(doc, f).alias(f) for f in ARTICLE_FIELDS]))
 
 
 _ORDER = ["msg_offset", "received_at", "topic_partition"]

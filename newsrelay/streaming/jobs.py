@@ -129,13 +129,12 @@ def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "u
 
 
 def _valid(parsed: DataFrame, watermark: str | None, *columns: str) -> DataFrame:
-    """Distinct valid messages (filtered after de-duplication, so each is parsed once)."""
-    rows = parsed.select(*M.PAIR, "received_at", "id", *columns, "reject_reason")
+    """Distinct valid messages; the de-duplication state holds valid pairs only."""
+    rows = parsed.where(F.col("reject_reason").isNull()).select(
+        *M.PAIR, "received_at", "id", *columns)
     if watermark:
-        once = rows.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(M.PAIR)
-    else:
-        once = rows.dropDuplicates(M.PAIR)
-    return once.where(F.col("reject_reason").isNull()).drop("reject_reason")
+        return rows.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(M.PAIR)
+    return rows.dropDuplicates(M.PAIR)
 
 
 # ---------------------------------------------------------------- source counts
