@@ -7,12 +7,12 @@ is a JSON integer, or a JSON string of ASCII digits with an optional leading
 minus, within the 64-bit range. Invalid messages are not dropped silently:
 ``rejected_messages`` keeps them, each with the first reason that applies.
 
-Copies of a pair are identical rows, so de-duplicating the projected
-columns with ``distinct()`` keeps exactly one row per pair; it plans as a
-hash aggregate (no sorts) whose shuffle is spread by the pair, never
-concentrated on a hot key. Callers project the fields they need first, so
-the shuffle carries only those, and invalid messages are filtered out before
-it.
+Copies of a pair are identical rows, so keeping any one row per pair is
+exact. De-duplication shuffles on the pair alone, which is uniformly spread
+(offsets are unique within a partition) and cheap to hash however long the
+article text is; it never concentrates on a hot key. Callers project the
+fields they need first, so the shuffle carries only those, and invalid
+messages are filtered out before it.
 
 The value is parsed inside a one-element ``explode``. The parsed document is
 then a generator output, which Catalyst cannot substitute back into filters
@@ -60,8 +60,8 @@ def decode_messages(feed: DataFrame) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (topic_partition, msg_offset): copies of a pair are identical rows."""
-    return df.distinct()
+    """One row per (topic_partition, msg_offset); copies of a pair are identical rows."""
+    return df.dropDuplicates(PAIR)
 
 
 def valid_messages(feed: DataFrame, *columns: str) -> DataFrame:
