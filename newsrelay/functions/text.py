@@ -28,15 +28,23 @@ def title_and_content(title: Column, content: Column) -> Column:
     return F.concat_ws(" ", title, content)
 
 
-def article_text(title: Column, content: Column, category: Column) -> Column:
+def article_text(title: Column, content: Column, category: Column | None) -> Column:
     """``title || ' ' || coalesce(content, '') || ' ' || category``.
 
     NULL content counts as empty; a NULL title or category makes the text NULL,
-    as the model's concatenation does.
+    as the model's concatenation does. Passing no category leaves the
+    editorial category out of the text (``title || ' ' || content``).
     """
+    if category is None:
+        return F.concat(title, F.lit(" "), F.coalesce(content, F.lit("")))
     return F.concat(title, F.lit(" "), F.coalesce(content, F.lit("")), F.lit(" "), category)
 
 
+def shrink(text: Column) -> Column:
+    """Whitespace runs become one space and the ends are trimmed."""
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def canonical_name(name: Column) -> Column:
     """Source name with surrounding whitespace trimmed and lower-cased."""
     return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))

@@ -43,3 +43,12 @@ def lookback_bounds(now: dt.datetime, days: int = 1) -> tuple[Column, Column]:
         now = now.replace(tzinfo=dt.timezone.utc)
     start = now - dt.timedelta(days=days)
     return F.lit(start).cast("timestamp"), F.lit(now).cast("timestamp")
+
+
+def stamp_arrival(df, clock: Column | None = None, name: str = "time_received"):
+    """Add the arrival time: the micro-batch's processing time, or an injected clock column.
+
+    ``current_timestamp()`` is one value per query (per micro-batch in a
+    stream), so every row of a batch shares it; tests pass ``clock``.
+    """
+    return df.withColumn(name, clock if clock is not None else F.current_timestamp())

@@ -18,11 +18,15 @@ def latest_articles(feed: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_id(msgs, columns)
 
 
-def documents(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One document per valid id: ``text`` from its latest title, content and category."""
+def documents(feed: DataFrame, keep: tuple[str, ...] = (), include_topic: bool = True) -> DataFrame:
+    """One document per valid id: ``text`` from its latest title, content and category.
+
+    ``include_topic=False`` leaves the editorial category out of the text.
+    """
     latest = latest_articles(feed, list(dict.fromkeys(["title", "content", "topic", *keep])))
+    category = F.col("topic") if include_topic else None
     return latest.select("id", *keep, article_text(F.col("title"), F.col("content"),
-                                                   F.col("topic")).alias("text"))
+                                                   category).alias("text"))
 
 
 def document_tokens(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ messages are filtered out before it.
 The value is parsed inside a one-element ``explode``. The parsed document is
 then a generator output, which Catalyst cannot substitute back into filters
 pushed below it, so a validity filter evaluates on the parsed document
-instead of re-parsing the value once per reference.
+instead of re-parsing the value once per use.
 """
 
 from __future__ import annotations

@@ -76,8 +76,8 @@ def refresh_topics(article: DataFrame, assignments: DataFrame,
 
     With ``keep_metadata`` all topics are cleared and the new ones upserted,
     so metadata survives any number of refreshes. Without it, labelled rows
-    are deleted whole first and reassigned ids come back with NULL metadata,
-    which is how the original job behaved.
+    are deleted whole first and reassigned ids come back with NULL metadata
+    (for tables maintained that way).
     """
     if keep_metadata:
         base = clear_topics(article)
@@ -99,3 +99,9 @@ def stale_columns(stored: DataFrame, latest: DataFrame, key: str = "id") -> Data
     changed = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return (joined.select(F.col(f"s.{key}").alias(key), changed.alias("changed"))
             .where(F.size("changed") > 0))
+
+
+def fill_missing_text(df: DataFrame) -> DataFrame:
+    """Missing text becomes the empty string before a write to a store without NULL text;
+    numeric NULLs stay NULL."""
+    return df.fillna("")

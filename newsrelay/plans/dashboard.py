@@ -11,7 +11,7 @@ from newsrelay.operators import counts as C
 from newsrelay.operators import dashboard as B
 from newsrelay.operators import messages as M
 from newsrelay.operators import words as W
-from newsrelay.plans.oracle_base import DECODED_MESSAGES_SQL, duckdb_window_start
+from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL, duckdb_window_start
 from newsrelay.plans.store import read_article_store
 from newsrelay.plans.words import DASHBOARD_NOW, trending_word_snapshot
 from newsrelay.session import use_utc

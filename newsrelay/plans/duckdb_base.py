@@ -1,4 +1,4 @@
-"""DuckDB reference statement for distinct, decoded feed messages.
+"""DuckDB statement for distinct, decoded feed messages.
 
 ``DECODED_MESSAGES_SQL`` is a WITH-list that later statements extend. It
 yields ``decoded``: one row per (topic_partition, msg_offset) with

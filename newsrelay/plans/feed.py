@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsrelay.functions.time import archive_name, seconds_between
 from newsrelay.operators import counts as C
 from newsrelay.operators import messages as M
-from newsrelay.plans.oracle_base import DECODED_MESSAGES_SQL, duckdb_window_start
+from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL, duckdb_window_start
 from newsrelay.session import use_utc
 from newsrelay.sources.tables import read_feed
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsrelay.operators import landing as L
 from newsrelay.operators import messages as M
-from newsrelay.plans.oracle_base import DECODED_MESSAGES_SQL
+from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL
 from newsrelay.session import use_utc
 from newsrelay.sources.tables import read_feed, read_table
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsrelay.operators import messages as M
 from newsrelay.operators import store as S
 from newsrelay.operators.documents import latest_articles
-from newsrelay.plans.oracle_base import DECODED_MESSAGES_SQL
+from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL
 from newsrelay.schemas import ARTICLE_METADATA, ARTICLE_TABLE_SCHEMA, TOPIC_LABEL_SCHEMA
 from newsrelay.session import fresh_dir, use_utc
 from newsrelay.sinks import versioned
@@ -68,7 +68,7 @@ def refresh_topics_keep_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return publish_article_table(spark, state)
 
 
-def refresh_topics_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_topics_deleting_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """Delete labelled rows whole, then store id and topic of each assignment."""
     use_utc(spark)
     state = S.refresh_topics(read_article_store(spark, folder),
@@ -137,7 +137,7 @@ REFRESH_TOPICS_KEEP_METADATA_SQL = _LATEST_LABELS_CTE + """
 SELECT coalesce(l.id, a.id) AS id, a.author, a.title, a.url, a.source, l.topic AS topic
 FROM article_store a FULL OUTER JOIN labels l ON a.id = l.id"""
 
-REFRESH_TOPICS_REFERENCE_MODE_SQL = _LATEST_LABELS_CTE + """
+REFRESH_TOPICS_DELETING_LABELLED_SQL = _LATEST_LABELS_CTE + """
 , kept AS (SELECT * FROM article_store WHERE NOT coalesce(topic > -1, false))
 SELECT coalesce(l.id, a.id) AS id, a.author, a.title, a.url, a.source,
        CASE WHEN l.id IS NOT NULL THEN l.topic ELSE a.topic END AS topic

@@ -11,11 +11,11 @@ from newsrelay.functions.time import lookback_bounds
 from newsrelay.operators import counts as C
 from newsrelay.operators import messages as M
 from newsrelay.operators import words as W
-from newsrelay.plans.oracle_base import DECODED_MESSAGES_SQL, duckdb_tokens, duckdb_window_start
+from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL, duckdb_tokens, duckdb_window_start
 from newsrelay.session import use_utc
 from newsrelay.sources.tables import read_feed
 
-# The dashboard's reference time for "the last day".
+# The time the dashboard's "last day" ends at.
 DASHBOARD_NOW = dt.datetime(2024, 3, 4, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 

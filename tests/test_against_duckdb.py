@@ -44,7 +44,7 @@ JOBS = [
     (store.delete_labelled_articles, store.DELETE_LABELLED_ARTICLES_SQL),
     (store.import_topic_labels, store.IMPORT_TOPIC_LABELS_SQL),
     (store.refresh_topics_keep_metadata, store.REFRESH_TOPICS_KEEP_METADATA_SQL),
-    (store.refresh_topics_reference_mode, store.REFRESH_TOPICS_REFERENCE_MODE_SQL),
+    (store.refresh_topics_deleting_labelled, store.REFRESH_TOPICS_DELETING_LABELLED_SQL),
     (store.label_conflicts, store.LABEL_CONFLICTS_SQL),
     (store.unknown_label_ids, store.UNKNOWN_LABEL_IDS_SQL),
     (store.stale_store_rows, store.STALE_STORE_ROWS_SQL),

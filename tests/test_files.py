@@ -14,7 +14,7 @@ from newsrelay.schemas import ARTICLE_FIELDS
 from newsrelay.session import fresh_dir
 from newsrelay.sinks.csv import (ARCHIVE_SEPARATOR, COMMA, EXPORT_SEPARATOR, dialect,
                                  flatten_newlines, write_csv)
-from newsrelay.sources.files import read_csv
+from newsrelay.sources.files import read_csv, read_csv_inferred, read_label_file
 from newsrelay.streaming.jobs import ARCHIVE_SCHEMA
 
 TRICKY = [None, "", " padded ", "a|||b", "ends|", "|starts", 'q"uote', "line\nfeed",
@@ -102,3 +102,25 @@ def test_compaction_runs_incrementally(spark):
     assert [r["file_name"] for r in third.batch.collect()] == ["2024_3_1_0_0_4_0.csv"]
     entries = sorted(n for n in os.listdir(landing) if n.startswith("file_name="))
     assert len(entries) == 4  # input files are kept
+
+
+def test_label_file_lines_keep_file_order(spark):
+    path = fresh_dir(spark, "labels-test")
+    os.makedirs(path)
+    with open(os.path.join(path, "labels.csv"), "w", encoding="utf-8") as out:
+        out.write("id,topic\n5,1\n6,x\n5,3\n,2\n")
+    lines = read_label_file(spark, path).orderBy("line_no").collect()
+    assert [(r["id"], r["topic"]) for r in lines] == [(5, 1), (6, None), (5, 3), (None, 2)]
+    from newsrelay.operators.store import latest_labels, skipped_label_lines
+
+    assert {(r["id"], r["topic"]) for r in latest_labels(read_label_file(spark, path))
+            .collect()} == {(5, 3)}
+    assert skipped_label_lines(read_label_file(spark, path)).count() == 2
+
+
+def test_inferred_csv_types(spark):
+    df = spark.createDataFrame([(1, "a", 2.5)], "n int, s string, x double")
+    path = fresh_dir(spark, "inferred-test")
+    write_csv(df, path, EXPORT_SEPARATOR)
+    back = read_csv_inferred(spark, path, EXPORT_SEPARATOR)
+    assert dict(back.dtypes) == {"n": "int", "s": "string", "x": "double"}

@@ -43,9 +43,9 @@ def test_refresh_twice_keeps_metadata(spark):
     twice = S.refresh_topics(once, assign)
     got = {r["id"]: (r["author"], r["topic"]) for r in twice.collect()}
     assert got == {1: ("a", 4), 2: ("b", None), 3: (None, 0)}
-    reference = {r["id"]: (r["author"], r["topic"])
+    deleting = {r["id"]: (r["author"], r["topic"])
                  for r in S.refresh_topics(target, assign, keep_metadata=False).collect()}
-    assert reference == {1: (None, 4), 2: ("b", None), 3: (None, 0)}
+    assert deleting == {1: (None, 4), 2: ("b", None), 3: (None, 0)}
 
 
 def test_latest_label_wins_and_bad_lines_are_skipped(spark):

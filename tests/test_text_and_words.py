@@ -8,7 +8,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
-from newsrelay.functions.text import article_text, tokens
+from newsrelay.functions.text import article_text, shrink, tokens
 from newsrelay.operators import documents as D
 from newsrelay.operators import words as W
 
@@ -63,3 +63,11 @@ def test_vocabulary_requires_three_documents(spark):
         "id long, tokens array<string>")
     got = [(r["rank"], r["term"], r["tf"], r["df"]) for r in D.vocabulary(docs).collect()]
     assert got == [(1, "b", 3, 3), (2, "c", 3, 3)]
+
+
+def test_text_without_category_and_shrink(spark):
+    df = spark.createDataFrame([("T", None, "c"), ("  a \t\n b  ", "x", None)],
+                               "title string, content string, topic string")
+    got = [r[0] for r in df.select(article_text(F.col("title"), F.col("content"), None)).collect()]
+    assert got == ["T ", "  a \t\n b   x"]
+    assert [r[0] for r in df.select(shrink(F.col("title"))).collect()] == ["T", "a b"]
