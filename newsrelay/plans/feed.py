@@ -184,6 +184,41 @@ def approx_distinct_articles_per_source_day(spark: SparkSession, folder: str,
         F.approx_count_distinct("id", rsd).alias("articles"))
 
 
+def source_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's valid messages per UTC day and its share of that day's total.
+
+    Spots a source that suddenly dominates or vanishes. The share is taken
+    over the already aggregated (day, source) rows, one small group per day.
+    """
+    use_utc(spark)
+    daily = C.daily_counts(M.valid_messages(read_feed(spark, folder), "source"), "source")
+    day_total = F.sum("messages").over(Window.partitionBy("day"))
+    return daily.select("day", "source", "messages",
+                        (F.col("messages") / day_total).alias("share"))
+
+
+# Longest plausible gap between crawling an article and publishing it.
+MAX_PUBLISH_DELAY_S = 86_400
+
+
+def crawl_arrival_outliers(spark: SparkSession, folder: str,
+                           max_delay_s: int = MAX_PUBLISH_DELAY_S) -> DataFrame:
+    """Valid messages that arrived before their crawl time or more than a day after it.
+
+    Either points at a wrong clock or a replayed backlog; messages without a
+    readable crawl time are not judged.
+    """
+    use_utc(spark)
+    valid = M.valid_messages(read_feed(spark, folder), "source", "crawled_at")
+    delay = seconds_between(F.col("received_at"), F.col("crawled_at"))
+    kind = (F.when(delay < 0, "arrived_before_crawl")
+            .when(delay > max_delay_s, "arrived_after_a_day"))
+    return (valid.where(F.col("crawled_at").isNotNull())
+            .select(*M.PAIR, "id", "source", "crawled_at", "received_at",
+                    delay.alias("delay_s"), kind.alias("kind"))
+            .where(F.col("kind").isNotNull()))
+
+
 # DuckDB statements stating what the jobs above return.
 _W = duckdb_window_start("received_at")
 
@@ -271,3 +306,15 @@ LATE_MESSAGES_PER_PARTITION_SQL = DECODED_MESSAGES_SQL + """
 SELECT topic_partition, count(*) AS messages, count(*) FILTER (WHERE lag > 50) AS late,
        max(lag)::DOUBLE AS max_lag_seconds
 FROM lagged GROUP BY topic_partition"""
+
+SOURCE_DAILY_SHARE_SQL = DECODED_MESSAGES_SQL + """
+, d AS (SELECT CAST(received_at AS DATE) AS day, source, count(*) AS messages
+        FROM valid GROUP BY ALL)
+SELECT day, source, messages, messages / sum(messages) OVER (PARTITION BY day) AS share FROM d"""
+
+CRAWL_ARRIVAL_OUTLIERS_SQL = DECODED_MESSAGES_SQL + """
+, t AS (SELECT topic_partition, msg_offset, id, source, crawled_at, received_at,
+               (epoch_us(received_at) - epoch_us(crawled_at)) / 1e6 AS delay_s
+        FROM valid WHERE crawled_at IS NOT NULL)
+SELECT *, CASE WHEN delay_s < 0 THEN 'arrived_before_crawl' ELSE 'arrived_after_a_day' END AS kind
+FROM t WHERE delay_s < 0 OR delay_s > 86400"""

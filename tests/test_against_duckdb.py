@@ -29,6 +29,8 @@ JOBS = [
     (feed.archive_name_for_messages, feed.ARCHIVE_NAME_FOR_MESSAGES_SQL),
     (feed.partition_offset_ranges, feed.PARTITION_OFFSET_RANGES_SQL),
     (feed.late_messages_per_partition, feed.LATE_MESSAGES_PER_PARTITION_SQL),
+    (feed.source_daily_share, feed.SOURCE_DAILY_SHARE_SQL),
+    (feed.crawl_arrival_outliers, feed.CRAWL_ARRIVAL_OUTLIERS_SQL),
     (words.total_word_counts, words.TOTAL_WORD_COUNTS_SQL),
     (words.trending_word_counts, words.TRENDING_WORD_COUNTS_SQL),
     (words.trending_word_snapshot, words.TRENDING_WORD_SNAPSHOT_SQL),
