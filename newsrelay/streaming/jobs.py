@@ -118,14 +118,31 @@ def init_serving_tables(spark: SparkSession, tables: ServingTables, now=None,
 
 
 def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "update",
-           trigger: str | None = TRIGGER, available_now: bool = False) -> StreamingQuery:
+           trigger: str | None = TRIGGER, available_now: bool = False,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a foreachBatch query with its own checkpoint.
+
+    ``state_partitions`` sets the number of shuffle and state-store
+    partitions of a new query (the session's ``spark.sql.shuffle.partitions``
+    otherwise); a restarted query keeps the number its checkpoint recorded.
+    Size it by the expected state, not by the cluster: every stateful
+    operator runs that many tasks in every micro-batch.
+    """
     writer = (df.writeStream.queryName(name).outputMode(mode).foreachBatch(sink)
               .option("checkpointLocation", tables.checkpoint(name)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _valid(parsed: DataFrame, watermark: str | None, *columns: str) -> DataFrame:
@@ -161,7 +178,8 @@ def merge_snapshot(current: DataFrame, changed: DataFrame, key: str) -> DataFram
 
 
 def start_source_counts(parsed: DataFrame, tables: ServingTables, watermark: str | None = None,
-                        trigger: str | None = TRIGGER, available_now: bool = False) -> StreamingQuery:
+                        trigger: str | None = TRIGGER, available_now: bool = False,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Count valid messages per source and 50-second window; keep the served snapshot current.
 
     Each micro-batch logs the running totals that changed and, unless it is
@@ -186,7 +204,7 @@ def start_source_counts(parsed: DataFrame, tables: ServingTables, watermark: str
         batch.unpersist()
 
     return _start(counts, "source_counts", tables, sink, trigger=trigger,
-                  available_now=available_now)
+                  available_now=available_now, state_partitions=state_partitions)
 
 
 def window_counts_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
@@ -220,8 +238,8 @@ REJECT_SCHEMA = T.StructType([
 
 
 def start_metadata_upsert(parsed: DataFrame, tables: ServingTables,
-                          trigger: str | None = TRIGGER,
-                          available_now: bool = False) -> StreamingQuery:
+                          trigger: str | None = TRIGGER, available_now: bool = False,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Upsert author, title, url and source of every valid message; send rejects apart.
 
     Empty micro-batches write nothing. A batch logs its newest message per
@@ -244,7 +262,7 @@ def start_metadata_upsert(parsed: DataFrame, tables: ServingTables,
         batch.unpersist()
 
     return _start(parsed, "article_metadata", tables, sink, mode="append", trigger=trigger,
-                  available_now=available_now)
+                  available_now=available_now, state_partitions=state_partitions)
 
 
 def seed_article_table(article: DataFrame, tables: ServingTables) -> None:
@@ -276,12 +294,13 @@ def rejects_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
 
 
 def start_pipeline(messages: DataFrame, tables: ServingTables, watermark: str | None = None,
-                   trigger: str | None = TRIGGER,
-                   available_now: bool = False) -> list[StreamingQuery]:
+                   trigger: str | None = TRIGGER, available_now: bool = False,
+                   state_partitions: int | None = None) -> list[StreamingQuery]:
     """The live job: one parsed stream feeding the source counts and the metadata upsert."""
     parsed = M.decode_messages(messages)
-    return [start_source_counts(parsed, tables, watermark, trigger, available_now),
-            start_metadata_upsert(parsed, tables, trigger, available_now)]
+    return [start_source_counts(parsed, tables, watermark, trigger, available_now,
+                                state_partitions),
+            start_metadata_upsert(parsed, tables, trigger, available_now, state_partitions)]
 
 
 # ---------------------------------------------------------------- word tables
@@ -301,8 +320,8 @@ def _log_sink(log: str):
 
 
 def start_word_counts(parsed: DataFrame, tables: ServingTables, watermark: str | None = None,
-                      trigger: str | None = TRIGGER,
-                      available_now: bool = False) -> list[StreamingQuery]:
+                      trigger: str | None = TRIGGER, available_now: bool = False,
+                      state_partitions: int | None = None) -> list[StreamingQuery]:
     """Keep the total and the trending (50-second window) word tables current."""
     words = W.message_words(_valid(parsed, watermark, "title", "content"), "received_at")
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -310,9 +329,11 @@ def start_word_counts(parsed: DataFrame, tables: ServingTables, watermark: str |
                 .agg(F.count(F.lit(1)).alias("count"))
                 .select(F.col("window.start").alias("window_start"), "word", "count"))
     return [_start(totals, "total_word_counts", tables, _log_sink(tables.total_word_log),
-                   trigger=trigger, available_now=available_now),
+                   trigger=trigger, available_now=available_now,
+                   state_partitions=state_partitions),
             _start(trending, "trending_word_counts", tables, _log_sink(tables.trending_word_log),
-                   trigger=trigger, available_now=available_now)]
+                   trigger=trigger, available_now=available_now,
+                   state_partitions=state_partitions)]
 
 
 def total_word_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
@@ -341,7 +362,8 @@ FIRST_SEND_SCHEMA = T.StructType([
 
 
 def start_first_sends(parsed: DataFrame, tables: ServingTables, trigger: str | None = TRIGGER,
-                      available_now: bool = False) -> StreamingQuery:
+                      available_now: bool = False,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Keep only the first message of each article id, least in (offset, arrival, partition).
 
     The least message is kept as aggregation state per id, so a resend that
@@ -353,7 +375,7 @@ def start_first_sends(parsed: DataFrame, tables: ServingTables, trigger: str | N
         F.struct("topic_partition", "msg_offset", "received_at", "title"), order).alias("_f"))
     rows = firsts.select("id", "_f.topic_partition", "_f.msg_offset", "_f.received_at", "_f.title")
     return _start(rows, "first_sends", tables, _log_sink(tables.first_send_log), trigger=trigger,
-                  available_now=available_now)
+                  available_now=available_now, state_partitions=state_partitions)
 
 
 def first_send_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
@@ -370,7 +392,8 @@ ARCHIVE_SCHEMA = T.StructType([
 
 
 def start_archiver(messages: DataFrame, landing: str, tables: ServingTables,
-                   trigger: str | None = TRIGGER, available_now: bool = False) -> StreamingQuery:
+                   trigger: str | None = TRIGGER, available_now: bool = False,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Land every message whose value is one JSON object as a headed ``|||`` CSV entry.
 
     Entries are folders ``file_name=<Y_M_D_h_m_s_micros.csv>`` named by
@@ -395,4 +418,4 @@ def start_archiver(messages: DataFrame, landing: str, tables: ServingTables,
         batch.unpersist()
 
     return _start(messages, "archiver", tables, sink, mode="append", trigger=trigger,
-                  available_now=available_now)
+                  available_now=available_now, state_partitions=state_partitions)
