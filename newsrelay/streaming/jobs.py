@@ -145,10 +145,18 @@ def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "u
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _valid(parsed: DataFrame, watermark: str | None, *columns: str) -> DataFrame:
-    """Distinct valid messages; the de-duplication state holds valid pairs only."""
+def _valid(parsed: DataFrame, watermark: str | None, *columns: str,
+           dedupe: bool = True) -> DataFrame:
+    """Distinct valid messages; the de-duplication state holds valid pairs only.
+
+    A broker never delivers one (partition, offset) twice to a checkpointed
+    query, so on Kafka ``dedupe=False`` drops this state; replays of exported
+    feeds, which repeat stretches, need it.
+    """
     rows = parsed.where(F.col("reject_reason").isNull()).select(
         *M.PAIR, "received_at", "id", *columns)
+    if not dedupe:
+        return rows
     if watermark:
         return rows.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(M.PAIR)
     return rows.dropDuplicates(M.PAIR)
@@ -179,14 +187,14 @@ def merge_snapshot(current: DataFrame, changed: DataFrame, key: str) -> DataFram
 
 def start_source_counts(parsed: DataFrame, tables: ServingTables, watermark: str | None = None,
                         trigger: str | None = TRIGGER, available_now: bool = False,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None, dedupe: bool = True) -> StreamingQuery:
     """Count valid messages per source and 50-second window; keep the served snapshot current.
 
     Each micro-batch logs the running totals that changed and, unless it is
     empty, publishes the source_count snapshot (newest window per source) as
     a complete version numbered by the batch id.
     """
-    valid = _valid(parsed, watermark, "source")
+    valid = _valid(parsed, watermark, "source", dedupe=dedupe)
     counts = (valid.groupBy(F.window("received_at", WINDOW), "source")
               .agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("window.start").alias("window_start"),
@@ -265,27 +273,72 @@ def start_metadata_upsert(parsed: DataFrame, tables: ServingTables,
                   available_now=available_now, state_partitions=state_partitions)
 
 
+# The article table as stored by the stream: the served columns, the order
+# (offset, arrival, partition) of the message that last set each row's
+# metadata, and the last logged batch folded into this version.
+SEQ = ["msg_offset", "received_at", "topic_partition"]
+ARTICLE_STATE_SCHEMA = T.StructType([
+    *ARTICLE_TABLE_SCHEMA.fields,
+    T.StructField("_seq", T.StructType([f for f in UPDATE_SCHEMA.fields if f.name in SEQ])),
+    T.StructField("folded_through", T.LongType()),
+])
+
+
 def seed_article_table(article: DataFrame, tables: ServingTables) -> None:
     """Store the article table's starting state as its first complete version."""
-    versioned.publish(article.select(*ARTICLE_TABLE_SCHEMA.fieldNames()), tables.article)
+    state = article.select(*ARTICLE_TABLE_SCHEMA.fieldNames(),
+                           F.lit(None).cast(ARTICLE_STATE_SCHEMA["_seq"].dataType).alias("_seq"),
+                           F.lit(None).cast("long").alias("folded_through"))
+    versioned.publish(state, tables.article)
+
+
+def _article_state(spark: SparkSession, tables: ServingTables) -> tuple[DataFrame, int | None]:
+    """The stored version merged with the logged upserts it has not folded in yet."""
+    base = versioned.read_current(spark, tables.article, ARTICLE_STATE_SCHEMA)
+    folded = base.agg(F.max("folded_through")).first()[0]
+    log = changelog.read_log(spark, tables.article_updates, UPDATE_SCHEMA)
+    if folded is not None:
+        log = log.where(F.col("batch_id") > F.lit(folded))  # prunes folded batch folders
+    last_batch = log.agg(F.max("batch_id")).first()[0]
+    newest = M.latest_per_id(log, [*ARTICLE_METADATA, *SEQ]).select(
+        "id", *ARTICLE_METADATA, F.struct(*SEQ).alias("_seq"))
+    old, new = base.alias("old"), newest.alias("new")
+    joined = old.join(new, F.col("old.id") == F.col("new.id"), "full_outer")
+    applies = F.col("new.id").isNotNull() & (F.col("old._seq").isNull()
+                                             | (F.col("new._seq") > F.col("old._seq")))
+    cols = [F.coalesce(F.col("new.id"), F.col("old.id")).alias("id")]
+    for name in ARTICLE_TABLE_SCHEMA.fieldNames()[1:]:
+        if name in ARTICLE_METADATA:
+            cols.append(F.when(applies, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+                        .alias(name))
+        else:
+            cols.append(F.col(f"old.{name}").alias(name))
+    cols.append(F.when(applies, F.col("new._seq")).otherwise(F.col("old._seq")).alias("_seq"))
+    through = last_batch if last_batch is not None else folded
+    cols.append(F.lit(through).cast("long").alias("folded_through"))
+    return joined.select(*cols), through
 
 
 def article_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
-    """The article table: its stored version with every logged metadata upsert applied.
+    """The article table: its stored version with the logged metadata upserts applied.
 
-    Per id the newest logged message wins (by offset, arrival, partition);
-    its metadata overwrites the stored values, NULLs included; the topic is
-    never touched; new ids get topic NULL.
+    Per id the newest message wins by (offset, arrival, partition), whichever
+    batch delivered it; its metadata overwrites the stored values, NULLs
+    included; the topic is never touched; new ids get topic NULL. Only log
+    batches newer than the stored version are read.
     """
-    base = versioned.read_current(spark, tables.article, ARTICLE_TABLE_SCHEMA)
-    log = changelog.read_log(spark, tables.article_updates, UPDATE_SCHEMA)
-    newest = M.latest_per_id(log, ARTICLE_METADATA)
-    return S.upsert_columns(base, newest).select(*ARTICLE_TABLE_SCHEMA.fieldNames())
+    state, _ = _article_state(spark, tables)
+    return state.select(*ARTICLE_TABLE_SCHEMA.fieldNames())
 
 
 def compact_article_table(spark: SparkSession, tables: ServingTables) -> str:
-    """Publish the article table with all logged upserts folded in, as a new complete version."""
-    return versioned.publish(article_table(spark, tables), tables.article)
+    """Fold the logged upserts into a new complete version of the article table.
+
+    Later reads skip the folded log batches, so the log never has to be
+    re-read from its start.
+    """
+    state, _ = _article_state(spark, tables)
+    return versioned.publish(state, tables.article)
 
 
 def rejects_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
@@ -321,9 +374,11 @@ def _log_sink(log: str):
 
 def start_word_counts(parsed: DataFrame, tables: ServingTables, watermark: str | None = None,
                       trigger: str | None = TRIGGER, available_now: bool = False,
-                      state_partitions: int | None = None) -> list[StreamingQuery]:
+                      state_partitions: int | None = None,
+                      dedupe: bool = True) -> list[StreamingQuery]:
     """Keep the total and the trending (50-second window) word tables current."""
-    words = W.message_words(_valid(parsed, watermark, "title", "content"), "received_at")
+    words = W.message_words(_valid(parsed, watermark, "title", "content", dedupe=dedupe),
+                            "received_at")
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     trending = (words.groupBy(F.window("received_at", WINDOW), "word")
                 .agg(F.count(F.lit(1)).alias("count"))

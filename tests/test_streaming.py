@@ -114,3 +114,23 @@ def test_init_serving_tables_seeds_placeholders(spark):
     assert [r["word"] for r in jobs.total_word_table(spark, tables).collect()] == ["hello"]
     jobs.init_serving_tables(spark, tables)
     assert jobs.article_table(spark, tables).count() == 0
+
+
+def test_compaction_skips_folded_batches_and_keeps_newest(spark):
+    tables = jobs.ServingTables(fresh_dir(spark, "fold-test"))
+    jobs.seed_article_table(spark.createDataFrame([(1, "old", "t", "u", "s", 3)],
+                                                  ARTICLE_TABLE_SCHEMA), tables)
+    from newsrelay.sinks import changelog
+
+    def log(batch_id, offset, author):
+        row = [(1, author, "t", "u", "s", offset, T0, 0)]
+        changelog.append_batch(spark.createDataFrame(row, jobs.UPDATE_SCHEMA),
+                               tables.article_updates, batch_id)
+
+    log(0, 10, "newer")
+    jobs.compact_article_table(spark, tables)
+    log(1, 5, "older copy")  # arrives later, but is an older message
+    row = jobs.article_table(spark, tables).first()
+    assert (row["author"], row["topic"]) == ("newer", 3)
+    log(2, 11, "newest")
+    assert jobs.article_table(spark, tables).first()["author"] == "newest"
