@@ -58,6 +58,25 @@ def read_entries(spark: SparkSession, paths: list[str]) -> DataFrame:
     return rows.select(entry.alias("file_name"), *ARCHIVE_SCHEMA.fieldNames())
 
 
+def _last_batch_folder(spark: SparkSession, batches: str) -> int:
+    """Highest batch id with a folder, also one a failed run wrote but never marked.
+
+    New batches take a higher id, so a leftover folder is never overwritten;
+    its files are still unmarked and are merged again.
+    """
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(batches)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return 0
+    ids = [0]
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and name[len("batch_id="):].isdigit():
+            ids.append(int(name[len("batch_id="):]))
+    return max(ids)
+
+
 BATCH_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), *ARCHIVE_SCHEMA.fields])
 
 
@@ -76,7 +95,8 @@ def compact_new_files(spark: SparkSession, landing: str, ledger: str, batches: s
         if rows is not None:
             rows.unpersist()
         return CompactionRun(None, spark.createDataFrame([], BATCH_SCHEMA), new_names)
-    batch_id = (marked.agg(F.max("batch_id")).first()[0] or 0) + 1
+    batch_id = max(marked.agg(F.max("batch_id")).first()[0] or 0,
+                   _last_batch_folder(spark, batches)) + 1
     target = f"{batches}/batch_id={batch_id}"
     rows.write.mode("errorifexists").parquet(target)
     rows.unpersist()

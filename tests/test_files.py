@@ -124,3 +124,15 @@ def test_inferred_csv_types(spark):
     write_csv(df, path, EXPORT_SEPARATOR)
     back = read_csv_inferred(spark, path, EXPORT_SEPARATOR)
     assert dict(back.dtypes) == {"n": "int", "s": "string", "x": "double"}
+
+
+def test_compaction_after_a_failed_run_takes_a_new_batch_id(spark):
+    root = fresh_dir(spark, "compaction-retry-test")
+    landing, ledger, batches = f"{root}/landing", f"{root}/ledger", f"{root}/batches"
+    row = (0, 1, "1", None, "c", None, None, "s", "t", None, None, None)
+    _land(spark, landing, "2024_3_1_0_0_1_0.csv", [row])
+    # a run that wrote batch 1 and stopped before marking it
+    spark.createDataFrame([("x",)], "file_name string").write.parquet(f"{batches}/batch_id=1")
+    run = compact_new_files(spark, landing, ledger, batches)
+    assert run.batch_id == 2 and run.batch.count() == 1
+    assert os.path.exists(f"{batches}/batch_id=1")
