@@ -50,9 +50,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
     A cluster names it in ``spark.checkpoint.dir``; every executor must be
-    able to reach it, so a machine-local folder is never chosen when it is
-    set. Only when the setting is absent (a local session, as in tests) is a
-    fresh local folder created and recorded in the session.
+    able to reach it. Only a local-mode session without the setting (as in
+    tests) gets a fresh local folder, recorded in the session; on a cluster
+    a missing setting is an error, never a machine-local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
@@ -60,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
         if jsc_dir.isDefined():
             current = jsc_dir.get()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         current = tempfile.mkdtemp(prefix="newsrelay-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
