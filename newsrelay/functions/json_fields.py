@@ -60,11 +60,6 @@ def text_member(doc: Column, name: str) -> Column:
     return F.when(nested, F.to_json(node)).otherwise(F.try_variant_get(node, "$", "string"))
 
 
-def string_member(doc: Column, name: str) -> Column:
-    """A member as text (missing or JSON null gives NULL)."""
-    return F.try_variant_get(member(doc, name), "$", "string")
-
-
 def int_member(doc: Column, name: str) -> Column:
     """A member kept only when it is a JSON integer within 32-bit range."""
     node = member(doc, name)

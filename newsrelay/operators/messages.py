@@ -29,7 +29,6 @@ from newsrelay.functions import json_fields as J
 from newsrelay.schemas import ARTICLE_FIELDS
 
 PAIR = ["topic_partition", "msg_offset"]
-TEXT_FIELDS = ["author", "content", "source", "title", "topic", "url"]
 
 
 def with_document(df: DataFrame, value: str = "msg_value") -> DataFrame:

@@ -69,13 +69,6 @@ SOURCE_COUNT_SCHEMA = T.StructType([
     T.StructField("count", T.LongType()),
 ])
 
-# Serving table `trending_word_count`: one row per word, its newest window.
-TRENDING_WORD_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("count", T.LongType()),
-])
-
 # Serving table `total_word_count`.
 TOTAL_WORD_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),

@@ -36,7 +36,7 @@ from newsrelay.operators import messages as M
 from newsrelay.operators import store as S
 from newsrelay.operators import words as W
 from newsrelay.schemas import (ARTICLE_FIELDS, ARTICLE_METADATA, ARTICLE_TABLE_SCHEMA,
-                               SOURCE_COUNT_SCHEMA)
+                               SOURCE_COUNT_SCHEMA, TOTAL_WORD_SCHEMA)
 from newsrelay.sinks import changelog, versioned
 from newsrelay.sinks.csv import ARCHIVE_SEPARATOR, dialect
 
@@ -358,8 +358,7 @@ def start_pipeline(messages: DataFrame, tables: ServingTables, watermark: str |
 
 # ---------------------------------------------------------------- word tables
 
-TOTAL_WORD_LOG_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
-                                      T.StructField("count", T.LongType())])
+TOTAL_WORD_LOG_SCHEMA = TOTAL_WORD_SCHEMA
 TRENDING_WORD_LOG_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                                          T.StructField("word", T.StringType()),
                                          T.StructField("count", T.LongType())])

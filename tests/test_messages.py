@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from newsrelay.functions.time import archive_name
+from newsrelay.functions import json_fields as J
+from newsrelay.functions.time import archive_name, stamp_arrival
 from newsrelay.operators import messages as M
 from newsrelay.schemas import MESSAGE_SCHEMA
 
@@ -50,6 +51,10 @@ def test_reject_reasons_and_ids(spark):
     assert got == [(c[1], c[2]) for c in CASES]
 
 
+def test_reasons_are_the_documented_ones():
+    assert {c[1] for c in CASES if c[1]} == set(J.REJECT_REASONS)
+
+
 def test_rejects_keep_raw_text(spark):
     out = M.rejected_messages(feed(spark, ['{"id": "x"}', None, '{"id": 1}'])).orderBy("msg_offset")
     assert [(r["reason"], r["raw_value"]) for r in out.collect()] == [
@@ -96,3 +101,11 @@ def test_latest_and_first_per_id(spark):
 def test_archive_name_has_no_padding(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5, 60),)], "t timestamp")
     assert df.select(archive_name(F.col("t"))).first()[0] == "2024_1_2_3_4_5_60.csv"
+
+
+def test_stamp_arrival_uses_the_clock_given(spark):
+    df = spark.createDataFrame([(1,), (2,)], "n int")
+    clock = F.lit(dt.datetime(2024, 1, 1)).cast("timestamp")
+    assert {r["time_received"] for r in stamp_arrival(df, clock).collect()} == {
+        dt.datetime(2024, 1, 1)}
+    assert len({r["time_received"] for r in stamp_arrival(df).collect()}) == 1

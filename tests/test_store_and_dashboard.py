@@ -112,3 +112,9 @@ def test_versions_are_complete_and_idempotent(spark):
     versioned.publish(article(spark, [(2, "b", None, None, None, None)]), table, number=5)
     versioned.publish(article(spark, [(3, "c", None, None, None, None)]), table, number=5)
     assert [r["id"] for r in versioned.read_current(spark, table, schema).collect()] == [2]
+
+
+def test_fill_missing_text_keeps_numeric_nulls(spark):
+    df = article(spark, [(1, None, "t", None, None, None)])
+    row = S.fill_missing_text(df).first()
+    assert (row["author"], row["url"], row["topic"]) == ("", "", None)
