@@ -9,7 +9,7 @@ idempotently (a re-delivered batch id leaves the outputs as they were):
   aggregations whose changed rows go to an append-only change log, one
   folder per batch id (``sinks.changelog``);
 * served tables that readers poll (the source snapshot) are published as
-  complete versions numbered by batch id (``sinks.versioned``);
+  complete versions (``sinks.versioned``);
 * metadata upserts append each batch's newest row per article id to a log
   that ``article_table`` folds over the stored table on read.
 
@@ -192,7 +192,8 @@ def start_source_counts(parsed: DataFrame, tables: ServingTables, watermark: str
 
     Each micro-batch logs the running totals that changed and, unless it is
     empty, publishes the source_count snapshot (newest window per source) as
-    a complete version numbered by the batch id.
+    a new complete version. Merging a re-delivered batch again yields the same
+    snapshot, so a replay only adds an identical version.
     """
     valid = _valid(parsed, watermark, "source", dedupe=dedupe)
     counts = (valid.groupBy(F.window("received_at", WINDOW), "source")
@@ -208,7 +209,7 @@ def start_source_counts(parsed: DataFrame, tables: ServingTables, watermark: str
         current = versioned.read_current(batch.sparkSession, tables.source_count,
                                          SOURCE_COUNT_SCHEMA)
         snapshot = merge_snapshot(current, batch, "source")
-        versioned.publish(snapshot, tables.source_count, number=batch_id + 1)
+        versioned.publish(snapshot, tables.source_count)
         batch.unpersist()
 
     return _start(counts, "source_counts", tables, sink, trigger=trigger,
