@@ -72,6 +72,10 @@ class ServingTables:
     def rejects(self) -> str:
         return self.path("rejects")
 
+    @property
+    def archive_rejects(self) -> str:
+        return self.path("archive_rejects")
+
     @property
     def total_word_log(self) -> str:
         return self.path("total_word_count_log")
@@ -117,17 +121,31 @@ def init_serving_tables(spark: SparkSession, tables: ServingTables, now=None,
                                tables.trending_word_log, -1)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "update",
            trigger: str | None = TRIGGER, available_now: bool = False,
-           state_partitions: int | None = None) -> StreamingQuery:
+           state_partitions: int | None = None, logs: tuple[str, ...] = ()) -> StreamingQuery:
     """Start a foreachBatch query with its own checkpoint.
 
+    Batch ids restart with a new checkpoint, so change logs written under
+    an earlier checkpoint (``logs``) are never reused: a query without a
+    checkpoint refuses to start over logs that already hold batches.
+
     ``state_partitions`` sets the number of shuffle and state-store
     partitions of a new query (the session's ``spark.sql.shuffle.partitions``
     otherwise); a restarted query keeps the number its checkpoint recorded.
     Size it by the expected state, not by the cluster: every stateful
     operator runs that many tasks in every micro-batch.
     """
+    spark = df.sparkSession
+    if not _exists(spark, tables.checkpoint(name)):
+        used = [log for log in logs if _exists(spark, log)]
+        if used:
+            raise ValueError(f"{used} hold batches of an earlier checkpoint; use new tables")
     writer = (df.writeStream.queryName(name).outputMode(mode).foreachBatch(sink)
               .option("checkpointLocation", tables.checkpoint(name)))
     if available_now:
@@ -136,7 +154,6 @@ def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "u
         writer = writer.trigger(processingTime=trigger)
     if not state_partitions:
         return writer.start()
-    spark = df.sparkSession
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
@@ -213,7 +230,8 @@ def start_source_counts(parsed: DataFrame, tables: ServingTables, watermark: str
         batch.unpersist()
 
     return _start(counts, "source_counts", tables, sink, trigger=trigger,
-                  available_now=available_now, state_partitions=state_partitions)
+                  available_now=available_now, state_partitions=state_partitions,
+                  logs=(tables.window_count_log,))
 
 
 def window_counts_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
@@ -271,7 +289,8 @@ def start_metadata_upsert(parsed: DataFrame, tables: ServingTables,
         batch.unpersist()
 
     return _start(parsed, "article_metadata", tables, sink, mode="append", trigger=trigger,
-                  available_now=available_now, state_partitions=state_partitions)
+                  available_now=available_now, state_partitions=state_partitions,
+                  logs=(tables.article_updates, tables.rejects))
 
 
 # The article table as stored by the stream: the served columns, the order
@@ -342,9 +361,10 @@ def compact_article_table(spark: SparkSession, tables: ServingTables) -> str:
     return versioned.publish(state, tables.article)
 
 
-def rejects_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
-    return changelog.read_log(spark, tables.rejects, REJECT_SCHEMA).drop("batch_id").dropDuplicates(
-        M.PAIR)
+def rejects_table(spark: SparkSession, tables: ServingTables, archiver: bool = False) -> DataFrame:
+    """Rejected messages of the metadata stream (or of the archiver), one row per pair."""
+    log = tables.archive_rejects if archiver else tables.rejects
+    return changelog.read_log(spark, log, REJECT_SCHEMA).drop("batch_id").dropDuplicates(M.PAIR)
 
 
 def start_pipeline(messages: DataFrame, tables: ServingTables, watermark: str | None = None,
@@ -385,10 +405,10 @@ def start_word_counts(parsed: DataFrame, tables: ServingTables, watermark: str |
                 .select(F.col("window.start").alias("window_start"), "word", "count"))
     return [_start(totals, "total_word_counts", tables, _log_sink(tables.total_word_log),
                    trigger=trigger, available_now=available_now,
-                   state_partitions=state_partitions),
+                   state_partitions=state_partitions, logs=(tables.total_word_log,)),
             _start(trending, "trending_word_counts", tables, _log_sink(tables.trending_word_log),
                    trigger=trigger, available_now=available_now,
-                   state_partitions=state_partitions)]
+                   state_partitions=state_partitions, logs=(tables.trending_word_log,))]
 
 
 def total_word_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
@@ -430,7 +450,8 @@ def start_first_sends(parsed: DataFrame, tables: ServingTables, trigger: str | N
         F.struct("topic_partition", "msg_offset", "received_at", "title"), order).alias("_f"))
     rows = firsts.select("id", "_f.topic_partition", "_f.msg_offset", "_f.received_at", "_f.title")
     return _start(rows, "first_sends", tables, _log_sink(tables.first_send_log), trigger=trigger,
-                  available_now=available_now, state_partitions=state_partitions)
+                  available_now=available_now, state_partitions=state_partitions,
+                  logs=(tables.first_send_log,))
 
 
 def first_send_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
@@ -469,8 +490,9 @@ def start_archiver(messages: DataFrame, landing: str, tables: ServingTables,
             J.value_text(F.col("msg_value")).alias("raw_value"))
         rejects = M.distinct_messages(decoded).where(
             F.col("reason").isin("null_value", "bad_json", "not_object"))
-        changelog.append_batch(rejects, tables.rejects, batch_id)
+        changelog.append_batch(rejects, tables.archive_rejects, batch_id)
         batch.unpersist()
 
     return _start(messages, "archiver", tables, sink, mode="append", trigger=trigger,
-                  available_now=available_now, state_partitions=state_partitions)
+                  available_now=available_now, state_partitions=state_partitions,
+                  logs=(tables.archive_rejects,))

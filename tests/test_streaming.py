@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from newsrelay.operators import counts as C
 from newsrelay.operators import messages as M
 from newsrelay.operators import words as W
@@ -102,7 +104,7 @@ def test_archiver_lands_objects_once(spark):
     archived = read_csv(spark, holder["landing"], jobs.ARCHIVE_SCHEMA).collect()
     assert sorted((r["topic_partition"], r["msg_offset"]) for r in archived) == [
         (0, 1), (0, 2), (0, 3), (0, 4), (1, 1), (1, 4)]
-    assert {r["reason"] for r in jobs.rejects_table(spark, tables).collect()} == {
+    assert {r["reason"] for r in jobs.rejects_table(spark, tables, archiver=True).collect()} == {
         "bad_json", "null_value"}
 
 
@@ -134,3 +136,19 @@ def test_compaction_skips_folded_batches_and_keeps_newest(spark):
     assert (row["author"], row["topic"]) == ("newer", 3)
     log(2, 11, "newest")
     assert jobs.article_table(spark, tables).first()["author"] == "newest"
+
+
+class _OtherCheckpoints(jobs.ServingTables):
+    """The same output folders with a different (new) checkpoint folder."""
+
+    def checkpoint(self, query: str) -> str:
+        return self.path(f"_other_checkpoints/{query}")
+
+
+def test_new_checkpoint_never_reuses_logs(spark):
+    tables, _ = run(spark, lambda m, t: [jobs.start_first_sends(M.decode_messages(m), t,
+                                                                available_now=True)])
+    stream = topic.file_messages(spark, f"{tables.root}/topic")
+    with pytest.raises(ValueError):
+        jobs.start_first_sends(M.decode_messages(stream), _OtherCheckpoints(tables.root),
+                               available_now=True)
