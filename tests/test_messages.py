@@ -109,3 +109,19 @@ def test_stamp_arrival_uses_the_clock_given(spark):
     assert {r["time_received"] for r in stamp_arrival(df, clock).collect()} == {
         dt.datetime(2024, 1, 1)}
     assert len({r["time_received"] for r in stamp_arrival(df).collect()}) == 1
+
+
+def test_inferred_parse_keeps_unknown_members(spark):
+    from newsrelay.plans.files import parse_feed_inferred
+    from newsrelay.session import fresh_dir
+
+    folder = fresh_dir(spark, "inferred-feed")
+    feed(spark, ['{"id": 1, "tags": ["a", "b"], "odd key": 2}', '{"id": "2", "title": "t"}',
+                 '[1]', None]).write.parquet(f"{folder}/feed_messages.parquet")
+    out = parse_feed_inferred(spark, folder)
+    types = dict(out.dtypes)
+    assert types["id"] == "string" and types["tags"] == "array<string>"
+    assert types["odd key"] == "bigint"
+    rows = {r["msg_offset"]: r for r in out.collect()}
+    assert sorted(rows) == [0, 1]
+    assert rows[0]["tags"] == ["a", "b"] and rows[1]["id"] == "2" and rows[0]["id"] == "1"
