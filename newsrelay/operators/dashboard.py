@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrelay.functions.time import lookback_bounds
+from newsrelay.operators.words import top_k
 
 
 def first_per_group(df: DataFrame, group: str, order_by: str, n: int, *columns: str) -> DataFrame:
@@ -48,3 +49,30 @@ def chart_series(df: DataFrame, label: str, value: str) -> DataFrame:
     out = df.agg(pairs.alias("_p"))
     return out.select(F.transform("_p", lambda p: p["label"]).alias("labels"),
                       F.transform("_p", lambda p: p["value"]).alias("values"))
+
+
+def payload(articles: DataFrame, source_snapshot: DataFrame, trending_snapshot: DataFrame,
+            total_words: DataFrame, now: dt.datetime, n: int = 5, k: int = 5) -> DataFrame:
+    """One dashboard row from the served tables: four lists of records.
+
+    articles: the first n stored articles per topic; source_counts: served
+    source counts of the last day; trending_words: served trending words of
+    the last day; top_words: the k most frequent words. Every list is
+    bounded before it is gathered (n per topic, one row per source or word
+    in the served snapshots, k words), and the four one-row aggregates are
+    placed side by side.
+    """
+    parts = [
+        first_per_group(articles, "topic", "id", n, "author", "title").agg(F.array_sort(
+            F.collect_list(F.struct("topic", "rank", "id", "author", "title"))).alias("articles")),
+        recent(source_snapshot, now).agg(F.array_sort(F.collect_list(
+            F.struct("source", "window_start", "count"))).alias("source_counts")),
+        recent(trending_snapshot, now).agg(F.array_sort(F.collect_list(
+            F.struct("word", "window_start", "count"))).alias("trending_words")),
+        top_k(total_words, k).agg(F.array_sort(F.collect_list(
+            F.struct("rank", "word", "count"))).alias("top_words")),
+    ]
+    out = parts[0].withColumn("_row", F.lit(0))
+    for part in parts[1:]:
+        out = out.join(part.withColumn("_row", F.lit(0)), "_row")
+    return out.drop("_row")

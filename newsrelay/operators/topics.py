@@ -88,14 +88,12 @@ def model_input(docs: DataFrame, terms: list[str], partitions: int | None = None
     shuffled.sortWithinPartitions("id").write.parquet(path)
     written = spark.read.parquet(path)
     if partitions:
-        return written.persist()
+        return written
     # One task per PARTITION_BYTES of vectors: coalescing keeps each file's order.
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     size = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
     wanted = max(1, math.ceil(size / PARTITION_BYTES))
-    laid_out = written.coalesce(wanted) if wanted < written.rdd.getNumPartitions() else written
-    # Cached for the iterations; a lost block is re-read from the written table.
-    return laid_out.persist()
+    return written.coalesce(wanted) if wanted < written.rdd.getNumPartitions() else written
 
 
 def fit(docs: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int = SEED,
@@ -108,7 +106,12 @@ def fit(docs: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int
     features = model_input(docs, terms, partitions)
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed,
               featuresCol="features", topicDistributionCol="topicDistribution")
-    model = lda.fit(features)
+    # Cached only while the iterations run; a lost block is re-read from the written table.
+    features.persist()
+    try:
+        model = lda.fit(features)
+    finally:
+        features.unpersist()
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens",
                                                       outputCol="features")
     return TopicModel(vectorizer, model, terms, features)

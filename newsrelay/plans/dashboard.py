@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsrelay.operators import counts as C
 from newsrelay.operators import dashboard as B
@@ -13,8 +12,8 @@ from newsrelay.operators import messages as M
 from newsrelay.operators import words as W
 from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL, duckdb_window_start
 from newsrelay.plans.store import read_article_store
-from newsrelay.plans.words import DASHBOARD_NOW, trending_word_snapshot
-from newsrelay.session import use_utc
+from newsrelay.plans.words import DASHBOARD_NOW
+from newsrelay.session import staged, use_utc
 from newsrelay.sources.tables import read_feed
 
 
@@ -50,25 +49,17 @@ def chart_series(spark: SparkSession, folder: str, now: dt.datetime = DASHBOARD_
 def dashboard_refresh(spark: SparkSession, folder: str, now: dt.datetime = DASHBOARD_NOW,
                       n: int = 5) -> DataFrame:
     """One payload row: first articles per topic, recent source counts, recent trending words
-    and the top five words, each a list of records.
+    and the top five words, computed from the feed and the stored article table.
 
-    Each part is bounded before it is gathered: n articles per topic, one row
-    per recent source, one row per recent word, five top words.
+    The word occurrences are written once and feed both word tables.
     """
     use_utc(spark)
-    articles = articles_per_topic(spark, folder, n).agg(F.array_sort(F.collect_list(
-        F.struct("topic", "rank", "id", "author", "title"))).alias("articles"))
-    sources = recent_source_counts(spark, folder, now).agg(F.array_sort(F.collect_list(
-        F.struct("source", "window_start", "count"))).alias("source_counts"))
-    trending = B.recent(trending_word_snapshot(spark, folder), now).agg(F.array_sort(
-        F.collect_list(F.struct("word", "window_start", "count"))).alias("trending_words"))
-    words = M.valid_messages(read_feed(spark, folder), "title", "content")
-    top = W.top_k(W.total_counts(W.message_words(words)), 5).agg(F.array_sort(
-        F.collect_list(F.struct("rank", "word", "count"))).alias("top_words"))
-    one = F.lit(1)
-    return (articles.withColumn("_k", one).join(sources.withColumn("_k", one), "_k")
-            .join(trending.withColumn("_k", one), "_k").join(top.withColumn("_k", one), "_k")
-            .drop("_k"))
+    feed_rows = read_feed(spark, folder)
+    words = staged(W.message_words(M.valid_messages(feed_rows, "title", "content"),
+                                   "received_at"), "dashboard-words")
+    trending = C.newest_window(W.window_word_counts(words), "word")
+    return B.payload(read_article_store(spark, folder), source_snapshot(spark, folder), trending,
+                     W.total_counts(words), now, n)
 
 
 _W = duckdb_window_start("received_at")

@@ -10,13 +10,15 @@ from newsrelay.operators import documents as D
 from newsrelay.operators import store as S
 from newsrelay.operators import topics as T
 from newsrelay.plans.store import publish_article_table, read_article_store
-from newsrelay.session import use_utc
+from newsrelay.session import staged, use_utc
 from newsrelay.sources.tables import read_feed, read_table
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents (id, title, text, tokens), written once: the fit reads them twice."""
     use_utc(spark)
-    return D.document_tokens(D.documents(read_feed(spark, folder), keep=("title",)))
+    docs = D.document_tokens(D.documents(read_feed(spark, folder), keep=("title",)))
+    return staged(docs, "topic-documents")
 
 
 def fit_topic_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +39,7 @@ def topic_top_terms(spark: SparkSession, folder: str, per_topic: int = 10) -> Da
 
 def assign_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Dominant topic of each titled article under a model refitted on all articles."""
-    docs = _documents(spark, folder).persist()
+    docs = _documents(spark, folder)
     model = T.fit(docs)
     titled = docs.where(F.col("title").isNotNull()).select("id", "title")
     return titled.join(T.assign(model), "id").select("id", "title", "topic_lda")
@@ -45,7 +47,7 @@ def assign_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refit the model, clear earlier topics and store each titled article's new topic."""
-    docs = _documents(spark, folder).persist()
+    docs = _documents(spark, folder)
     model = T.fit(docs)
     titled = docs.where(F.col("title").isNotNull()).select("id")
     assignments = titled.join(T.assign(model), "id").select(

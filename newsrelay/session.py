@@ -74,4 +74,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["use_utc", "build_session", "shared_dir", "fresh_dir"]
+def staged(df, purpose: str):
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    Used where a job reads one intermediate result several times: the
+    written table cuts the lineage (a lost executor re-reads files instead
+    of recomputing upstream shuffles) and, unlike a cache, holds no memory
+    after the job.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+__all__ = ["use_utc", "build_session", "shared_dir", "fresh_dir", "staged"]

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsrelay.functions import json_fields as J
 from newsrelay.functions.time import WINDOW, archive_name
 from newsrelay.operators import counts as C
+from newsrelay.operators.dashboard import payload
 from newsrelay.operators import messages as M
 from newsrelay.operators import store as S
 from newsrelay.operators import words as W
@@ -496,3 +497,9 @@ def start_archiver(messages: DataFrame, landing: str, tables: ServingTables,
     return _start(messages, "archiver", tables, sink, mode="append", trigger=trigger,
                   available_now=available_now, state_partitions=state_partitions,
                   logs=(tables.archive_rejects,))
+
+
+def dashboard_from_tables(spark: SparkSession, tables: ServingTables, now, n: int = 5) -> DataFrame:
+    """The dashboard payload read from the tables the streaming jobs serve."""
+    return payload(article_table(spark, tables), source_count_table(spark, tables),
+                   trending_word_snapshot(spark, tables), total_word_table(spark, tables), now, n)

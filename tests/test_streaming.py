@@ -152,3 +152,17 @@ def test_new_checkpoint_never_reuses_logs(spark):
     with pytest.raises(ValueError):
         jobs.start_first_sends(M.decode_messages(stream), _OtherCheckpoints(tables.root),
                                available_now=True)
+
+
+def test_dashboard_reads_the_served_tables(spark):
+    def start(messages, tables):
+        parsed = M.decode_messages(messages)
+        return [*jobs.start_pipeline(messages, tables, available_now=True),
+                *jobs.start_word_counts(parsed, tables, available_now=True)]
+
+    tables, _ = run(spark, start)
+    row = jobs.dashboard_from_tables(spark, tables, T0 + dt.timedelta(hours=1)).first()
+    assert [s["source"] for s in row["source_counts"]] == [None, "a", "b"]
+    assert [w["rank"] for w in row["top_words"]] == [1, 2, 3, 4, 5]
+    assert {a["id"] for a in row["articles"]} == {1, 2, 3, 4, 9}
+    assert row["trending_words"]
