@@ -106,12 +106,9 @@ def fit(docs: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int
     features = model_input(docs, terms, partitions)
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed,
               featuresCol="features", topicDistributionCol="topicDistribution")
-    # Cached only while the iterations run; a lost block is re-read from the written table.
-    features.persist()
-    try:
-        model = lda.fit(features)
-    finally:
-        features.unpersist()
+    # Left uncached on purpose: for an uncached input the online fit caches its own
+    # converted copy for the iterations and releases it afterwards.
+    model = lda.fit(features)
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens",
                                                       outputCol="features")
     return TopicModel(vectorizer, model, terms, features)
