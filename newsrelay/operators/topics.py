@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from newsrelay.functions.vectors import dominant
 from newsrelay.operators.documents import vocabulary
 from newsrelay.session import fresh_dir
+from newsrelay.sinks import paths
 
 TOPICS = 5
 ITERATIONS = 100
@@ -90,9 +91,7 @@ def model_input(docs: DataFrame, terms: list[str], partitions: int | None = None
     if partitions:
         return written
     # One task per PARTITION_BYTES of vectors: coalescing keeps each file's order.
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    size = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
-    wanted = max(1, math.ceil(size / PARTITION_BYTES))
+    wanted = max(1, math.ceil(paths.total_bytes(spark, path) / PARTITION_BYTES))
     return written.coalesce(wanted) if wanted < written.rdd.getNumPartitions() else written
 
 

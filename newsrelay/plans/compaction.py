@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from newsrelay.operators.landing import unprocessed
 from newsrelay.schemas import LEDGER_SCHEMA
+from newsrelay.sinks import paths
 from newsrelay.sinks.csv import ARCHIVE_SEPARATOR, dialect
 from newsrelay.streaming.jobs import ARCHIVE_SCHEMA
 
@@ -43,8 +44,7 @@ def list_entries(spark: SparkSession, landing: str) -> DataFrame:
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """The processed ledger; a missing ledger counts as empty."""
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(ledger)
-    if not fs_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(fs_path):
+    if not paths.exists(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
@@ -64,17 +64,9 @@ def _last_batch_folder(spark: SparkSession, batches: str) -> int:
     New batches take a higher id, so a leftover folder is never overwritten;
     its files are still unmarked and are merged again.
     """
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(batches)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return 0
-    ids = [0]
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and name[len("batch_id="):].isdigit():
-            ids.append(int(name[len("batch_id="):]))
-    return max(ids)
+    ids = [int(name[len("batch_id="):]) for name in paths.child_folders(spark, batches)
+           if name.startswith("batch_id=") and name[len("batch_id="):].isdigit()]
+    return max(ids, default=0)
 
 
 BATCH_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), *ARCHIVE_SCHEMA.fields])

@@ -13,24 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-PREFIX = "version-"
-
+from newsrelay.sinks import paths
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+PREFIX = "version-"
 
 
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return []
+    """(number, complete) of every version folder, oldest first."""
     found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    for name in paths.child_folders(spark, table):
+        if name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
+            done = paths.exists(spark, f"{table.rstrip('/')}/{name}/_SUCCESS")
             found.append((int(name[len(PREFIX):]), done))
     return sorted(found)
 

@@ -38,7 +38,7 @@ from newsrelay.operators import store as S
 from newsrelay.operators import words as W
 from newsrelay.schemas import (ARTICLE_FIELDS, ARTICLE_METADATA, ARTICLE_TABLE_SCHEMA,
                                SOURCE_COUNT_SCHEMA, TOTAL_WORD_SCHEMA)
-from newsrelay.sinks import changelog, versioned
+from newsrelay.sinks import changelog, paths, versioned
 from newsrelay.sinks.csv import ARCHIVE_SEPARATOR, dialect
 
 TRIGGER = "50 seconds"
@@ -122,11 +122,6 @@ def init_serving_tables(spark: SparkSession, tables: ServingTables, now=None,
                                tables.trending_word_log, -1)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "update",
            trigger: str | None = TRIGGER, available_now: bool = False,
            state_partitions: int | None = None, logs: tuple[str, ...] = ()) -> StreamingQuery:
@@ -143,8 +138,8 @@ def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "u
     operator runs that many tasks in every micro-batch.
     """
     spark = df.sparkSession
-    if not _exists(spark, tables.checkpoint(name)):
-        used = [log for log in logs if _exists(spark, log)]
+    if not paths.exists(spark, tables.checkpoint(name)):
+        used = [log for log in logs if paths.exists(spark, log)]
         if used:
             raise ValueError(f"{used} hold batches of an earlier checkpoint; use new tables")
     writer = (df.writeStream.queryName(name).outputMode(mode).foreachBatch(sink)
