@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # JSON objects may repeat a member name (valid JSON); the last one wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,7 +23,7 @@ UTC_SETTINGS = {
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on (UTC clock, adaptive execution)."""
+    """Pin the settings every job relies on (UTC clock, JSON parsing, adaptive execution)."""
     for key, value in UTC_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

@@ -125,3 +125,11 @@ def test_inferred_parse_keeps_unknown_members(spark):
     rows = {r["msg_offset"]: r for r in out.collect()}
     assert sorted(rows) == [0, 1]
     assert rows[0]["tags"] == ["a", "b"] and rows[1]["id"] == "2" and rows[0]["id"] == "1"
+
+
+def test_repeated_member_name_takes_the_last_value(spark):
+    from newsrelay.session import use_utc
+
+    use_utc(spark)
+    row = M.parsed_articles(feed(spark, ['{"id": 1, "title": "a", "title": "b"}'])).first()
+    assert row["title"] == "b"
