@@ -136,3 +136,17 @@ def test_compaction_after_a_failed_run_takes_a_new_batch_id(spark):
     run = compact_new_files(spark, landing, ledger, batches)
     assert run.batch_id == 2 and run.batch.count() == 1
     assert os.path.exists(f"{batches}/batch_id=1")
+
+
+def test_publish_continues_offsets_and_keeps_keys_together(spark):
+    from newsrelay.schemas import ARTICLE_SCHEMA
+    from newsrelay.sources import topic
+
+    topic_dir = fresh_dir(spark, "topic-offsets-test")
+    first = spark.createDataFrame([(str(i), *([None] * 9)) for i in range(6)], ARTICLE_SCHEMA)
+    sent = topic.publish(first, topic_dir).collect()
+    again = topic.publish(first.limit(2), topic_dir).collect()
+    assert min(r["msg_offset"] for r in again) > max(r["msg_offset"] for r in sent)
+    partition_of = {bytes(r["msg_key"]): r["topic_partition"] for r in sent}
+    assert all(partition_of[bytes(r["msg_key"])] == r["topic_partition"] for r in again)
+    assert topic.read_messages(spark, topic_dir).count() == 8
