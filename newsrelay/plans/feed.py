@@ -219,6 +219,26 @@ def crawl_arrival_outliers(spark: SparkSession, folder: str,
             .where(F.col("kind").isNotNull()))
 
 
+def title_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles sent with more than one title: one row per title, in the order it first appeared.
+
+    version numbers an article's titles by their first message (least in
+    offset, arrival, partition); NULL is a title of its own. Rows are per
+    (id, title), so an article resent many times costs one row per title.
+    """
+    use_utc(spark)
+    valid = M.valid_messages(read_feed(spark, folder), "title")
+    per_title = valid.groupBy("id", "title").agg(
+        F.min(F.struct("msg_offset", "received_at", "topic_partition")).alias("_first"),
+        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"),
+        F.count(F.lit(1)).alias("messages"))
+    titles = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    order = F.row_number().over(Window.partitionBy("id").orderBy("_first"))
+    ranked = per_title.select("*", titles.alias("_titles"), order.cast("int").alias("version"))
+    return ranked.where(F.col("_titles") >= 2).select(
+        "id", "version", "title", "first_received", "last_received", "messages")
+
+
 # DuckDB statements stating what the jobs above return.
 _W = duckdb_window_start("received_at")
 
@@ -318,3 +338,13 @@ CRAWL_ARRIVAL_OUTLIERS_SQL = DECODED_MESSAGES_SQL + """
         FROM valid WHERE crawled_at IS NOT NULL)
 SELECT *, CASE WHEN delay_s < 0 THEN 'arrived_before_crawl' ELSE 'arrived_after_a_day' END AS kind
 FROM t WHERE delay_s < 0 OR delay_s > 86400"""
+
+TITLE_VERSIONS_SQL = DECODED_MESSAGES_SQL + """
+, t AS (SELECT id, title, min((msg_offset, received_at, topic_partition)) AS first_msg,
+               min(received_at) AS first_received, max(received_at) AS last_received,
+               count(*) AS messages
+        FROM valid GROUP BY id, title)
+SELECT id, version::INTEGER AS version, title, first_received, last_received, messages FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY first_msg) AS version,
+         count(*) OVER (PARTITION BY id) AS titles FROM t)
+WHERE titles >= 2"""

@@ -31,6 +31,7 @@ JOBS = [
     (feed.late_messages_per_partition, feed.LATE_MESSAGES_PER_PARTITION_SQL),
     (feed.source_daily_share, feed.SOURCE_DAILY_SHARE_SQL),
     (feed.crawl_arrival_outliers, feed.CRAWL_ARRIVAL_OUTLIERS_SQL),
+    (feed.title_versions, feed.TITLE_VERSIONS_SQL),
     (words.total_word_counts, words.TOTAL_WORD_COUNTS_SQL),
     (words.trending_word_counts, words.TRENDING_WORD_COUNTS_SQL),
     (words.trending_word_snapshot, words.TRENDING_WORD_SNAPSHOT_SQL),
