@@ -118,3 +118,18 @@ def test_fill_missing_text_keeps_numeric_nulls(spark):
     df = article(spark, [(1, None, "t", None, None, None)])
     row = S.fill_missing_text(df).first()
     assert (row["author"], row["url"], row["topic"]) == ("", "", None)
+
+
+def test_dashboard_payload_on_stored_tables(spark, folder):
+    import collections
+
+    from newsrelay.plans import dashboard, words
+
+    row = dashboard.dashboard_refresh(spark, folder).first()
+    per_topic = collections.Counter(a["topic"] for a in row["articles"])
+    assert per_topic and max(per_topic.values()) <= 5
+    start, end = dt.datetime(2024, 3, 3), dt.datetime(2024, 3, 4)
+    assert all(start <= s["window_start"] <= end for s in row["source_counts"])
+    assert all(start <= w["window_start"] <= end for w in row["trending_words"])
+    top = [(r["word"], r["count"]) for r in words.top_words(spark, folder).collect()]
+    assert [(w["word"], w["count"]) for w in row["top_words"]] == top
