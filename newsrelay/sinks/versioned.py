@@ -41,18 +41,20 @@ def current_version(spark: SparkSession, table: str) -> str | None:
 def publish(df: DataFrame, table: str, number: int | None = None) -> str:
     """Write ``df`` as a complete version of the table and return its folder.
 
-    Without ``number`` the next free version is taken. With it (a streaming
-    batch id, say) the write is idempotent: a version already complete under
-    that number is kept, and an incomplete one is replaced.
+    Without ``number`` the next free version is taken. With it the write is
+    idempotent: a version already complete under that number is kept. No
+    folder is ever overwritten: if an earlier, failed write left that number
+    incomplete, the next free number is taken instead.
     """
     spark = df.sparkSession
     versions = _versions(spark, table)
-    if number is None:
-        number = (versions[-1][0] + 1) if versions else 1
-    elif (number, True) in versions:
+    if number is not None and (number, True) in versions:
         return version_path(table, number)
+    free = (versions[-1][0] + 1) if versions else 1
+    if number is None or any(n == number for n, _ in versions):
+        number = max(free, number or 0)
     target = version_path(table, number)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return target
 
 
