@@ -30,3 +30,13 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
 def total_bytes(spark: SparkSession, path: str) -> int:
     fs, hpath = _fs(spark, path)
     return fs.getContentSummary(hpath).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a new file; an existing one is an error."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
