@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from xxhash import xxh64_digest, xxh64_intdigest
 
 from newsrelay.llm.batches import bounded_slices, map_columns, with_columns
+from newsrelay.llm.prefilter import mark_possible
 from newsrelay.session import staged
 
 GRAM, LEVELS = 32, 8
@@ -31,6 +32,7 @@ TRANSFORM_BYTES = 1 << 20
 #: Anchors with more different windows than this have their strings counted by digest instead.
 ANCHOR_WINDOWS = 50_000
 BLOCK = 1 << 20
+PLACE = ["row", "first", "last"]
 
 
 def _rolling(codes: np.ndarray, width: int, factor: int) -> np.ndarray:
@@ -222,22 +224,24 @@ def repeats(documents: DataFrame, length: int) -> DataFrame:
     """
     found = staged(map_columns(documents.where(F.octet_length("text") >= length), _cut_windows(length),
                                "row bigint, anchor bigint, window bigint, first int, last int"), "windows")
-    distinct = staged(found.groupBy("anchor", "window").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("place")), "distinct-windows")
-    whole = found.join(distinct.where("n > 1").select("window"), "window").select("row", "first", "last")
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
-
-    def read(anchors: DataFrame) -> DataFrame:
-        at = F.struct("anchor", "place.first", "place.last", F.least("n", F.lit(2)).cast("int").alias("weight"))
-        places = (distinct.join(anchors.select("anchor"), "anchor").select("place.row", at.alias("at"))
-                  .groupBy("row").agg(F.collect_list("at").alias("places")))
-        texts = documents.select("row", "text").join(places, "row")
-        return map_columns(texts, _read_windows(length),
+    per_anchor = Window.partitionBy("anchor")
+    several = F.count("*").over(per_anchor)
+    # The three parts of a place come from the same row.
+    known = staged(
+        found.groupBy("anchor", "window").agg(F.count("*").alias("n"), *(F.first(x).alias(x) for x in PLACE))
+        .withColumn("different", several).where("n > 1 or different > 1"), "repeated-windows")
+    whole = found.select("window", *PLACE).join(known.where("n > 1").select("window"), "window").select(*PLACE)
+
+    def read(windows_known: DataFrame) -> DataFrame:
+        at = F.struct("anchor", "first", "last", F.least("n", F.lit(2)).cast("int").alias("weight"))
+        places = windows_known.select("row", at.alias("at")).groupBy("row").agg(F.collect_list("at").alias("places"))
+        texts = mark_possible(documents.select("row", "text"), "row", windows_known.select("row"), "possible")
+        return map_columns(texts.where("possible").select("row", "text").join(places, "row"), _read_windows(length),
                            "anchor bigint, row bigint, first int, weight int, bytes binary")
 
-    solved = (read(shared.where(F.col("different") <= ANCHOR_WINDOWS)).repartition("anchor")
+    solved = (read(known.where(F.col("different").between(2, ANCHOR_WINDOWS))).repartition("anchor")
               .sortWithinPartitions("anchor").mapInArrow(_transform(length), "row bigint, first int, last int"))
-    crowded = shared.where(F.col("different") > ANCHOR_WINDOWS)
+    crowded = known.where(F.col("different") > ANCHOR_WINDOWS)
     if not crowded.isEmpty():
         solved = solved.union(_by_digest(read(crowded), length))
     return whole.union(solved)
@@ -270,8 +274,8 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     if length % LEVELS or length < 2 * GRAM:
         raise ValueError(f"the length must be a multiple of {LEVELS} and at least {2 * GRAM}")
     number = F.xxhash64("doc_id", "text").alias("row")
-    spans = (repeats(documents.select(number, "text"), length)
-             .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    spans = staged(repeats(documents.select(number, "text"), length)
+                   .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
 
     def cut(texts: list, found: list) -> list:
         out = []
@@ -281,7 +285,9 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
             out.append((kept, len(data), len(data) - len(kept), gaps))
         return [list(column) for column in zip(*out)]
 
-    rows = documents.select(F.struct("*").alias("document"), number)
-    joined = rows.join(spans, "row", "left").select("document.*", F.col("spans").alias("repeated_spans"))
+    rows = mark_possible(documents.select(F.struct("*").alias("document"), number), "row", spans, "possible")
+    none = F.lit(None).cast(spans.schema["spans"].dataType).alias("repeated_spans")
+    joined = (rows.where("possible").join(spans, "row", "left").select("document.*", F.col("spans").alias("repeated_spans"))
+              .union(rows.where("not possible").select("document.*", none)))
     return with_columns(joined, ["text", "repeated_spans"], cut,
                         "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint").drop("repeated_spans")
