@@ -150,19 +150,13 @@ class Encoder:
         self.names |= {number: token for token, number in special.items()}
         self.special = special
         self.parts = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        # What was used since the cache last filled up, and what was used in the time before that.
         self.cache: dict[bytes, tuple[int, str, str]] = {}
-        self.known: dict[str, list[int]] = {}
+        self.cache_before: dict[bytes, tuple[int, str, str]] = {}
 
     def word_ids(self, word: str) -> list[int]:
-        found = self.known.get(word)
-        if found is None:
-            found = self.lexicon.get(word.encode("utf-8", "surrogatepass"))
-            if found is None:
-                found = [self.merger.ids[part] for part in self.merger.merge(word)]
-            if len(self.known) > CACHE_WORDS:
-                self.known.clear()
-            self.known[word] = found
-        return found
+        found = self.lexicon.get(word.encode("utf-8", "surrogatepass"))
+        return [self.merger.ids[part] for part in self.merger.merge(word)] if found is None else found
 
     def _token_ids(self, token: str) -> list[int]:
         ids: list[int] = []
@@ -175,6 +169,10 @@ class Encoder:
                     ids += self.word_ids(word)
         return ids
 
+    def _piece(self, token: bytes) -> tuple[int, str, str]:
+        ids = self._token_ids(token.decode("utf-8", "surrogatepass"))
+        return len(ids), " ".join(map(str, ids)), " ".join([self.names[x] for x in ids])
+
     def encode(self, text: str | None) -> tuple[int, str, str]:
         """(number of ids, the ids parted by blanks, the decoded text)."""
         pieces = []
@@ -182,10 +180,9 @@ class Encoder:
         for token in (text or "").encode("utf-8", "surrogatepass").split():
             piece = self.cache.get(token)
             if piece is None:
-                ids = self._token_ids(token.decode("utf-8", "surrogatepass"))
-                piece = (len(ids), " ".join(map(str, ids)), " ".join(self.names[x] for x in ids))
-                if len(self.cache) > CACHE_WORDS:
-                    self.cache.clear()
+                piece = self.cache_before.get(token) or self._piece(token)
+                if len(self.cache) >= CACHE_WORDS:
+                    self.cache_before, self.cache = self.cache, {}
                 self.cache[token] = piece
             if piece[0]:
                 pieces.append(piece)
