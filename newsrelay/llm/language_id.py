@@ -88,7 +88,9 @@ class LanguageModel:
         self.families, self.within = None, {}
         if texts:
             labels = np.array(languages, dtype=object)
-            rows = np.array([_frequencies(text) for text in texts], dtype=np.float32)
+            rows = np.empty((len(texts), DIMENSIONS), dtype=np.float32)
+            for row, text in zip(rows, texts):
+                row[:] = _frequencies(text)
             kernel = (rows @ rows.T).astype(np.float64)
             groups = np.array([family_of(x) for x in languages], dtype=object)
             self.families = Vote(rows, kernel, groups)
@@ -104,7 +106,7 @@ class LanguageModel:
         return language, float(1.0 / (1.0 + np.exp(-2.0 * min(first, second))))
 
 
-def fit(labelled: DataFrame, per_language: int = 600, max_chars: int = 20_000) -> LanguageModel:
+def fit(labelled: DataFrame, per_language: int = 400, max_chars: int = 20_000) -> LanguageModel:
     """Fit on (text, lang) rows: at most ``per_language`` texts of each language, none longer than ``max_chars``.
 
     The sample is the rows with the smallest hash of their text, so it is

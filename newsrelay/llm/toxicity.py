@@ -92,8 +92,12 @@ class ToxicityModel:
         return {"weights": self.weights, "intercept": self.intercept, "cache": {}}
 
     def margins(self, words: list[str]) -> np.ndarray:
-        number, ids, weight = _features(words)
-        return np.bincount(number, weight * self.weights[ids], len(words)) + self.intercept
+        found = [np.zeros(0)]
+        for start in range(0, len(words), 10_000):
+            part = words[start:start + 10_000]
+            number, ids, weight = _features(part)
+            found.append(np.bincount(number, weight * self.weights[ids], len(part)) + self.intercept)
+        return np.concatenate(found)
 
     def scores(self, texts: list[str | None]) -> list[float]:
         """The largest margin of each text as a probability; a text without a string to judge scores 0."""
@@ -148,10 +152,11 @@ def fit_strings(labelled: list[tuple[set[str], bool]], landmarks: int = 400, rou
     """Fit on sets of strings of which a toxic one holds at least one toxic string.
 
     Toxic examples are the strings found in toxic sets only, and in too many
-    of them for chance (copies of one text count once); with too few labels for that, the most common of
-    them. Clean examples are the most common strings of clean sets. Each
-    round fits the machine and adds the strings of clean sets that it takes
-    for toxic to the clean examples, until none is left.
+    of them for chance; with too few labels for that, the most common of
+    them. Copies of one text count once. Clean examples are the most common
+    strings of clean sets. Each round fits the machine and adds the strings
+    of clean sets that it takes for toxic to the clean examples, until none
+    is left.
     """
     toxic = _without_copies([own for own, label in labelled if label and own])
     clean = _without_copies([own for own, label in labelled if not label and own])
@@ -175,7 +180,7 @@ def fit_strings(labelled: list[tuple[set[str], bool]], landmarks: int = 400, rou
     return model
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: int = 20_000) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1200, max_chars: int = 20_000) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many clean documents of at most ``max_chars`` characters.
 
     ``labels`` has (doc_id, toxic); rows with null in either are left out.
@@ -186,8 +191,9 @@ def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1500, max_char
     chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
               for label in (0, 1)]
     sample = (documents.select("doc_id", "text").where(F.length("text") <= max_chars)
-              .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy("doc_id", "toxic").collect())
-    return fit_strings([(all_strings(row["text"]), row["toxic"] == 1) for row in sample])
+              .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect())
+    return fit_strings([(all_strings(text), toxic == 1)
+                        for _, toxic, text in sorted((row["doc_id"], row["toxic"], row["text"]) for row in sample)])
 
 
 def score(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
