@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 # An id written as text: ASCII digits with an optional leading minus.
-ID_TEXT_PATTERN = r"^-?[0-9]+$"
+ID_TEXT_PATTERN = r"\A-?[0-9]+\z"
 
 # Accepted crawl-time text: date, 'T' or space, time, optional fraction of up
 # to six digits, optional zone offset (or Z); anything else reads as NULL.
 CRAWLED_AT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?([+-][0-9]{2}:[0-9]{2}|Z)?$"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r"(\.[0-9]{1,6})?([+-][0-9]{2}:[0-9]{2}|Z)?\z"
 )
 
 # Reasons a message cannot become an article row, in the order they are tested.
@@ -34,9 +34,25 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_value(value: Column) -> Column:
-    """VARIANT of the message value; NULL when it is not UTF-8 JSON text."""
-    return F.try_parse_json(F.try_validate_utf8(value.cast("string")))
+# Closes the array a value is parsed in; a value that closes it early does not have this as its second element.
+_END = "end of message value"
+
+
+def parse_wrapped(value: Column) -> Column:
+    """VARIANT of the array [value, end mark]; NULL when the value is not UTF-8 JSON text.
+
+    The parser ignores what follows a complete document. Inside an array,
+    text after the value is an error or one more element.
+    """
+    text = F.try_validate_utf8(value.cast("string"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def only_value(wrapped: Column) -> Column:
+    """The value of a wrapped document as VARIANT; NULL unless it is the only one."""
+    alone = ((F.try_variant_get(wrapped, "$[1]", "string") == _END)
+             & F.variant_get(wrapped, "$[2]", "variant").isNull())
+    return F.when(alone, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def member(doc: Column, name: str) -> Column:

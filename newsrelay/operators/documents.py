@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrelay.functions.text import article_text, tokens
-from newsrelay.operators.messages import latest_per_id, valid_messages
-
-# Largest stop-word list inlined into the plan; longer lists are applied by a join.
-INLINE_STOP_WORDS = 10_000
+from newsrelay.operators.messages import latest_per_id, valid_rows
 
 
 def latest_articles(feed: DataFrame, columns: list[str]) -> DataFrame:
     """One row per valid id with the requested fields of its latest message."""
-    msgs = valid_messages(feed, *columns)
-    return latest_per_id(msgs, columns)
+    return latest_per_id(valid_rows(feed, *columns), columns)
 
 
 def documents(feed: DataFrame, keep: tuple[str, ...] = (), include_topic: bool = True) -> DataFrame:
@@ -43,18 +39,9 @@ def stop_word_set(stop_words: DataFrame) -> DataFrame:
 def remove_stop_words(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop tokens equal to a stop word, ignoring case; order and repeats of the rest stay.
 
-    A list of at most ``INLINE_STOP_WORDS`` words (a dictionary, which does
-    not grow with the feed) is inlined as an array literal and applied in one
-    projection. A longer list is applied with a join on (document, position)
-    so nothing unbounded reaches the driver.
+    The words are joined, so the list may have any length.
     """
     stops = stop_word_set(stop_words)
-    small = stops.limit(INLINE_STOP_WORDS + 1).collect()
-    if len(small) <= INLINE_STOP_WORDS:
-        stop_array = F.array(*[F.lit(r["stop"]) for r in small]) if small else \
-            F.array().cast("array<string>")
-        return docs.withColumn("tokens", F.filter(
-            F.col("tokens"), lambda t: ~F.array_contains(stop_array, F.lower(t))))
     exploded = docs.select("id", F.posexplode("tokens").alias("pos", "token"))
     kept = exploded.join(stops, F.lower(F.col("token")) == F.col("stop"), "left_anti")
     regrouped = kept.groupBy("id").agg(

@@ -33,7 +33,8 @@ PAIR = ["topic_partition", "msg_offset"]
 
 def with_document(df: DataFrame, value: str = "msg_value") -> DataFrame:
     """``df`` plus ``_doc``, its value parsed once per row as VARIANT (NULL if not JSON)."""
-    return df.select("*", F.explode(F.array(J.parse_value(F.col(value)))).alias("_doc"))
+    wrapped = df.select("*", F.explode(F.array(J.parse_wrapped(F.col(value)))).alias("_wrapped"))
+    return wrapped.select(*df.columns, F.explode(F.array(J.only_value(F.col("_wrapped")))).alias("_doc"))
 
 
 def decode_messages(feed: DataFrame) -> DataFrame:
@@ -63,11 +64,19 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(PAIR)
 
 
+def valid_rows(feed: DataFrame, *columns: str) -> DataFrame:
+    """Valid messages with pair, received_at, id and the requested fields; repeated rows stay repeated.
+
+    Enough wherever a repeated message changes nothing, as for the latest
+    message of an id or distinct counts, and it saves a shuffle of the fields.
+    """
+    keep = list(dict.fromkeys([*PAIR, "received_at", "id", *columns]))
+    return decode_messages(feed).where(F.col("reject_reason").isNull()).select(*keep)
+
+
 def valid_messages(feed: DataFrame, *columns: str) -> DataFrame:
     """Distinct valid messages: pair, received_at, id and the requested fields."""
-    decoded = decode_messages(feed)
-    keep = list(dict.fromkeys([*PAIR, "received_at", "id", *columns]))
-    return distinct_messages(decoded.where(F.col("reject_reason").isNull()).select(*keep))
+    return distinct_messages(valid_rows(feed, *columns))
 
 
 def parsed_articles(feed: DataFrame) -> DataFrame:
@@ -110,8 +119,8 @@ _ORDER = ["msg_offset", "received_at", "topic_partition"]
 def latest_per_id(messages: DataFrame, columns: list[str], with_sends: bool = False) -> DataFrame:
     """Per id, the fields of its latest message, greatest in (offset, arrival, partition).
 
-    A hash aggregate with ``max_by`` on a struct: partial aggregation runs
-    before the shuffle, so an id resent many times costs one row per task.
+    ``max_by`` is aggregated within each task before the shuffle, so an id
+    resent many times costs one row per task.
     """
     order = F.struct(*[F.col(c) for c in _ORDER])
     payload = F.struct(*[F.col(c) for c in columns])

@@ -41,13 +41,16 @@ PARTITION_BYTES = 64 * 1024 * 1024
 class TopicModel:
     """A fitted model with the vocabulary it was fitted on and its scored input."""
 
-    vectorizer: CountVectorizerModel
-    lda: LDAModel
+    vectorizer: CountVectorizerModel | None
+    lda: LDAModel | None
     terms: list[str]
     features: DataFrame
+    topics: int = TOPICS
 
     def topic_distribution(self) -> DataFrame:
         """id, the k topic weights of each document (zeros for a document without terms)."""
+        if self.lda is None:
+            return self.features.select("id", F.array(*[F.lit(0.0)] * self.topics).alias("topic_distribution"))
         scored = self.lda.transform(self.features)
         return scored.select("id", vector_to_array("topicDistribution").alias("topic_distribution"))
 
@@ -57,6 +60,9 @@ class TopicModel:
         Weights are each topic's normalised term weights (summing to 1 over
         the vocabulary).
         """
+        if self.lda is None:
+            return self.features.sparkSession.createDataFrame(
+                [], "topic int, rank int, term string, weight double")
         per_topic = per_topic or len(self.terms)
         described = self.lda.describeTopics(per_topic)
         vocab = F.array(*[F.lit(t) for t in self.terms])
@@ -102,6 +108,8 @@ def fit(docs: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int
     spark = docs.sparkSession
     vocab = vocabulary(docs, size, min_df)
     terms = [r["term"] for r in vocab.orderBy("rank").collect()]
+    if not terms:  # nothing to tell topics apart by: every mixture is zero
+        return TopicModel(None, None, terms, docs.select("id"), k)
     features = model_input(docs, terms, partitions)
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed,
               featuresCol="features", topicDistributionCol="topicDistribution")

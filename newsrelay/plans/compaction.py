@@ -6,7 +6,8 @@ keeps those the ledger has not marked, reads the readable ones in one scan,
 writes them as a new batch folder and only then appends their names to the
 ledger under a new batch id. A rerun with nothing new writes nothing; input
 files are never touched; entries that yield no row are skipped, reported
-and left unmarked, so a later run retries them.
+and left unmarked, so a later run retries them. So is an entry of which any
+row does not parse.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsrelay.operators.landing import unprocessed
-from newsrelay.schemas import LEDGER_SCHEMA
+from newsrelay.schemas import ARTICLE_FIELDS, LEDGER_SCHEMA
 from newsrelay.sinks import paths
-from newsrelay.sinks.csv import ARCHIVE_SEPARATOR, dialect
+from newsrelay.sinks.csv import ARCHIVE_SEPARATOR, dialect, unescape_text
 from newsrelay.streaming.jobs import ARCHIVE_SCHEMA
 
-ENTRY_PATTERN = r"/file_name=([^/]+)/[^/]+$"
+# An entry, and the message in it where the archiver gave each its own folder.
+ENTRY_PATTERN = r"/file_name=([^/]+)/(?:message=([^/]+)/)?[^/]+$"
 
 
 @dataclass
@@ -39,23 +40,36 @@ def list_entries(spark: SparkSession, landing: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(landing).select("path", "length"))
     return files.select(F.regexp_extract("path", ENTRY_PATTERN, 1).alias("file_name"),
+                        F.regexp_extract("path", ENTRY_PATTERN, 2).alias("message"),
                         "path", "length").where(F.col("file_name") != "")
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """The processed ledger; a missing ledger counts as empty."""
+    schema = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("message", T.StringType())])
     if not paths.exists(spark, ledger):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(ledger)
+
+
+def unmarked(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Messages of entries that the ledger has not marked; a mark without a message is for the whole entry."""
+    marks = ledger.select(F.col("file_name").alias("marked_name"), F.col("message").alias("marked_message"))
+    return entries.join(marks, (F.col("file_name") == F.col("marked_name"))
+                        & (F.col("marked_message").isNull() | (F.col("message") == F.col("marked_message"))),
+                        "left_anti")
 
 
 def read_entries(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Rows of landed files with their entry name; rows that do not parse are dropped."""
-    reader = (spark.read.schema(ARCHIVE_SCHEMA).options(**dialect(ARCHIVE_SEPARATOR))
-              .option("multiLine", "true").option("mode", "DROPMALFORMED"))
-    rows = reader.csv(paths)
-    entry = F.regexp_extract(F.col("_metadata.file_path"), ENTRY_PATTERN, 1)
-    return rows.select(entry.alias("file_name"), *ARCHIVE_SCHEMA.fieldNames())
+    """Rows of landed files with their entry name and message; ``malformed`` holds a row that does not parse."""
+    schema = T.StructType([*ARCHIVE_SCHEMA.fields, T.StructField("malformed", T.StringType())])
+    reader = (spark.read.schema(schema).options(**dialect(ARCHIVE_SEPARATOR)).option("multiLine", "true")
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "malformed"))
+    file = F.col("_metadata.file_path")
+    rows = reader.csv(paths).select(F.regexp_extract(file, ENTRY_PATTERN, 1).alias("file_name"),
+                                    F.regexp_extract(file, ENTRY_PATTERN, 2).alias("message"),
+                                    *schema.fieldNames())
+    return unescape_text(rows, ARTICLE_FIELDS)
 
 
 def _last_batch_folder(spark: SparkSession, batches: str) -> int:
@@ -70,6 +84,7 @@ def _last_batch_folder(spark: SparkSession, batches: str) -> int:
 
 
 BATCH_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), *ARCHIVE_SCHEMA.fields])
+MESSAGE = T.StructField("message", T.StringType())
 
 
 def compact_new_files(spark: SparkSession, landing: str, ledger: str, batches: str,
@@ -78,11 +93,16 @@ def compact_new_files(spark: SparkSession, landing: str, ledger: str, batches: s
     batches = batches.rstrip("/")
     entries = list_entries(spark, landing)
     marked = read_ledger(spark, ledger)
-    new = unprocessed(entries, marked)
-    new_names = new.select("file_name").distinct()
+    new = unmarked(entries, marked)
+    new_names = new.select("file_name", "message").distinct()
     # Files landed since the last run; a file source lists its paths on the driver anyway.
     paths = [r["path"] for r in new.where(F.col("length") > 0).select("path").collect()]
-    rows = read_entries(spark, paths).persist() if paths else None
+    rows = None
+    if paths:
+        # An entry with a row that does not parse stays out as a whole, so that it is reported and tried again.
+        read = read_entries(spark, paths).persist()
+        broken = read.where("malformed is not null").select("file_name", "message").distinct()
+        rows = read.join(broken, ["file_name", "message"], "left_anti").drop("malformed").persist()
     if rows is None or rows.isEmpty():
         if rows is not None:
             rows.unpersist()
@@ -93,10 +113,11 @@ def compact_new_files(spark: SparkSession, landing: str, ledger: str, batches: s
     rows.write.mode("errorifexists").parquet(target)
     rows.unpersist()
     batch = spark.read.schema(BATCH_SCHEMA).parquet(target)
-    merged = batch.select("file_name").distinct()
+    merged = (spark.read.schema(T.StructType([*BATCH_SCHEMA.fields, MESSAGE])).parquet(target)
+              .select("file_name", "message").distinct())
     stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
-    (merged.select("file_name", F.lit(batch_id).cast("long").alias("batch_id"),
+    (merged.select("file_name", "message", F.lit(batch_id).cast("long").alias("batch_id"),
                    stamp.alias("marked_at")).write.mode("append").parquet(ledger))
     report = f"{batches}/_skipped/batch_id={batch_id}"
-    new_names.join(merged, "file_name", "left_anti").write.mode("errorifexists").parquet(report)
+    new_names.join(merged, ["file_name", "message"], "left_anti").write.mode("errorifexists").parquet(report)
     return CompactionRun(batch_id, batch, spark.read.parquet(report))

@@ -15,10 +15,10 @@ from newsrelay.sources.tables import read_feed, read_table
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents (id, title, text, tokens), written once: the fit reads them twice."""
+    """Documents (id, title, tokens), written once: the fit reads them twice."""
     use_utc(spark)
     docs = D.document_tokens(D.documents(read_feed(spark, folder), keep=("title",)))
-    return staged(docs, "topic-documents")
+    return staged(docs.select("id", "title", "tokens"), "topic-documents")
 
 
 def fit_topic_model(spark: SparkSession, folder: str) -> DataFrame:

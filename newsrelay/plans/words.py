@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsrelay.functions.text import title_and_content, tokens
 from newsrelay.functions.time import lookback_bounds
 from newsrelay.operators import counts as C
 from newsrelay.operators import messages as M
@@ -69,7 +70,10 @@ def approx_distinct_words_per_source(spark: SparkSession, folder: str,
                                      rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of each source's vocabulary size."""
     use_utc(spark)
-    words = _words(spark, folder, "source")
+    tokens_of = tokens(title_and_content(F.col("title"), F.col("content")))
+    # The outer form keeps sources whose messages have no word.
+    words = M.valid_rows(read_feed(spark, folder), "source", "title", "content").select(
+        "source", F.explode_outer(tokens_of).alias("word"))
     return words.groupBy("source").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 
 

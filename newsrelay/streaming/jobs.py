@@ -39,7 +39,7 @@ from newsrelay.operators import words as W
 from newsrelay.schemas import (ARTICLE_FIELDS, ARTICLE_METADATA, ARTICLE_TABLE_SCHEMA,
                                SOURCE_COUNT_SCHEMA, TOTAL_WORD_SCHEMA)
 from newsrelay.sinks import changelog, paths, versioned
-from newsrelay.sinks.csv import ARCHIVE_SEPARATOR, dialect
+from newsrelay.sinks.csv import ARCHIVE_SEPARATOR, dialect, escape_text
 
 TRIGGER = "50 seconds"
 
@@ -215,9 +215,10 @@ def start_source_counts(parsed: DataFrame, tables: ServingTables, watermark: str
                       F.col("window.end").alias("window_end"), "source", "count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        batch = batch.persist()
         changelog.append_batch(batch, tables.window_count_log, batch_id)
         current = versioned.read_current(batch.sparkSession, tables.source_count,
                                          SOURCE_COUNT_SCHEMA)
@@ -270,9 +271,10 @@ def start_metadata_upsert(parsed: DataFrame, tables: ServingTables,
     a batch twice, or an older copy after a newer one, changes nothing.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        batch = batch.persist()
         rejects = M.distinct_messages(batch.where(F.col("reject_reason").isNotNull()).select(
             *M.PAIR, "received_at", F.col("reject_reason").alias("reason"),
             J.value_text(F.col("msg_value")).alias("raw_value")))
@@ -469,17 +471,21 @@ def start_archiver(messages: DataFrame, landing: str, tables: ServingTables,
     """Land every message whose value is one JSON object as a headed ``|||`` CSV entry.
 
     Entries are folders ``file_name=<Y_M_D_h_m_s_micros.csv>`` named by
-    arrival time; a batch replaces exactly the entries it writes, so a
-    re-delivered batch lands nothing twice. Other messages go to rejects.
+    arrival time, with one folder ``message=m_<partition>_<offset>`` for each
+    message that arrived then. A batch replaces exactly the messages it
+    writes, so a re-delivered batch lands nothing twice, and messages of the
+    same microsecond never replace each other. Other messages go to rejects.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        batch = batch.persist()
-        texts = M.article_text_fields(batch).withColumn("file_name",
-                                                       archive_name(F.col("received_at")))
-        (texts.select(*ARCHIVE_SCHEMA.fieldNames(), "file_name").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
+        texts = M.article_text_fields(batch).select(
+            *ARCHIVE_SCHEMA.fieldNames(), archive_name(F.col("received_at")).alias("file_name"),
+            F.concat_ws("_", F.lit("m"), *M.PAIR).alias("message"))
+        (escape_text(texts, ARTICLE_FIELDS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_name", "message")
          .options(**dialect(ARCHIVE_SEPARATOR)).csv(landing))
         decoded = M.decode_messages(batch).select(
             *M.PAIR, "received_at", F.col("reject_reason").alias("reason"),

@@ -80,11 +80,3 @@ def test_lateness_blocks_give_the_same_answer(spark, folder):
     # tiny blocks: the running maximum crosses many block boundaries
     df = feed.late_messages_per_partition(spark, folder, block=7)
     assert_same_rows(df, folder, feed.LATE_MESSAGES_PER_PARTITION_SQL)
-
-
-def test_long_stop_word_lists_use_the_join_path(spark, folder, monkeypatch):
-    from newsrelay.operators import documents
-
-    monkeypatch.setattr(documents, "INLINE_STOP_WORDS", 3)
-    df = text.article_tokens_without_stopwords(spark, folder)
-    assert_same_rows(df, folder, text.ARTICLE_TOKENS_WITHOUT_STOPWORDS_SQL)

@@ -17,7 +17,7 @@ from newsrelay.sinks.csv import (ARCHIVE_SEPARATOR, COMMA, EXPORT_SEPARATOR, dia
 from newsrelay.sources.files import read_csv, read_csv_inferred, read_label_file
 from newsrelay.streaming.jobs import ARCHIVE_SCHEMA
 
-TRICKY = [None, "", " padded ", "a|||b", "ends|", "|starts", 'q"uote', "line\nfeed",
+TRICKY = [None, "\\N", "\\\\N", "\\", "", " padded ", "a|||b", "ends|", "|starts", 'q"uote', "line\nfeed",
           "cr\r\nlf", "lone\rcr", "a,b", "Nội", "Nội", "||", "\t"]
 
 
@@ -150,3 +150,19 @@ def test_publish_continues_offsets_and_keeps_keys_together(spark):
     partition_of = {bytes(r["msg_key"]): r["topic_partition"] for r in sent}
     assert all(partition_of[bytes(r["msg_key"])] == r["topic_partition"] for r in again)
     assert topic.read_messages(spark, topic_dir).count() == 8
+
+
+def test_compaction_reports_an_entry_with_a_malformed_row(spark):
+    root = fresh_dir(spark, "compaction-malformed-test")
+    landing, ledger, batches = f"{root}/landing", f"{root}/ledger", f"{root}/batches"
+    row = (0, 1, "1", None, "c", None, None, "s", "t", None, None, None)
+    _land(spark, landing, "2024_3_1_0_0_1_0.csv", [row])
+    _land(spark, landing, "2024_3_1_0_0_2_0.csv", [(0, 2, *row[2:])])
+    # a deliberately broken row for the test: its offset is no number
+    part = next(n for n in os.listdir(f"{landing}/file_name=2024_3_1_0_0_2_0.csv") if n.startswith("part-"))
+    with open(f"{landing}/file_name=2024_3_1_0_0_2_0.csv/extra.csv", "w", encoding="utf-8") as out:
+        with open(f"{landing}/file_name=2024_3_1_0_0_2_0.csv/{part}", encoding="utf-8") as good:
+            out.write(good.read().replace('"2"', '"two"'))
+    done = compact_new_files(spark, landing, ledger, batches)
+    assert [r["file_name"] for r in done.batch.collect()] == ["2024_3_1_0_0_1_0.csv"]
+    assert [r["file_name"] for r in done.skipped.collect()] == ["2024_3_1_0_0_2_0.csv"]

@@ -41,6 +41,11 @@ CASES = [
     ('"text"', "not_object", None),
     ('{"id": 1', "bad_json", None),
     ("", "bad_json", None),
+    ('{"id": 1} x', "bad_json", None),
+    ('{"id": 1}{"id": 2}', "bad_json", None),
+    ('{"id": 1}, "end of message value"', "bad_json", None),
+    ('{"id": 1}] x', "bad_json", None),
+    ('{"id": "123\\n"}', "bad_id", None),
     (None, "null_value", None),
 ]
 

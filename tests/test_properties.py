@@ -34,7 +34,7 @@ def test_upsert_matches_dictionary_model(spark, stored, updates):
 
 
 @SETTINGS
-@given(st.lists(texts.filter(lambda t: t != NULL_MARKER), min_size=1, max_size=6))
+@given(st.lists(st.one_of(texts, st.sampled_from([NULL_MARKER, "\\\\N", "\\"])), min_size=1, max_size=6))
 def test_csv_round_trip_of_any_text(spark, values):
     df = spark.createDataFrame(list(enumerate(values)), "i int, s string")
     for sep in (ARCHIVE_SEPARATOR, EXPORT_SEPARATOR):

@@ -166,3 +166,23 @@ def test_dashboard_reads_the_served_tables(spark):
     assert [w["rank"] for w in row["top_words"]] == [1, 2, 3, 4, 5]
     assert {a["id"] for a in row["articles"]} == {1, 2, 3, 4, 9}
     assert row["trending_words"]
+
+
+def test_messages_of_one_microsecond_are_all_archived_and_compacted(spark):
+    from newsrelay.plans.compaction import compact_new_files
+    from newsrelay.schemas import MESSAGE_SCHEMA
+    from newsrelay.sources import topic
+
+    root = fresh_dir(spark, "same-microsecond-test")
+    tables = jobs.ServingTables(f"{root}/tables")
+    arrived = dt.datetime(2024, 3, 1, 0, 0, 1, 5)
+    merged = []
+    for offset in (1, 2):
+        spark.createDataFrame([(0, offset, arrived, None, b'{"id": 1}')], MESSAGE_SCHEMA).write.mode(
+            "append").parquet(f"{root}/topic")
+        query = jobs.start_archiver(topic.file_messages(spark, f"{root}/topic"), f"{root}/landing", tables,
+                                    available_now=True)
+        query.awaitTermination()
+        run_done = compact_new_files(spark, f"{root}/landing", f"{root}/ledger", f"{root}/batches")
+        merged += [r["msg_offset"] for r in run_done.batch.collect()]
+    assert merged == [1, 2]

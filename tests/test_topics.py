@@ -62,3 +62,11 @@ def test_refit_on_same_input_is_repeatable(spark):
     a = {r["id"]: r["topic_lda"] for r in T.assign(T.fit(docs, max_iter=10, size=50)).collect()}
     b = {r["id"]: r["topic_lda"] for r in T.assign(T.fit(docs, max_iter=10, size=50)).collect()}
     assert a == b
+
+
+def test_without_a_vocabulary_every_mixture_is_zero(spark):
+    docs = spark.createDataFrame([(1, ["a"]), (2, ["b"])], "id long, tokens array<string>")
+    model = T.fit(docs)
+    assert {tuple(r["topic_distribution"]) for r in model.topic_distribution().collect()} == {(0.0,) * 5}
+    assert {r["topic_lda"] for r in T.assign(model).collect()} == {0}
+    assert model.topic_terms().count() == 0
