@@ -14,7 +14,6 @@ refit on the same data repeatable.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
@@ -26,15 +25,14 @@ from pyspark.sql import functions as F
 from newsrelay.functions.vectors import dominant
 from newsrelay.operators.documents import vocabulary
 from newsrelay.session import fresh_dir
-from newsrelay.sinks import paths
 
 TOPICS = 5
 ITERATIONS = 100
 VOCABULARY_SIZE = 500
 MIN_DOCUMENTS = 3
 SEED = 42
-# Bytes of term-count vectors per task in each LDA iteration.
-PARTITION_BYTES = 64 * 1024 * 1024
+# Tasks of each LDA iteration. Fitted topics depend on it, so it is a setting and does not follow the data.
+PARTITIONS = 8
 
 
 @dataclass
@@ -75,35 +73,27 @@ class TopicModel:
             F.col("tw.termWeights").cast("double").alias("weight"))
 
 
-def model_input(docs: DataFrame, terms: list[str], partitions: int | None = None) -> DataFrame:
+def model_input(docs: DataFrame, terms: list[str], partitions: int = PARTITIONS) -> DataFrame:
     """Raw term-count vectors, laid out by id and written to the shared folder for the iterations.
 
-    Writing a table cuts the lineage as a checkpoint would, and the write
-    runs under adaptive execution, so without ``partitions`` the id shuffle
-    is coalesced to partitions of the advisory size: every LDA iteration is
-    one Spark job over the files read back, so a small input gets a few
-    tasks and a large one as many as its size needs. Rows keep their sorted
-    order within each file, which makes refits on the same data repeatable.
+    Writing a table cuts the lineage as a checkpoint would. Every iteration
+    is one Spark job over the files read back. Rows keep their sorted order
+    within each file, which makes refits on the same data repeatable. Raise
+    ``partitions`` with the size of the corpus.
     """
     spark = docs.sparkSession
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens",
                                                       outputCol="features")
     vectors = vectorizer.transform(docs.select("id", "tokens")).select("id", "features")
-    shuffled = (vectors.repartition(partitions, "id") if partitions
-                else vectors.repartition("id"))
+    shuffled = vectors.repartition(partitions, "id")
     path = fresh_dir(spark, "topic-model-input")
     shuffled.sortWithinPartitions("id").write.parquet(path)
-    written = spark.read.parquet(path)
-    if partitions:
-        return written
-    # One task per PARTITION_BYTES of vectors: coalescing keeps each file's order.
-    wanted = max(1, math.ceil(paths.total_bytes(spark, path) / PARTITION_BYTES))
-    return written.coalesce(wanted) if wanted < written.rdd.getNumPartitions() else written
+    return spark.read.parquet(path)
 
 
 def fit(docs: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int = SEED,
         size: int = VOCABULARY_SIZE, min_df: int = MIN_DOCUMENTS,
-        partitions: int | None = None) -> TopicModel:
+        partitions: int = PARTITIONS) -> TopicModel:
     """Fit online variational LDA (raw counts, fixed seed) on documents (id, tokens)."""
     spark = docs.sparkSession
     vocab = vocabulary(docs, size, min_df)

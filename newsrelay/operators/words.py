@@ -3,8 +3,7 @@
 Words are exploded from native token arrays and counted with hash
 aggregates; partial aggregation before the shuffle collapses frequent words
 (a handful of syllables make up a large share of all text) to one row per
-task. ``heavy_hitters`` answers "most frequent words" in bounded memory with
-mergeable Misra-Gries summaries, computed per partition and summed.
+task. ``heavy_hitters`` answers "most frequent words" in bounded memory.
 """
 
 from __future__ import annotations
@@ -45,27 +44,7 @@ def top_k(counts: DataFrame, k: int, item: str = "word", measure: str = "count")
     return top.select(rank.cast("int").alias("rank"), item, measure)
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch["word"].value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(str),
-                            "est": summary.to_numpy().astype("int64")})
-    return summarize
-
-
-def heavy_hitters(words: DataFrame, capacity: int = 2000) -> DataFrame:
-    """Estimated counts of frequent words; each estimate is low by at most N / (capacity + 1).
-
-    Every task keeps at most ``capacity`` counters (plus one Arrow batch), so
-    memory does not grow with the vocabulary or the feed. Summaries of all
-    tasks are summed by word, which keeps the same error bound.
-    """
-    partial = words.select("word").mapInPandas(_misra_gries(capacity), "word string, est long")
-    return partial.groupBy("word").agg(F.sum("est").alias("est_count"))
+def heavy_hitters(words: DataFrame, k: int, tracked: int = 2000) -> DataFrame:
+    """The k most frequent words with estimated counts, from a sketch of at most ``tracked`` words."""
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("est_count"))

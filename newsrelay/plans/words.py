@@ -59,10 +59,11 @@ def top_words(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, folder: str, k: int = 5,
-                     capacity: int = 2000) -> DataFrame:
-    """The k most frequent words estimated in bounded memory (error at most N / (capacity+1))."""
+                     tracked: int = 2000) -> DataFrame:
+    """The k most frequent words estimated in bounded memory."""
     use_utc(spark)
-    estimates = W.heavy_hitters(_words(spark, folder), capacity)
+    # Twice as many as asked for, so that close counts are put in order by the same rule as exact ones.
+    estimates = W.heavy_hitters(_words(spark, folder), 2 * k, tracked)
     return W.top_k(estimates, k, measure="est_count")
 
 

@@ -318,6 +318,9 @@ def _article_state(spark: SparkSession, tables: ServingTables) -> tuple[DataFram
     if folded is not None:
         log = log.where(F.col("batch_id") > F.lit(folded))  # prunes folded batch folders
     last_batch = log.agg(F.max("batch_id")).first()[0]
+    # The newest batch may still be on its way in: what is there applies, but the batch is read again next time.
+    if last_batch is not None and not changelog.is_complete(spark, tables.article_updates, last_batch):
+        last_batch = last_batch - 1 if last_batch else None
     newest = M.latest_per_id(log, [*ARTICLE_METADATA, *SEQ]).select(
         "id", *ARTICLE_METADATA, F.struct(*SEQ).alias("_seq"))
     old, new = base.alias("old"), newest.alias("new")
@@ -390,23 +393,25 @@ def _log_sink(log: str):
     return sink
 
 
-def start_word_counts(parsed: DataFrame, tables: ServingTables, watermark: str | None = None,
+def start_total_words(parsed: DataFrame, tables: ServingTables, watermark: str | None = None,
                       trigger: str | None = TRIGGER, available_now: bool = False,
-                      state_partitions: int | None = None,
-                      dedupe: bool = True) -> list[StreamingQuery]:
-    """Keep the total and the trending (50-second window) word tables current."""
-    words = W.message_words(_valid(parsed, watermark, "title", "content", dedupe=dedupe),
-                            "received_at")
+                      state_partitions: int | None = None, dedupe: bool = True) -> StreamingQuery:
+    """Keep the total word table current."""
+    words = W.message_words(_valid(parsed, watermark, "title", "content", dedupe=dedupe), "received_at")
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    trending = (words.groupBy(F.window("received_at", WINDOW), "word")
-                .agg(F.count(F.lit(1)).alias("count"))
+    return _start(totals, "total_word_counts", tables, _log_sink(tables.total_word_log), trigger=trigger,
+                  available_now=available_now, state_partitions=state_partitions, logs=(tables.total_word_log,))
+
+
+def start_trending_words(parsed: DataFrame, tables: ServingTables, watermark: str | None = None,
+                         trigger: str | None = TRIGGER, available_now: bool = False,
+                         state_partitions: int | None = None, dedupe: bool = True) -> StreamingQuery:
+    """Keep the trending (50-second window) word table current."""
+    words = W.message_words(_valid(parsed, watermark, "title", "content", dedupe=dedupe), "received_at")
+    trending = (words.groupBy(F.window("received_at", WINDOW), "word").agg(F.count(F.lit(1)).alias("count"))
                 .select(F.col("window.start").alias("window_start"), "word", "count"))
-    return [_start(totals, "total_word_counts", tables, _log_sink(tables.total_word_log),
-                   trigger=trigger, available_now=available_now,
-                   state_partitions=state_partitions, logs=(tables.total_word_log,)),
-            _start(trending, "trending_word_counts", tables, _log_sink(tables.trending_word_log),
-                   trigger=trigger, available_now=available_now,
-                   state_partitions=state_partitions, logs=(tables.trending_word_log,))]
+    return _start(trending, "trending_word_counts", tables, _log_sink(tables.trending_word_log), trigger=trigger,
+                  available_now=available_now, state_partitions=state_partitions, logs=(tables.trending_word_log,))
 
 
 def total_word_table(spark: SparkSession, tables: ServingTables) -> DataFrame:

@@ -79,7 +79,8 @@ def test_live_pipeline_equals_batch(spark):
 def test_word_tables_and_first_sends_equal_batch(spark):
     def start(messages, tables):
         parsed = M.decode_messages(messages)
-        return [*jobs.start_word_counts(parsed, tables, available_now=True),
+        return [jobs.start_total_words(parsed, tables, available_now=True),
+                jobs.start_trending_words(parsed, tables, available_now=True),
                 jobs.start_first_sends(parsed, tables, available_now=True)]
 
     tables, feed = run(spark, start)
@@ -158,7 +159,8 @@ def test_dashboard_reads_the_served_tables(spark):
     def start(messages, tables):
         parsed = M.decode_messages(messages)
         return [*jobs.start_pipeline(messages, tables, available_now=True),
-                *jobs.start_word_counts(parsed, tables, available_now=True)]
+                jobs.start_total_words(parsed, tables, available_now=True),
+                jobs.start_trending_words(parsed, tables, available_now=True)]
 
     tables, _ = run(spark, start)
     row = jobs.dashboard_from_tables(spark, tables, T0 + dt.timedelta(hours=1)).first()

@@ -42,11 +42,11 @@ def test_heavy_hitters_error_bound(spark):
     weights = [1.0 / (i + 1) for i in range(len(vocab))]
     words = rng.choices(vocab, weights=weights, k=60_000)
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
-    est = {r["word"]: r["est_count"] for r in W.heavy_hitters(df, capacity=200).collect()}
+    est = {r["word"]: r["est_count"] for r in W.heavy_hitters(df, 20, tracked=800).collect()}
     true = collections.Counter(words)
-    bound = len(words) / 201
+    bound = len(words) / 100
     for word, count in true.most_common(20):
-        assert count - bound <= est.get(word, 0) <= count
+        assert abs(est.get(word, 0) - count) <= bound
 
 
 def test_stop_words_ignore_case_and_trim(spark):
