@@ -110,7 +110,8 @@ def with_next(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                             F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place"))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(rows.approxQuantile("place", [k / ranges for k in range(1, ranges)], 0.2 / ranges)))
+    # The cut at 0 is there for tables too small for another.
+    cuts = sorted({0.0, *rows.approxQuantile("place", [k / ranges for k in range(1, ranges)], 0.2 / ranges)})
     splits = [-float("inf"), *cuts, float("inf")]
     number = Bucketizer(splits=splits, inputCol="place", outputCol="part")
     rows = number.transform(rows)

@@ -4,12 +4,13 @@ Two strings are alike when they share letters in the same order, even with
 other letters in between; each letter skipped halves the weight. So an
 insult is still found with inserted characters or another ending. A support
 vector machine works on the likeness of a string to a few landmark strings
-(the Nyström approximation of the kernel). A document is as toxic as its
-most toxic string.
+(the Nyström approximation of the kernel). A document is as toxic as the
+second most toxic of its strings: one alone may be harmless where it stands.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 from zlib import crc32
@@ -28,6 +29,10 @@ SYMBOLS = 64
 PATTERNS = [(1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (3, 4, 0.25)]
 LONGEST = 24
 CACHE_WORDS = 400_000
+#: Letters by which words with different endings are taken together when the toxic ones are looked for.
+STEM = 4
+#: Times as common in toxic texts as in clean ones.
+ENRICHED = 5
 
 
 def tokens_of(text: str | None) -> set[str]:
@@ -100,7 +105,10 @@ class ToxicityModel:
         return np.concatenate(found)
 
     def scores(self, texts: list[str | None]) -> list[float]:
-        """The largest margin of each text as a probability; a text without a string to judge scores 0."""
+        """The margin of each text's second most toxic string as a probability.
+
+        A text with one string goes by that; one without any scores 0.
+        """
         tokens = [tokens_of(text) for text in texts]
         if len(self.cache) > CACHE_WORDS:
             self.cache = {}
@@ -110,8 +118,13 @@ class ToxicityModel:
             words = list(set().union(*strings.values()))
             margin = dict(zip(words, self.margins(words).tolist()))
             for token, own in strings.items():
-                self.cache[token] = max((margin[x] for x in own), default=-np.inf)
-        best = [max(map(self.cache.__getitem__, own), default=-np.inf) for own in tokens]
+                self.cache[token] = max(((margin[x], x) for x in own), default=(-np.inf, ""))
+        best = []
+        for own in tokens:
+            largest = heapq.nlargest(8, map(self.cache.__getitem__, own))
+            # The same string with other punctuation is not a second one.
+            different = [margin for margin, string in dict.fromkeys(largest) if string]
+            best.append(different[min(1, len(different) - 1)] if different else -np.inf)
         return [float(1.0 / (1.0 + np.exp(min(50.0, -3.0 * x)))) for x in best]
 
 
@@ -151,25 +164,32 @@ def fit_strings(labelled: list[tuple[set[str], bool]], landmarks: int = 400, rou
                 strings: int = 800) -> ToxicityModel:
     """Fit on sets of strings of which a toxic one holds at least one toxic string.
 
-    Toxic examples are the strings found in toxic sets only, and in too many
-    of them for chance; with too few labels for that, the most common of
-    them. Copies of one text count once. Clean examples are the most common
+    Toxic examples are the strings whose first letters are many times more
+    common in toxic than in clean sets, and more so than by chance; an
+    insult counts with all its endings. With too few labels for that,
+    nothing is toxic. Copies of one text count once. Clean examples are the most common
     strings of clean sets. Each round fits the machine and adds the strings
     of clean sets that it takes for toxic to the clean examples, until none
     is left.
     """
     toxic = _without_copies([own for own, label in labelled if label and own])
     clean = _without_copies([own for own, label in labelled if not label and own])
-    in_clean = Counter(w for own in clean for w in own)
-    only_toxic = Counter(w for own in toxic for w in own if w not in in_clean)
-    if not only_toxic or not clean:
+    if not toxic or not clean:
         return ToxicityModel(np.zeros(SYMBOLS ** 3, dtype=np.float32), -2.0 if clean or not toxic else 2.0)
-    # In so many toxic sets that fewer than one string in all would be there by chance.
-    chance = np.log(0.5 / (len(in_clean) + len(only_toxic))) / np.log(len(toxic) / (len(toxic) + len(clean)))
-    likely = only_toxic.most_common(strings)
-    positive = Counter({w: n for w, n in likely if n >= chance} or dict(likely[:10]))
-    negative = Counter(dict(in_clean.most_common(strings)))
-    words = list(in_clean)
+    in_toxic, in_clean = (Counter(x for own in sets for x in {w[:STEM] for w in own}) for sets in (toxic, clean))
+    marked = set()
+    for stem, n in in_toxic.items():
+        expected = len(toxic) * (in_clean[stem] + 0.5) / len(clean)
+        # By chance, fewer than one stem in all would be this much too common (Chernoff's bound).
+        if n > ENRICHED * expected and n * np.log(n / expected) - n + expected > np.log(2 * len(in_toxic)):
+            marked.add(stem)
+    if not marked:
+        return ToxicityModel(np.zeros(SYMBOLS ** 3, dtype=np.float32), -2.0)
+    positive = Counter(w for own in toxic for w in own if w[:STEM] in marked)
+    harmless = Counter(w for own in clean for w in own)
+    harmless = Counter({w: n for w, n in harmless.items() if w[:STEM] not in marked})
+    positive, negative = (Counter(dict(x.most_common(strings))) for x in (positive, harmless))
+    words = list(harmless)
     for _ in range(rounds):
         model = _train(positive, negative, landmarks)
         margins = model.margins(words)
