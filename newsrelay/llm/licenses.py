@@ -74,9 +74,13 @@ def scan(documents: DataFrame, likeness: float = 0.8) -> DataFrame:
     least, most = sizes[0] * likeness / (2 - likeness), sizes[1] * (2 - likeness) / likeness
     unwrapped = F.regexp_replace("text", r"(?<![.:!?\n])\n(?!\n)", " ")
     passages = F.array_distinct(F.concat(F.split("text", PASSAGE_END), F.split(unwrapped, PASSAGE_END)))
+    # Exploding a list of one makes Spark work out its value once, not again for each use.
     bounded = (documents.select("doc_id", F.explode(passages).alias("passage"))
                .where(F.length("passage") > 2 * least)
-               .select("doc_id", F.xxhash64("passage").alias("passage"), _pairs(_words(F.col("passage"))).alias("pairs"))
+               .select("doc_id", F.xxhash64("passage").alias("passage"),
+                       F.explode(F.array(_words(F.col("passage")))).alias("words"))
+               .where(F.size("words") > least)
+               .select("doc_id", "passage", F.explode(F.array(_pairs(F.col("words")))).alias("pairs"))
                .withColumn("size", F.size("pairs")).where(F.col("size").between(least, most)))
     shared = (bounded.select("doc_id", "passage", "size", F.explode("pairs").alias("pair"))
               .join(F.broadcast(templates), "pair")
