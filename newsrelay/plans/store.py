@@ -91,7 +91,7 @@ def unknown_label_ids(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_label_lines(spark, folder).where(F.col("id").isNotNull())
     per_id = lines.groupBy("id").agg(F.count(F.lit(1)).alias("lines"))
     stored = read_article_store(spark, folder).select("id")
-    fed = M.valid_messages(read_feed(spark, folder)).select("id")
+    fed = M.valid_rows(read_feed(spark, folder)).select("id")
     return per_id.join(stored, "id", "left_anti").join(fed, "id", "left_anti")
 
 

@@ -6,15 +6,17 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsrelay.plans import files
 from newsrelay.plans.compaction import compact_new_files
-from newsrelay.schemas import ARTICLE_FIELDS
+from newsrelay.operators.store import latest_labels
+from newsrelay.schemas import ARTICLE_FIELDS, ARTICLE_TEXT_SCHEMA
 from newsrelay.session import fresh_dir
 from newsrelay.sinks.csv import (ARCHIVE_SEPARATOR, COMMA, EXPORT_SEPARATOR, dialect,
                                  flatten_newlines, write_csv)
-from newsrelay.sources.files import read_csv, read_csv_inferred, read_label_file
+from newsrelay.sources.files import read_csv, read_csv_inferred, read_json_dump, read_label_file
 from newsrelay.streaming.jobs import ARCHIVE_SCHEMA
 
 TRICKY = [None, "\\N", "\\\\N", "\\", "", " padded ", "a|||b", "ends|", "|starts", 'q"uote', "line\nfeed",
@@ -166,3 +168,27 @@ def test_compaction_reports_an_entry_with_a_malformed_row(spark):
     done = compact_new_files(spark, landing, ledger, batches)
     assert [r["file_name"] for r in done.batch.collect()] == ["2024_3_1_0_0_1_0.csv"]
     assert [r["file_name"] for r in done.skipped.collect()] == ["2024_3_1_0_0_2_0.csv"]
+
+
+def test_json_dump_over_several_files(spark):
+    dump = fresh_dir(spark, "dump-lines")
+    lines = ['[{"id":"1","title":"a, [b]"},', '{"title":null,"id":"2"}, {"id":"3"},', '{"id":"4","title":"}"}', ']']
+    spark.createDataFrame([(line,) for line in lines], "line string").repartition(3).write.text(dump)
+    found = read_json_dump(spark, dump, ARTICLE_TEXT_SCHEMA).select("id", "title").collect()
+    assert sorted(map(tuple, found)) == [("1", "a, [b]"), ("2", None), ("3", None), ("4", "}")]
+
+
+def test_json_dump_with_a_broken_element_raises(spark):
+    dump = fresh_dir(spark, "dump-broken")
+    spark.createDataFrame([('[{"id":',), ('"1"}]',)], "line string").coalesce(1).write.text(dump)
+    with pytest.raises(Exception, match="not whole JSON elements"):
+        read_json_dump(spark, dump, ARTICLE_TEXT_SCHEMA).collect()
+
+
+def test_labels_of_the_later_file_win(spark):
+    folder = fresh_dir(spark, "label-files")
+    for name, rows in (("1", [(7, 1), (8, 1)]), ("2", [(7, 2), (9, 3), (9, 4)])):
+        (spark.createDataFrame(rows, "id bigint, topic int").coalesce(1)
+         .write.option("header", "true").csv(f"{folder}/{name}"))
+    labels = latest_labels(read_label_file(spark, [f"{folder}/2", f"{folder}/1"]))
+    assert sorted(map(tuple, labels.select("id", "topic").collect())) == [(7, 2), (8, 1), (9, 4)]
