@@ -14,8 +14,9 @@ idempotently (a re-delivered batch id leaves the outputs as they were):
   that ``article_table`` folds over the stored table on read.
 
 No watermark is set by default: every message counts however late it is,
-at the price of state that grows with the number of windows and ids (use
-the RocksDB state store for large state). Pass ``watermark`` to bound it.
+at the price of state that grows with the number of windows and ids. New
+queries keep it in RocksDB, outside the executors' heap, unless the session
+names another state store. Pass ``watermark`` to bound it.
 Repeated deliveries of one (partition, offset) pair are de-duplicated with
 state keyed by the pair.
 """
@@ -42,6 +43,8 @@ from newsrelay.sinks import changelog, paths, versioned
 from newsrelay.sinks.csv import ARCHIVE_SEPARATOR, dialect, escape_text
 
 TRIGGER = "50 seconds"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -148,14 +151,20 @@ def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "u
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    if not state_partitions:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    settings = {STATE_STORE: spark.conf.get(STATE_STORE, None) or ROCKSDB}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _valid(parsed: DataFrame, watermark: str | None, *columns: str,
@@ -388,8 +397,10 @@ TRENDING_WORD_LOG_SCHEMA = T.StructType([T.StructField("window_start", T.Timesta
 
 def _log_sink(log: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if not batch.isEmpty():
             changelog.append_batch(batch, log, batch_id)
+        batch.unpersist()
     return sink
 
 
