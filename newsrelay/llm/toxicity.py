@@ -5,7 +5,9 @@ other letters in between; each letter skipped halves the weight. So an
 insult is still found with inserted characters or another ending. A support
 vector machine works on the likeness of a string to a few landmark strings
 (the Nyström approximation of the kernel). A document is as toxic as the
-second most toxic of its strings: one alone may be harmless where it stands.
+most toxic of its strings, so one insult in a long text is enough. Only
+strings that begin like many in clean texts prove nothing alone; they count
+from the second one on.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ CACHE_WORDS = 400_000
 STEM = 4
 #: Times as common in toxic texts as in clean ones.
 ENRICHED = 5
+#: Clean texts for each toxic one from which on a stem is doubtful: a single string with it proves nothing.
+DOUBTFUL = 0.1
 
 
 def tokens_of(text: str | None) -> set[str]:
@@ -90,11 +94,11 @@ def _dense(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 class ToxicityModel:
     """Landmark machine folded into one weight for each subsequence, so scoring is a table look-up."""
 
-    def __init__(self, weights: np.ndarray, intercept: float):
-        self.weights, self.intercept, self.cache = weights, intercept, {}
+    def __init__(self, weights: np.ndarray, intercept: float, doubtful: frozenset[str] = frozenset()):
+        self.weights, self.intercept, self.doubtful, self.cache = weights, intercept, doubtful, {}
 
     def __getstate__(self) -> dict:
-        return {"weights": self.weights, "intercept": self.intercept, "cache": {}}
+        return {"weights": self.weights, "intercept": self.intercept, "doubtful": self.doubtful, "cache": {}}
 
     def margins(self, words: list[str]) -> np.ndarray:
         found = [np.zeros(0)]
@@ -105,9 +109,9 @@ class ToxicityModel:
         return np.concatenate(found)
 
     def scores(self, texts: list[str | None]) -> list[float]:
-        """The margin of each text's second most toxic string as a probability.
+        """The margin of each text's most toxic string as a probability.
 
-        A text with one string goes by that; one without any scores 0.
+        The most toxic of the doubtful strings is passed over. A text without any other string scores 0.
         """
         tokens = [tokens_of(text) for text in texts]
         if len(self.cache) > CACHE_WORDS:
@@ -123,8 +127,10 @@ class ToxicityModel:
         for own in tokens:
             largest = heapq.nlargest(8, map(self.cache.__getitem__, own))
             # The same string with other punctuation is not a second one.
-            different = [margin for margin, string in dict.fromkeys(largest) if string]
-            best.append(different[min(1, len(different) - 1)] if different else -np.inf)
+            different = [x for x in dict.fromkeys(largest) if x[1]]
+            if different and different[0][1][:STEM] in self.doubtful:
+                del different[0]
+            best.append(different[0][0] if different else -np.inf)
         return [float(1.0 / (1.0 + np.exp(min(50.0, -3.0 * x)))) for x in best]
 
 
@@ -170,7 +176,8 @@ def fit_strings(labelled: list[tuple[set[str], bool]], landmarks: int = 400, rou
     nothing is toxic. Copies of one text count once. Clean examples are the most common
     strings of clean sets. Each round fits the machine and adds the strings
     of clean sets that it takes for toxic to the clean examples, until none
-    is left.
+    is left. The stems of those still left, and toxic stems that clean sets
+    often have too, are doubtful.
     """
     toxic = _without_copies([own for own, label in labelled if label and own])
     clean = _without_copies([own for own, label in labelled if not label and own])
@@ -183,6 +190,7 @@ def fit_strings(labelled: list[tuple[set[str], bool]], landmarks: int = 400, rou
         # By chance, fewer than one stem in all would be this much too common (Chernoff's bound).
         if n > ENRICHED * expected and n * np.log(n / expected) - n + expected > np.log(2 * len(in_toxic)):
             marked.add(stem)
+    doubtful = frozenset(stem for stem in marked if in_clean[stem] > DOUBTFUL * in_toxic[stem])
     if not marked:
         return ToxicityModel(np.zeros(SYMBOLS ** 3, dtype=np.float32), -2.0)
     positive = Counter(w for own in toxic for w in own if w[:STEM] in marked)
@@ -197,7 +205,7 @@ def fit_strings(labelled: list[tuple[set[str], bool]], landmarks: int = 400, rou
         if not wrong:
             break
         negative.update(wrong)
-    return model
+    return ToxicityModel(model.weights, model.intercept, doubtful | {w[:STEM] for w in wrong})
 
 
 def fit(documents: DataFrame, labels: DataFrame, per_class: int = 1200, max_chars: int = 20_000) -> ToxicityModel:

@@ -254,5 +254,5 @@ def test_insults_are_found_with_gaps_and_other_endings():
         words = {"".join(rng.choice("abcdefghilmnoprstu") for _ in range(rng.randint(3, 8))) for _ in range(30)}
         labelled.append((words | ({rng.choice(["moron", "scumbag"])} if k % 3 == 0 else set()), k % 3 == 0))
     model = toxicity.fit_strings(labelled)
-    scores = model.scores(["a moron, scumbag", "mo-ron and morons", "m o r o n", "mooron", "scumbags", "a moron here", "a table here", "", None])
-    assert min(scores[:5]) > 0.6 and max(scores[5:]) < 0.5
+    scores = model.scores(["a moron, scumbag", "mo-ron and morons", "m o r o n", "mooron", "scumbags", "a moron here", "moron! " * 4 + "a table", "a table here", "", None])
+    assert min(scores[:7]) > 0.7 and max(scores[7:]) < 0.5
