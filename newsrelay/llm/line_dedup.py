@@ -1,24 +1,32 @@
 """Removal of lines that an earlier document already has, by pairwise alignment.
 
-Every line of at least five words is paired with the first document that
-has it. So each document meets the few documents it overlaps with, and a
-line that very many documents share makes one pair for each of them, not
-one for every two. The lines a pair shares are aligned by patience sorting,
-and the aligned blocks go from the later document.
+Lines of at least five words tell which documents overlap: each is paired
+with the first document that has it, and each copy of a whole text with the
+first one. A pair is aligned line by line, short lines included, and the
+common blocks go from the later document. Lines that
+stand in another order there are tried with the next document that has them,
+and so on. A line makes one pair at a time for each document, so one that
+very many documents share never makes a pair for every two of them.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, functions as F
 
-from newsrelay.llm.batches import with_columns
+from newsrelay.llm.batches import map_columns, with_columns
+from newsrelay.session import staged
 
+#: Stands for a whole text among its lines.
+WHOLE = -1
 
-def aligned(pairs: list[tuple[int, int]]) -> list[int]:
-    """Lines of the later document in the longest series that keeps the order of the earlier one.
+
+def aligned(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest series of pairs that keeps the order of both documents.
 
     ``pairs`` has (line, line in the earlier document), in order of the
     first. Patience sorting: each pair goes on the leftmost pile whose top
@@ -33,45 +41,119 @@ def aligned(pairs: list[tuple[int, int]]) -> list[int]:
         tops[pile:pile + 1], piles[pile:pile + 1] = [other], [k]
     series, k = [], piles[-1] if piles else -1
     while k >= 0:
-        series.append(pairs[k][0])
+        series.append(pairs[k])
         k = before[k]
     return series[::-1]
 
 
+def equal_lines(own: list[int], lines: Iterable[int], other: list[int], other_lines: range) -> list[tuple[int, int]]:
+    """Pairs of equal lines.
+
+    Of a repeated line, the first is paired with the first, the second with
+    the second, and any that ``other`` has no more of with its last.
+    """
+    places = defaultdict(list)
+    for k in reversed(other_lines):
+        places[other[k]].append(k)
+    return [(k, found.pop() if len(found) > 1 else found[0]) for k in lines if (found := places.get(own[k]))]
+
+
+def common_lines(own: list[int], words: list[int], shared: list[int], other: list[int], min_words: int) -> list[int]:
+    """Lines of ``own`` in blocks of at least ``min_words`` words that ``other`` has in the same order.
+
+    The lines ``shared`` that brought the two together are aligned first, then what lies between them.
+    """
+    fixed = aligned(equal_lines(own, sorted(shared), other, range(len(other))))
+    series = []
+    for (a, b), (c, d) in pairwise([(-1, -1), *fixed, (len(own), len(other))]):
+        series.append((a, b))
+        a, b, tail = a + 1, b + 1, []
+        while a < c and b < d and own[a] == other[b]:
+            series.append((a, b))
+            a, b = a + 1, b + 1
+        while a < c and b < d and own[c - 1] == other[d - 1]:
+            c, d = c - 1, d - 1
+            tail.append((c, d))
+        series += aligned(equal_lines(own, range(a, c), other, range(b, d))) + tail[::-1]
+    gone, block = [], []
+    for (a, b), (c, d) in pairwise([*series, (len(own) + 1, -1)]):
+        if a >= 0:
+            block.append(a)
+        if (c, d) != (a + 1, b + 1) or a < 0:
+            gone += block if sum(words[k] for k in block) >= min_words else []
+            block = []
+    return gone
+
+
+def _overlaps(texts: DataFrame, min_words: int) -> DataFrame:
+    """(row, line) of all lines to remove from ``texts`` (row, place, hashes, words); line WHOLE means nothing."""
+    own = F.struct("place", "row").alias("own")
+    lines = (texts.select("row", own, F.posexplode("hashes").alias("line", "hash"), "words")
+             .where(F.col("words")[F.col("line")] >= min_words).drop("words")
+             .union(texts.select("row", own, F.lit(WHOLE), F.xxhash64("hashes"))))
+    first = lines.groupBy("hash").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first < last")
+    holders = staged(lines.join(first, "hash").select("row", "own", "line", "hash", F.col("first.row").alias("group")),
+                     "shared-lines")
+    first, left, gone = first.select("hash", "first"), holders, None
+
+    def align(rows: list, shared: list, own: list, words: list, other: list) -> list:
+        found = [common_lines(a, n, [k for k in lines if k != WHOLE], b, min_words) + [WHOLE] * (WHOLE in lines)
+                 for lines, a, n, b in zip(shared, own, words, other)]
+        return [rows, found]
+
+    while True:
+        first = staged(first, "holders")
+        left = left.join(first, "hash").where("own > first")
+        # Lines with the same first holder stay together, so that one that is left keeps its place among the others.
+        pairs = (left.select("row", "group", F.col("first.row").alias("other")).distinct()
+                 .join(holders.select("row", "group", "line"), ["row", "group"])
+                 .groupBy("row", "other").agg(F.collect_set("line").alias("shared")))
+        both = (pairs.join(texts.select("row", "hashes", "words"), "row")
+                .join(texts.select(F.col("row").alias("other"), F.col("hashes").alias("other_hashes")), "other")
+                .select("row", "shared", "hashes", "words", "other_hashes"))
+        found = staged(map_columns(both, align, "row bigint, lines array<int>")
+                       .select("row", F.explode("lines").alias("line")), "common-lines")
+        new = found if gone is None else found.join(gone, ["row", "line"], "left_anti")
+        if new.isEmpty():
+            return found if gone is None else gone
+        gone = found if gone is None else gone.union(found)
+        left = staged(left.drop("first").join(found, ["row", "line"], "left_anti"), "lines-left")
+        first = (holders.join(first.join(left.select("hash").distinct(), "hash", "left_semi"), "hash")
+                 .where("own > first").groupBy("hash").agg(F.min("own").alias("first")))
+
+
 def remove_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     """The documents with shortened ``text`` and ``removed_lines``.
 
     Documents are in order of doc_id, null last; of equal ids, the smaller
-    hash of the text comes first. Shorter lines always stay, and so do the
-    lines of a document that stand in another order than in the earlier one.
-    Rows that agree in doc_id and text count as one document. Null text
-    stays null. An earlier column ``removed_lines`` is replaced.
+    hash of the text comes first. Lines that stand in another order than in
+    the earlier documents stay, and so do short lines outside a common block
+    of ``min_words`` words. Documents that are not equal and have no common
+    line of that length are not compared. The search ends when no line aligns with the next
+    document that has it. Rows that agree in doc_id and text count as one
+    document. Null text stays null. An earlier column ``removed_lines`` is
+    replaced.
     """
     row = F.xxhash64("doc_id", "text").alias("row")
     place = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place")
-    lines = (documents.select(row, place, F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .where(F.size(F.split(F.trim("words"), r"\s+")) >= min_words)
-             .select("row", "place", "line", F.xxhash64("words").alias("hash")))
-    first = (lines.groupBy("hash").agg(F.min(F.struct("place", "row", "line")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("hash", F.col("first.row").alias("other"), F.col("first.line").alias("other_line")))
-    shared = (lines.join(first, "hash").where("row <> other").groupBy("row")
-              .agg(F.sort_array(F.collect_set(F.struct("line", "other", "other_line"))).alias("shared")))
+    lines = F.split("text", "\n")
+    texts = staged(documents.where("text is not null").select(
+        row, place, F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
+        F.transform(lines, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words")).dropDuplicates(["row"]), "lines")
+    gone = _overlaps(texts, min_words).where(F.col("line") != WHOLE).groupBy("row").agg(F.collect_set("line").alias("gone"))
 
     def cut(texts: list, found: list) -> list:
         out, counts = [], []
         for text, own in zip(texts, found):
-            partners = defaultdict(list)
-            for pair in own or ():
-                partners[pair["other"]].append((pair["line"], pair["other_line"]))
-            gone = {line for pairs in partners.values() for line in aligned(pairs)}
-            if gone:
-                text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
+            lines = set(own or ())
+            if lines:
+                text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in lines)
             out.append(text)
-            counts.append(len(gone))
+            counts.append(len(lines))
         return [out, counts]
 
     rows = documents.select(F.struct("*").alias("document"), row)
-    joined = rows.join(shared, "row", "left").select("document.*", F.col("shared").alias("shared_lines"))
+    joined = rows.join(gone, "row", "left").select("document.*", F.col("gone").alias("common_lines"))
     order = [name for name in documents.columns if name.lower() != "removed_lines"]
-    return with_columns(joined, ["text", "shared_lines"], cut, "text string, removed_lines int").select(
+    return with_columns(joined, ["text", "common_lines"], cut, "text string, removed_lines int").select(
         *order, "removed_lines")

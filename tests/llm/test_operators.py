@@ -157,6 +157,18 @@ def test_lines_of_earlier_documents_go(spark, empty):
     assert line_dedup.remove_lines(empty).count() == 0
 
 
+def removed(spark, *texts: str) -> list[tuple]:
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [(r["text"], r["removed_lines"]) for r in line_dedup.remove_lines(frame).orderBy("doc_id").collect()]
+
+
+def test_short_lines_of_a_common_block_go_too(spark):
+    refrain, verse = "this line is sung very often", "the first verse has these words"
+    song = "\n".join(["Title", refrain, "", verse, refrain, "Oh.", refrain, "End."])
+    found = removed(spark, song, song, f"Hello.\n{song}\nmy own line is not common\nEnd.")
+    assert found == [(song, 0), ("", 8), ("Hello.\nmy own line is not common\nEnd.", 8)]
+
+
 def test_packing_keeps_every_word_and_every_rule(documents, rows, empty):
     found = packing.pack(documents, capacity=256).collect()
     assert sum(r["words"] for r in found) == sum(len((row[1] or "").split()) for row in rows)
