@@ -169,6 +169,13 @@ def test_short_lines_of_a_common_block_go_too(spark):
     assert found == [(song, 0), ("", 8), ("Hello.\nmy own line is not common\nEnd.", 8)]
 
 
+def test_lines_in_another_order_are_looked_for_in_later_holders(spark):
+    a, b = "one two three four five", "six seven eight nine ten"
+    found = removed(spark, f"{b}\n{a}", f"{a}\nsome words of its own here\n{b}", f"{a}\n{b}\nx", f"{a}\n{b}\ny")
+    assert [n for _, n in found] == [0, 1, 2, 2]
+    assert [text for text, _ in found[2:]] == ["x", "y"]
+
+
 def test_packing_keeps_every_word_and_every_rule(documents, rows, empty):
     found = packing.pack(documents, capacity=256).collect()
     assert sum(r["words"] for r in found) == sum(len((row[1] or "").split()) for row in rows)
