@@ -14,7 +14,11 @@ from newsrelay.session import staged
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language: null or empty texts and texts without a letter."""
-    found = language_id.identify(docs, language_id.fit(docs))
+    model = language_id.fit(docs)
+    if model.families is None:
+        # Without labelled texts no language can be told from another, but text is still text.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

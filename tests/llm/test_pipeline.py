@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,6 +20,10 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     frame.write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in packed} == {*range(12), None}
+    unlabelled = frame.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, str(tmp_path))
+    assert kept.columns == frame.columns
+    assert {r["doc_id"] for r in kept.collect()} == {*range(12), 50, None}
     empty = frame.where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
