@@ -1,4 +1,4 @@
-"""The corpus jobs over the tables ``documents`` and ``labels`` of a folder."""
+"""The corpus jobs over the tables ``documents``, ``labels`` and ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from newsrelay.llm import (bpe, exact_dedup, language_id, licenses, line_dedup, packing, simhash, suffix_dedup,
-                           text_hashes, toxicity)
+from newsrelay.llm import (bpe, exact_dedup, fill_in_middle, language_id, licenses, line_dedup, packing, shingle_join,
+                           simhash, suffix_dedup, text_hashes, toxicity, vector_codes)
+from newsrelay.session import staged
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -79,3 +80,27 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = Non
     """Tokens of every document; the file defaults to word_bpe_49k.json in the folder TOKENIZER_DIR names."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.encode(read(spark, folder, "documents"), path)
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every vector, its squared error, and the errors summed over the vectors of its label."""
+    found, books = vector_codes.compress(read(spark, folder, "embeddings"))
+    found = staged(found, "vector-codes")
+    # One row for each label; written, so that Spark knows its size when it chooses the join.
+    sums = staged(found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    text = books.text() if books else ""
+    return found.join(sums, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(text), 256).alias("codebooks_sha256"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle lines moved to the end, and the text put back together."""
+    found = fill_in_middle.rearrange(read(spark, folder, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def overlapping_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word shingles."""
+    return shingle_join.similar_sets(read(spark, folder, "documents"), words=5, percent=80)
