@@ -232,8 +232,9 @@ def _trees(sets: DataFrame, blocks: DataFrame) -> DataFrame:
 def links(documents: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): links that connect all documents with similar sets; copies are represented by their smallest id."""
     likely = staged(_likely(sets, percent), "likely-partners")
-    texts = documents.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text")).join(
-        likely, "node")
+    texts = documents.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
+    # Texts without a likely partner are left where they are instead of being shuffled for the join.
+    texts = mark_possible(texts, "node", likely, "wanted").where("wanted").join(likely, "node")
 
     def run(nodes: list, wanted: list, texts: list) -> list:
         found = [shingle_set(text, words) for text in texts]
