@@ -140,3 +140,15 @@ def first_per_id(messages: DataFrame, columns: list[str]) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in columns])
     out = messages.groupBy("id").agg(F.min_by(payload, order).alias("_first"))
     return out.select("id", *[F.col(f"_first.{c}").alias(c) for c in columns])
+
+
+def withdrawn_articles(feed: DataFrame) -> DataFrame:
+    """Ids whose newest message is a withdrawal: a message without value, whose key names the article.
+
+    An article that is sent again after its withdrawal is not withdrawn.
+    """
+    key = F.try_validate_utf8(F.col("msg_key").cast("string"))
+    gone = feed.where("msg_value is null").select(
+        F.when(key.rlike(J.ID_TEXT_PATTERN), key.try_cast("bigint")).alias("id"), *_ORDER, F.lit(True).alias("withdrawn"))
+    sent = valid_rows(feed).select("id", *_ORDER, F.lit(False))
+    return latest_per_id(gone.where("id is not null").union(sent), ["withdrawn"]).where("withdrawn").select("id")

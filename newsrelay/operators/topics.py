@@ -16,15 +16,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrelay.functions.vectors import dominant
 from newsrelay.operators.documents import vocabulary
 from newsrelay.session import fresh_dir
+from newsrelay.sinks import paths
 
 TOPICS = 5
 ITERATIONS = 100
@@ -39,7 +40,6 @@ PARTITIONS = 8
 class TopicModel:
     """A fitted model with the vocabulary it was fitted on and its scored input."""
 
-    vectorizer: CountVectorizerModel | None
     lda: LDAModel | None
     terms: list[str]
     features: DataFrame
@@ -91,24 +91,65 @@ def model_input(docs: DataFrame, terms: list[str], partitions: int = PARTITIONS)
     return spark.read.parquet(path)
 
 
-def fit(docs: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int = SEED,
-        size: int = VOCABULARY_SIZE, min_df: int = MIN_DOCUMENTS,
-        partitions: int = PARTITIONS) -> TopicModel:
-    """Fit online variational LDA (raw counts, fixed seed) on documents (id, tokens)."""
-    spark = docs.sparkSession
-    vocab = vocabulary(docs, size, min_df)
-    terms = [r["term"] for r in vocab.orderBy("rank").collect()]
-    if not terms:  # nothing to tell topics apart by: every mixture is zero
-        return TopicModel(None, None, terms, docs.select("id"), k)
-    features = model_input(docs, terms, partitions)
+@dataclass
+class ModelInput:
+    """What models are fitted on: the chosen terms and each document's counts of them."""
+
+    terms: list[str]
+    features: DataFrame
+
+
+def prepare(docs: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = MIN_DOCUMENTS,
+            partitions: int = PARTITIONS) -> ModelInput:
+    """Choose the vocabulary of documents (id, tokens) and write their term counts, for one fit or several."""
+    terms = [r["term"] for r in vocabulary(docs, size, min_df).orderBy("rank").collect()]
+    return ModelInput(terms, model_input(docs, terms, partitions) if terms else docs.select("id"))
+
+
+def fit_prepared(given: ModelInput, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int = SEED) -> TopicModel:
+    """Fit online variational LDA (raw counts, fixed seed)."""
+    if not given.terms:  # nothing to tell topics apart by: every mixture is zero
+        return TopicModel(None, given.terms, given.features, k)
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed,
               featuresCol="features", topicDistributionCol="topicDistribution")
     # Left uncached on purpose: for an uncached input the online fit caches its own
     # converted copy for the iterations and releases it afterwards.
-    model = lda.fit(features)
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens",
-                                                      outputCol="features")
-    return TopicModel(vectorizer, model, terms, features)
+    return TopicModel(lda.fit(given.features), given.terms, given.features, k)
+
+
+def fit(docs: DataFrame, k: int = TOPICS, max_iter: int = ITERATIONS, seed: int = SEED,
+        size: int = VOCABULARY_SIZE, min_df: int = MIN_DOCUMENTS,
+        partitions: int = PARTITIONS) -> TopicModel:
+    """Choose a vocabulary and fit a model on documents (id, tokens)."""
+    return fit_prepared(prepare(docs, size, min_df, partitions), k, max_iter, seed)
+
+
+def save(model: TopicModel, path: str) -> None:
+    """Write a model with its vocabulary to a new folder."""
+    spark = model.features.sparkSession
+    if model.lda is not None:
+        model.lda.save(f"{path}/lda")
+    terms = spark.createDataFrame(list(enumerate(model.terms)), "place int, term string")
+    terms.withColumn("topics", F.lit(model.topics)).coalesce(1).write.parquet(f"{path}/terms")
+
+
+class SavedModel:
+    """A stored model, ready to give topics to documents that it was not fitted on."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.terms = [row["term"] for row in spark.read.parquet(f"{path}/terms").orderBy("place").collect()]
+        self.lda = LocalLDAModel.load(f"{path}/lda") if paths.exists(spark, f"{path}/lda") else None
+
+    def assign(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with ``topic``: the dominant topic of its tokens, 0 without a term of the vocabulary.
+
+        Each document is judged by its own term counts, whatever else is in the table.
+        """
+        if self.lda is None:
+            return docs.withColumn("topic", F.lit(0))
+        vectorizer = CountVectorizerModel.from_vocabulary(self.terms, inputCol="tokens", outputCol="_features")
+        scored = self.lda.setFeaturesCol("_features").setTopicDistributionCol("_mixture").transform(vectorizer.transform(docs))
+        return scored.withColumn("topic", dominant(vector_to_array("_mixture"))).drop("_features", "_mixture")
 
 
 def assign(model: TopicModel) -> DataFrame:
@@ -116,3 +157,62 @@ def assign(model: TopicModel) -> DataFrame:
     dist = model.topic_distribution()
     return dist.select("id", F.coalesce(dominant(F.col("topic_distribution")), F.lit(0))
                        .alias("topic_lda"))
+
+
+def best_matching(shared: list[list[int]]) -> list[int]:
+    """For each row, the column it is matched with, one to one, so that the matched cells sum to the most.
+
+    Works through the sets of columns already taken, which suits the few
+    topics of a model (about fifteen at most).
+    """
+    best = {0: (0, [])}
+    for row in shared:
+        following: dict[int, tuple[int, list[int]]] = {}
+        for taken, (total, chosen) in best.items():
+            for column, value in enumerate(row):
+                key = taken | 1 << column
+                if key != taken and (key not in following or following[key][0] < total + value):
+                    following[key] = (total + value, [*chosen, column])
+        best = following
+    return next(iter(best.values()))[1]
+
+
+def coherence(models: list[TopicModel], per_topic: int = 10) -> DataFrame:
+    """(k, topic, terms, coherence): how often the top terms of a topic stand in the same documents.
+
+    Coherence sums ln((both + 1) / first) over the pairs of a topic's terms,
+    where ``first`` documents hold the higher-weighted term and ``both`` hold
+    the two. A document counts once for each topic, by the combination of top
+    terms that it holds, so only these counts are shuffled. All models must
+    have been fitted on the same input.
+    """
+    features, terms = models[0].features, models[0].terms
+    spark = features.sparkSession
+    tops = [(model.topics, row["topic"], [int(x) for x in row["termIndices"]]) for model in models if model.lda
+            for row in model.lda.describeTopics(per_topic).collect()]
+    if not tops:
+        tops = [(model.topics, topic, []) for model in models for topic in range(model.topics)]
+        held = spark.createDataFrame([], "k int, topic int, held int, documents bigint")
+    else:
+        counts = vector_to_array("features")
+        masks = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(topic).alias("topic"), sum(
+            (F.when(F.get("counts", F.lit(x)) > 0, 1 << place).otherwise(0) for place, x in enumerate(top)), F.lit(0))
+            .alias("held")) for k, topic, top in tops])
+        held = (features.select(counts.alias("counts")).select(F.inline(masks)).groupBy("k", "topic", "held")
+                .agg(F.count("*").alias("documents")))
+    size = min(per_topic, len(terms))
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in range(size) for b in range(a + 1, size)]
+    rows = spark.createDataFrame([(k, topic, [terms[x] for x in top]) for k, topic, top in tops],
+                                 "k int, topic int, terms array<string>")
+    if not pairs:
+        return rows.withColumn("coherence", F.lit(0.0))
+
+    def holding(*places: str):
+        bits = sum((F.getbit("held", place) for place in places), F.lit(0))
+        return F.sum(F.when(bits == len(places), F.col("documents")).otherwise(0))
+
+    scores = (held.select("*", F.inline(F.array(*pairs))).groupBy("k", "topic", "a", "b")
+              .agg(holding("a", "b").alias("both"), holding("a").alias("first"))
+              .groupBy("k", "topic").agg(F.sum(F.log((F.col("both") + 1) / F.col("first"))).alias("coherence")))
+    return rows.join(scores, ["k", "topic"], "left").select("k", "topic", "terms", F.coalesce("coherence", F.lit(0.0))
+                                                            .alias("coherence"))

@@ -48,3 +48,22 @@ def heavy_hitters(words: DataFrame, k: int, tracked: int = 2000) -> DataFrame:
     """The k most frequent words with estimated counts, from a sketch of at most ``tracked`` words."""
     top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("est_count"))
+
+
+def rising(words: DataFrame, days: DataFrame, k: int) -> DataFrame:
+    """Per day, the k words that spread most: (articles + 1) / (articles the day before + 1).
+
+    ``words`` has a row (day, id, word) for each word of an article, repeats
+    allowed; ``days`` are the days with any message. Days after a day without
+    one are left out. Ties go to the word in more articles, then by code point.
+    """
+    spread = words.distinct().groupBy("day", "word").agg(F.count(F.lit(1)).alias("articles"))
+    # A day's count also stands beside the next day's, which saves joining the days.
+    beside = spread.select("day", "word", "articles", F.lit(0).alias("before")).union(
+        spread.select(F.date_add("day", 1), "word", F.lit(0), "articles"))
+    both = beside.groupBy("day", "word").agg(F.sum("articles").alias("articles"), F.sum("before").alias("articles_before"))
+    compared = both.where("articles > 0").join(days.select(F.date_add("day", 1).alias("day")).distinct(), "day")
+    growth = (F.col("articles") + 1) / (F.col("articles_before") + 1)
+    most = Window.partitionBy("day").orderBy(growth.desc(), F.col("articles").desc(), F.col("word").asc())
+    return compared.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k).select(
+        "day", "rank", "word", "articles", "articles_before")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from newsrelay.operators import messages as M
 from newsrelay.operators import store as S
 from newsrelay.operators.documents import latest_articles
+from newsrelay.operators.labels import label_lines
 from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL
 from newsrelay.schemas import ARTICLE_METADATA, ARTICLE_TABLE_SCHEMA, TOPIC_LABEL_SCHEMA
-from newsrelay.session import fresh_dir, use_utc
+from newsrelay.session import fresh_dir, staged, use_utc
 from newsrelay.sinks import versioned
 from newsrelay.sources.tables import read_feed, read_table, table_path
 
@@ -60,6 +61,37 @@ def import_topic_labels(spark: SparkSession, folder: str) -> DataFrame:
     return publish_article_table(spark, state, table)
 
 
+def import_label_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the topics of raw label files into the article table, later files and lines first.
+
+    Unusable lines are written to a folder beside the table, with their file
+    and line number. Importing the same files again changes nothing.
+    """
+    use_utc(spark)
+    lines = staged(label_lines(read_table(spark, folder, "label_files")), "label-lines")
+    table = fresh_dir(spark, "article")
+    S.skipped_label_lines(lines).write.parquet(f"{table}-skipped-label-lines")
+    ordered = lines.select(F.struct("file_no", "line_no").alias("line_no"), "id", "topic")
+    state = S.upsert_columns(read_article_store(spark, folder), S.latest_labels(ordered))
+    return publish_article_table(spark, state, table)
+
+
+def remove_withdrawn_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article table without articles that their publisher withdrew.
+
+    The archived files that hold a valid message of such an article are
+    listed in a folder beside the table, to be deleted by whoever owns them.
+    """
+    use_utc(spark)
+    feed = read_feed(spark, folder)
+    withdrawn = staged(M.withdrawn_articles(feed), "withdrawn-articles")
+    table = fresh_dir(spark, "article")
+    archived = read_table(spark, folder, "landing_files").select("file_name", *M.PAIR)
+    sent = M.valid_messages(feed).join(withdrawn, "id")
+    archived.join(sent.select(*M.PAIR, "id"), M.PAIR).select("file_name", "id").write.parquet(f"{table}-withdrawn-files")
+    return publish_article_table(spark, read_article_store(spark, folder).join(withdrawn, "id", "left_anti"), table)
+
+
 def refresh_topics_keep_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Clear every stored topic, then store the label file's assignments; metadata kept."""
     use_utc(spark)
@@ -182,3 +214,34 @@ ARTICLES_WITH_TOPICS_SQL = _LATEST_META + """
   WHERE id IS NOT NULL AND topic IS NOT NULL GROUP BY id)
 SELECT coalesce(n.id, l.id) AS id, n.author, n.title, n.url, n.source, l.topic
 FROM latest n FULL OUTER JOIN labels l ON n.id = l.id"""
+
+
+IMPORT_LABEL_FILES_SQL = r"""
+WITH files AS (
+  SELECT file_no, regexp_split_to_array(replace(decode(content), '"', ''), '\r?\n') AS lines FROM label_files),
+rows AS (
+  SELECT file_no, string_split(lines[1], ',') AS header, unnest(range(2, len(lines) + 1)) AS line_no, lines FROM files),
+fields AS (
+  SELECT file_no, line_no, string_split(lines[line_no], ',')[list_position(header, 'id')] AS id,
+         string_split(lines[line_no], ',')[list_position(header, 'topic')] AS topic FROM rows),
+usable AS (
+  SELECT file_no, line_no, TRY_CAST(id AS BIGINT) AS id, TRY_CAST(topic AS INTEGER) AS topic FROM fields
+  WHERE regexp_full_match(id, '-?[0-9]+') AND regexp_full_match(topic, '-?[0-9]+')),
+labels AS (
+  SELECT id, arg_max(topic, (file_no, line_no)) AS topic FROM usable
+  WHERE id IS NOT NULL AND topic IS NOT NULL GROUP BY id)
+SELECT coalesce(l.id, a.id) AS id, a.author, a.title, a.url, a.source,
+       CASE WHEN l.id IS NOT NULL THEN l.topic ELSE a.topic END AS topic
+FROM article_store a FULL OUTER JOIN labels l ON a.id = l.id"""
+
+REMOVE_WITHDRAWN_ARTICLES_SQL = DECODED_MESSAGES_SQL + """
+, gone AS (
+  SELECT TRY_CAST(decode(msg_key) AS BIGINT) AS id, msg_offset, timezone('UTC', received_at) AS received_at,
+         topic_partition, true AS withdrawn FROM feed_messages
+  WHERE msg_value IS NULL AND regexp_full_match(decode(msg_key), '-?[0-9]+')),
+newest AS (
+  SELECT id, arg_max(withdrawn, (msg_offset, received_at, topic_partition)) AS withdrawn FROM (
+    SELECT * FROM gone UNION ALL SELECT id, msg_offset, received_at, topic_partition, false FROM valid)
+  WHERE id IS NOT NULL GROUP BY id)
+SELECT id, author, title, url, source, topic FROM article_store
+WHERE id NOT IN (SELECT id FROM newest WHERE withdrawn)"""

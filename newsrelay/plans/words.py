@@ -12,6 +12,7 @@ from newsrelay.functions.time import lookback_bounds
 from newsrelay.operators import counts as C
 from newsrelay.operators import messages as M
 from newsrelay.operators import words as W
+from newsrelay.operators.dashboard import chart_series
 from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL, duckdb_tokens, duckdb_window_start
 from newsrelay.session import use_utc
 from newsrelay.sources.tables import read_feed
@@ -78,6 +79,19 @@ def approx_distinct_words_per_source(spark: SparkSession, folder: str,
     return words.groupBy("source").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 
 
+def rising_words(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k words of each day that spread most over articles, compared with the day before."""
+    use_utc(spark)
+    messages = M.valid_rows(read_feed(spark, folder), "title", "content").withColumn("day", F.to_date("received_at"))
+    found = F.array_distinct(tokens(title_and_content(F.col("title"), F.col("content"))))
+    return W.rising(messages.select("day", "id", F.explode(found).alias("word")), messages.select("day"), k)
+
+
+def trending_word_chart_series(spark: SparkSession, folder: str, now: dt.datetime = DASHBOARD_NOW) -> DataFrame:
+    """Recent trending words as two aligned arrays for the dashboard's word chart."""
+    return chart_series(recent_trending_words(spark, folder, now), "word", "count")
+
+
 _WORDS_CTE = DECODED_MESSAGES_SQL + f"""
 , words AS (
   SELECT received_at, source, unnest({duckdb_tokens("concat_ws(' ', title, content)")}) AS word
@@ -106,3 +120,22 @@ WHERE window_start BETWEEN TIMESTAMP '2024-03-03 00:00:00' AND TIMESTAMP '2024-0
 TOP_WORDS_SQL = _WORDS_CTE + """
 SELECT row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank, word, count FROM (
   SELECT word, count(*) AS count FROM words GROUP BY word ORDER BY count DESC, word LIMIT 5)"""
+
+
+RISING_WORDS_SQL = _WORDS_CTE + """
+, days AS (SELECT DISTINCT received_at::DATE AS day FROM valid)
+, spread AS (
+  SELECT received_at::DATE AS day, word, count(DISTINCT id) AS articles FROM (
+    SELECT received_at, id, unnest(""" + duckdb_tokens("concat_ws(' ', title, content)") + """) AS word FROM valid)
+  GROUP BY ALL)
+SELECT day, rank::INTEGER AS rank, word, articles, articles_before FROM (
+  SELECT a.day, a.word, a.articles, coalesce(b.articles, 0) AS articles_before,
+         row_number() OVER (PARTITION BY a.day ORDER BY (a.articles + 1) / (coalesce(b.articles, 0) + 1) DESC,
+                            a.articles DESC, a.word) AS rank
+  FROM spread a LEFT JOIN spread b ON a.word = b.word AND a.day = b.day + 1
+  WHERE a.day - 1 IN (SELECT day FROM days))
+WHERE rank <= 5"""
+
+TRENDING_WORD_CHART_SERIES_SQL = _SNAPSHOT + """
+SELECT coalesce(list(word ORDER BY word), []) AS labels, coalesce(list(count ORDER BY word), []) AS "values"
+FROM snap WHERE window_start BETWEEN TIMESTAMP '2024-03-03 00:00:00' AND TIMESTAMP '2024-03-04 00:00:00'"""

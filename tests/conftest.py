@@ -20,7 +20,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["feed_messages", "landing_files", "processed_ledger", "article_store",
-          "topic_labels", "stop_words", "embeddings"]
+          "topic_labels", "label_files", "archive_files", "dump_files", "stop_words", "embeddings"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

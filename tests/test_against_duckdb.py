@@ -37,6 +37,8 @@ JOBS = [
     (words.trending_word_snapshot, words.TRENDING_WORD_SNAPSHOT_SQL),
     (words.recent_trending_words, words.RECENT_TRENDING_WORDS_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
+    (words.rising_words, words.RISING_WORDS_SQL),
+    (words.trending_word_chart_series, words.TRENDING_WORD_CHART_SERIES_SQL),
     (text.article_text, text.ARTICLE_TEXT_SQL),
     (text.article_tokens, text.ARTICLE_TOKENS_SQL),
     (text.article_tokens_without_stopwords, text.ARTICLE_TOKENS_WITHOUT_STOPWORDS_SQL),
@@ -46,6 +48,8 @@ JOBS = [
     (store.labelled_article_ids, store.LABELLED_ARTICLE_IDS_SQL),
     (store.delete_labelled_articles, store.DELETE_LABELLED_ARTICLES_SQL),
     (store.import_topic_labels, store.IMPORT_TOPIC_LABELS_SQL),
+    (store.import_label_files, store.IMPORT_LABEL_FILES_SQL),
+    (store.remove_withdrawn_articles, store.REMOVE_WITHDRAWN_ARTICLES_SQL),
     (store.refresh_topics_keep_metadata, store.REFRESH_TOPICS_KEEP_METADATA_SQL),
     (store.refresh_topics_deleting_labelled, store.REFRESH_TOPICS_DELETING_LABELLED_SQL),
     (store.label_conflicts, store.LABEL_CONFLICTS_SQL),
