@@ -16,13 +16,16 @@ idempotently (a re-delivered batch id leaves the outputs as they were):
 No watermark is set by default: every message counts however late it is,
 at the price of state that grows with the number of windows and ids. New
 queries keep it in RocksDB, outside the executors' heap, unless the session
-names another state store. Pass ``watermark`` to bound it.
+names another state store. ``start_closed_windows`` counts in bounded state
+and keeps late messages apart; a ``watermark`` bounds the other jobs' state,
+but drops messages that come later.
 Repeated deliveries of one (partition, offset) pair are de-duplicated with
 state keyed by the pair.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,27 +34,40 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from newsrelay.functions import json_fields as J
-from newsrelay.functions.time import WINDOW, archive_name
+from newsrelay.functions.text import article_text, tokens
+from newsrelay.functions.time import WINDOW, archive_name, window_end, window_start
 from newsrelay.operators import counts as C
 from newsrelay.operators.dashboard import payload
 from newsrelay.operators import messages as M
 from newsrelay.operators import store as S
 from newsrelay.operators import words as W
+from newsrelay.operators.topics import SavedModel
 from newsrelay.schemas import (ARTICLE_FIELDS, ARTICLE_METADATA, ARTICLE_TABLE_SCHEMA,
                                SOURCE_COUNT_SCHEMA, TOTAL_WORD_SCHEMA)
 from newsrelay.sinks import changelog, paths, versioned
 from newsrelay.sinks.csv import ARCHIVE_SEPARATOR, dialect, escape_text
 
 TRIGGER = "50 seconds"
+# The order of an article's messages: the greatest is the newest.
+SEQ = ["msg_offset", "received_at", "topic_partition"]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class ServingTables:
-    """Where the streaming jobs keep their outputs, under one shared root folder."""
+    """Where the streaming jobs keep their outputs, under one shared root folder.
+
+    Tables that have been restarted only take messages received from ``since`` on.
+    """
 
     root: str
+    since: dt.datetime | None = None
+
+    def arrivals(self, messages: DataFrame) -> DataFrame:
+        """The messages that these tables take."""
+        return messages if self.since is None else messages.where(
+            F.col("received_at") >= F.lit(self.since).cast("timestamp"))
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -92,6 +108,26 @@ class ServingTables:
     def first_send_log(self) -> str:
         return self.path("first_send_log")
 
+    @property
+    def topic_log(self) -> str:
+        return self.path("topic_assignment_log")
+
+    @property
+    def closed_windows(self) -> str:
+        return self.path("closed_window_log")
+
+    @property
+    def late_messages(self) -> str:
+        return self.path("late_message_log")
+
+    @property
+    def open_windows(self) -> str:
+        return self.path("_open_windows")
+
+    @property
+    def window_progress(self) -> str:
+        return self.path("_window_progress")
+
     def checkpoint(self, query: str) -> str:
         return self.path(f"_checkpoints/{query}")
 
@@ -102,27 +138,41 @@ SEED_SOURCE = "google"
 SEED_WORD = "hello"
 
 
-def init_serving_tables(spark: SparkSession, tables: ServingTables, now=None,
-                        seed: bool = False) -> None:
-    """Start the article and source_count tables afresh, optionally with one placeholder row each.
+GENERATION_SCHEMA = T.StructType([T.StructField("generation", T.IntegerType()), T.StructField("since", T.TimestampType())])
+
+
+def current_tables(spark: SparkSession, root: str) -> ServingTables:
+    """The serving tables in use under ``root``: those of the last restart."""
+    generations = versioned.read_current(spark, f"{root.rstrip('/')}/generations", GENERATION_SCHEMA)
+    last = generations.orderBy(F.col("generation").desc()).first()
+    if last is None:
+        return ServingTables(f"{root.rstrip('/')}/generation-0")
+    return ServingTables(f"{root.rstrip('/')}/generation-{last['generation']}", last["since"].astimezone(dt.timezone.utc))
 
-    Publishes new complete versions, so readers switch over at once; the
-    word tables start as empty change logs (their seed rows, when asked for,
-    are logged as batch -1 so any real batch supersedes them).
-    """
-    import datetime as dt
 
-    now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    articles = [SEED_ARTICLE] if seed else []
-    versioned.publish(spark.createDataFrame(articles, ARTICLE_TABLE_SCHEMA), tables.article)
-    sources = [(SEED_SOURCE, now, 1)] if seed else []
-    versioned.publish(spark.createDataFrame(sources, SOURCE_COUNT_SCHEMA), tables.source_count)
+def restart_tables(spark: SparkSession, root: str, since: dt.datetime, seed: bool = False) -> ServingTables:
+    """Empty all serving tables under ``root``, optionally with one placeholder row each.
+
+    The tables, logs and checkpoints move on to a new generation of folders,
+    so nothing written before can show again, however often jobs stop and
+    resume. The new tables take messages received from ``since`` on; on a
+    broker, let the jobs start reading there. Jobs that still run keep
+    filling the old generation, so stop them first and start them again with
+    the tables returned. Readers switch over once the new tables are ready.
+    """
+    generations = f"{root.rstrip('/')}/generations"
+    known = versioned.read_current(spark, generations, GENERATION_SCHEMA)
+    number = (known.agg(F.max("generation")).first()[0] or 0) + 1
+    tables = ServingTables(f"{root.rstrip('/')}/generation-{number}", since)
     if seed:
-        changelog.append_batch(spark.createDataFrame([(SEED_WORD, 1)], TOTAL_WORD_LOG_SCHEMA),
-                               tables.total_word_log, -1)
-        changelog.append_batch(spark.createDataFrame([(now, SEED_WORD, 1)],
-                                                     TRENDING_WORD_LOG_SCHEMA),
-                               tables.trending_word_log, -1)
+        seed_article_table(spark.createDataFrame([SEED_ARTICLE], ARTICLE_TABLE_SCHEMA), tables)
+        versioned.publish(spark.createDataFrame([(SEED_SOURCE, since, 1)], SOURCE_COUNT_SCHEMA), tables.source_count)
+        before = [(tables.total_word_log, [(SEED_WORD, 1)], TOTAL_WORD_LOG_SCHEMA),
+                  (tables.trending_word_log, [(since, SEED_WORD, 1)], TRENDING_WORD_LOG_SCHEMA)]
+        for log, rows, columns in before:  # any real batch is newer
+            changelog.append_batch(spark.createDataFrame(rows, columns), log, changelog.SEED_BATCH)
+    versioned.publish(known.union(spark.createDataFrame([(number, since)], GENERATION_SCHEMA)), generations)
+    return tables
 
 
 def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "update",
@@ -142,7 +192,7 @@ def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "u
     """
     spark = df.sparkSession
     if not paths.exists(spark, tables.checkpoint(name)):
-        used = [log for log in logs if paths.exists(spark, log)]
+        used = [log for log in logs if changelog.newest_batch(spark, log) not in (None, changelog.SEED_BATCH)]
         if used:
             raise ValueError(f"{used} hold batches of an earlier checkpoint; use new tables")
     writer = (df.writeStream.queryName(name).outputMode(mode).foreachBatch(sink)
@@ -167,7 +217,7 @@ def _start(df: DataFrame, name: str, tables: ServingTables, sink, mode: str = "u
                 spark.conf.set(key, value)
 
 
-def _valid(parsed: DataFrame, watermark: str | None, *columns: str,
+def _valid(parsed: DataFrame, tables: ServingTables, watermark: str | None, *columns: str,
            dedupe: bool = True) -> DataFrame:
     """Distinct valid messages; the de-duplication state holds valid pairs only.
 
@@ -175,7 +225,7 @@ def _valid(parsed: DataFrame, watermark: str | None, *columns: str,
     query, so on Kafka ``dedupe=False`` drops this state; replays of exported
     feeds, which repeat stretches, need it.
     """
-    rows = parsed.where(F.col("reject_reason").isNull()).select(
+    rows = tables.arrivals(parsed).where(F.col("reject_reason").isNull()).select(
         *M.PAIR, "received_at", "id", *columns)
     if not dedupe:
         return rows
@@ -217,7 +267,7 @@ def start_source_counts(parsed: DataFrame, tables: ServingTables, watermark: str
     a new complete version. Merging a re-delivered batch again yields the same
     snapshot, so a replay only adds an identical version.
     """
-    valid = _valid(parsed, watermark, "source", dedupe=dedupe)
+    valid = _valid(parsed, tables, watermark, "source", dedupe=dedupe)
     counts = (valid.groupBy(F.window("received_at", WINDOW), "source")
               .agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("window.start").alias("window_start"),
@@ -228,7 +278,7 @@ def start_source_counts(parsed: DataFrame, tables: ServingTables, watermark: str
         if batch.isEmpty():
             batch.unpersist()
             return
-        changelog.append_batch(batch, tables.window_count_log, batch_id)
+        changelog.append_batch(batch, tables.window_count_log, batch_id, ["window_start", "source"])
         current = versioned.read_current(batch.sparkSession, tables.source_count,
                                          SOURCE_COUNT_SCHEMA)
         snapshot = merge_snapshot(current, batch, "source")
@@ -291,11 +341,10 @@ def start_metadata_upsert(parsed: DataFrame, tables: ServingTables,
         valid = M.distinct_messages(batch.where(F.col("reject_reason").isNull()))
         latest = M.latest_per_id(valid, [*ARTICLE_METADATA, "msg_offset", "received_at",
                                          "topic_partition"])
-        changelog.append_batch(latest.select(*UPDATE_SCHEMA.fieldNames()), tables.article_updates,
-                               batch_id)
+        changelog.append_batch(latest.select(*UPDATE_SCHEMA.fieldNames()), tables.article_updates, batch_id, ["id"], SEQ)
         batch.unpersist()
 
-    return _start(parsed, "article_metadata", tables, sink, mode="append", trigger=trigger,
+    return _start(tables.arrivals(parsed), "article_metadata", tables, sink, mode="append", trigger=trigger,
                   available_now=available_now, state_partitions=state_partitions,
                   logs=(tables.article_updates, tables.rejects))
 
@@ -303,7 +352,6 @@ def start_metadata_upsert(parsed: DataFrame, tables: ServingTables,
 # The article table as stored by the stream: the served columns, the order
 # (offset, arrival, partition) of the message that last set each row's
 # metadata, and the last logged batch folded into this version.
-SEQ = ["msg_offset", "received_at", "topic_partition"]
 ARTICLE_STATE_SCHEMA = T.StructType([
     *ARTICLE_TABLE_SCHEMA.fields,
     T.StructField("_seq", T.StructType([f for f in UPDATE_SCHEMA.fields if f.name in SEQ])),
@@ -323,13 +371,9 @@ def _article_state(spark: SparkSession, tables: ServingTables) -> tuple[DataFram
     """The stored version merged with the logged upserts it has not folded in yet."""
     base = versioned.read_current(spark, tables.article, ARTICLE_STATE_SCHEMA)
     folded = base.agg(F.max("folded_through")).first()[0]
-    log = changelog.read_log(spark, tables.article_updates, UPDATE_SCHEMA)
-    if folded is not None:
-        log = log.where(F.col("batch_id") > F.lit(folded))  # prunes folded batch folders
-    last_batch = log.agg(F.max("batch_id")).first()[0]
-    # The newest batch may still be on its way in: what is there applies, but the batch is read again next time.
-    if last_batch is not None and not changelog.is_complete(spark, tables.article_updates, last_batch):
-        last_batch = last_batch - 1 if last_batch else None
+    # Taken before the files are listed: a batch that ends in between is applied now and once more next time.
+    last_batch = changelog.newest_batch(spark, tables.article_updates)
+    log = changelog.read_log(spark, tables.article_updates, UPDATE_SCHEMA, after=folded)
     newest = M.latest_per_id(log, [*ARTICLE_METADATA, *SEQ]).select(
         "id", *ARTICLE_METADATA, F.struct(*SEQ).alias("_seq"))
     old, new = base.alias("old"), newest.alias("new")
@@ -395,11 +439,11 @@ TRENDING_WORD_LOG_SCHEMA = T.StructType([T.StructField("window_start", T.Timesta
                                          T.StructField("count", T.LongType())])
 
 
-def _log_sink(log: str):
+def _log_sink(log: str, *keys: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if not batch.isEmpty():
-            changelog.append_batch(batch, log, batch_id)
+            changelog.append_batch(batch, log, batch_id, keys)
         batch.unpersist()
     return sink
 
@@ -408,9 +452,9 @@ def start_total_words(parsed: DataFrame, tables: ServingTables, watermark: str |
                       trigger: str | None = TRIGGER, available_now: bool = False,
                       state_partitions: int | None = None, dedupe: bool = True) -> StreamingQuery:
     """Keep the total word table current."""
-    words = W.message_words(_valid(parsed, watermark, "title", "content", dedupe=dedupe), "received_at")
+    words = W.message_words(_valid(parsed, tables, watermark, "title", "content", dedupe=dedupe), "received_at")
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(totals, "total_word_counts", tables, _log_sink(tables.total_word_log), trigger=trigger,
+    return _start(totals, "total_word_counts", tables, _log_sink(tables.total_word_log, "word"), trigger=trigger,
                   available_now=available_now, state_partitions=state_partitions, logs=(tables.total_word_log,))
 
 
@@ -418,10 +462,10 @@ def start_trending_words(parsed: DataFrame, tables: ServingTables, watermark: st
                          trigger: str | None = TRIGGER, available_now: bool = False,
                          state_partitions: int | None = None, dedupe: bool = True) -> StreamingQuery:
     """Keep the trending (50-second window) word table current."""
-    words = W.message_words(_valid(parsed, watermark, "title", "content", dedupe=dedupe), "received_at")
+    words = W.message_words(_valid(parsed, tables, watermark, "title", "content", dedupe=dedupe), "received_at")
     trending = (words.groupBy(F.window("received_at", WINDOW), "word").agg(F.count(F.lit(1)).alias("count"))
                 .select(F.col("window.start").alias("window_start"), "word", "count"))
-    return _start(trending, "trending_word_counts", tables, _log_sink(tables.trending_word_log), trigger=trigger,
+    return _start(trending, "trending_word_counts", tables, _log_sink(tables.trending_word_log, "window_start", "word"), trigger=trigger,
                   available_now=available_now, state_partitions=state_partitions, logs=(tables.trending_word_log,))
 
 
@@ -458,12 +502,12 @@ def start_first_sends(parsed: DataFrame, tables: ServingTables, trigger: str | N
     The least message is kept as aggregation state per id, so a resend that
     arrives first in time but later in offset order is still replaced.
     """
-    valid = _valid(parsed, None, "title")
+    valid = _valid(parsed, tables, None, "title")
     order = F.struct("msg_offset", "received_at", "topic_partition")
     firsts = valid.groupBy("id").agg(F.min_by(
         F.struct("topic_partition", "msg_offset", "received_at", "title"), order).alias("_f"))
     rows = firsts.select("id", "_f.topic_partition", "_f.msg_offset", "_f.received_at", "_f.title")
-    return _start(rows, "first_sends", tables, _log_sink(tables.first_send_log), trigger=trigger,
+    return _start(rows, "first_sends", tables, _log_sink(tables.first_send_log, "id"), trigger=trigger,
                   available_now=available_now, state_partitions=state_partitions,
                   logs=(tables.first_send_log,))
 
@@ -472,6 +516,107 @@ def first_send_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
     return changelog.resolve_latest(spark, tables.first_send_log, FIRST_SEND_SCHEMA, ["id"])
 
 
+# ---------------------------------------------------------------- topics from a saved model
+
+TOPIC_LOG_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("topic", T.IntegerType()),
+    *[f for f in UPDATE_SCHEMA.fields if f.name in SEQ],
+])
+
+
+def start_topic_assignment(parsed: DataFrame, tables: ServingTables, model_path: str, trigger: str | None = TRIGGER,
+                           available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
+    """Give arriving articles the dominant topic of a saved topic model, which stays as it is.
+
+    A batch logs the newest message of each id with its order, so a batch
+    delivered twice, or an older message after a newer one, changes nothing.
+    """
+    model = SavedModel(parsed.sparkSession, model_path)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        valid = batch.where(F.col("reject_reason").isNull())
+        latest = M.latest_per_id(valid, ["title", "content", "category", *SEQ])
+        text = article_text(F.col("title"), F.col("content"), F.col("category"))
+        found = model.assign(latest.select("id", "title", *SEQ, tokens(text).alias("tokens")))
+        changelog.append_batch(found.select(*TOPIC_LOG_SCHEMA.fieldNames()), tables.topic_log, batch_id, ["id"], SEQ)
+
+    messages = tables.arrivals(parsed).withColumnRenamed("topic", "category")
+    return _start(messages, "topic_assignment", tables, sink, mode="append", trigger=trigger, available_now=available_now,
+                  state_partitions=state_partitions, logs=(tables.topic_log,))
+
+
+def topic_assignment_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
+    """id, title and topic of every article whose newest message has a title."""
+    newest = changelog.newest_rows(changelog.read_log(spark, tables.topic_log, TOPIC_LOG_SCHEMA), ["id"], SEQ)
+    return newest.where(F.col("title").isNotNull()).select("id", "title", "topic")
+
+
+# ---------------------------------------------------------------- windows counted once
+
+OPEN_WINDOW_SCHEMA = T.StructType([f for f in WINDOW_COUNT_SCHEMA.fields if f.name != "window_end"])
+PROGRESS_SCHEMA = T.StructType([f for f in UPDATE_SCHEMA.fields if f.name in SEQ])
+LATE_SCHEMA = T.StructType([*PROGRESS_SCHEMA.fields, T.StructField("window_start", T.TimestampType()),
+                            T.StructField("source", T.StringType())])
+
+
+def start_closed_windows(parsed: DataFrame, tables: ServingTables, delay: dt.timedelta = dt.timedelta(minutes=10),
+                         trigger: str | None = TRIGGER, available_now: bool = False) -> StreamingQuery:
+    """Publish each 50-second source count once, when final; keep messages that come too late.
+
+    A window closes once a message has been read that arrived ``delay`` or
+    more after its end. Messages for closed windows go to an output of their
+    own. What a batch hands to the next is small: the counts of open windows,
+    and how far each topic partition has been read. Messages are read in
+    offset order, so one at or below that offset is a repeated delivery.
+    """
+    def closed(start, newest: dt.datetime | None):
+        if newest is None:
+            return F.lit(False)
+        return window_end(start) <= F.lit(newest - delay).cast("timestamp")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = changelog.newest_batch(spark, tables.window_progress, before=batch_id)
+        progress = changelog.read_batch(spark, tables.window_progress, PROGRESS_SCHEMA, last)
+        waiting = changelog.read_batch(spark, tables.open_windows, OPEN_WINDOW_SCHEMA, last)
+        seen = progress.select("topic_partition", F.col("msg_offset").alias("read_to"))
+        new = (M.distinct_messages(batch).join(F.broadcast(seen), "topic_partition", "left")
+               .where("read_to is null or msg_offset > read_to")
+               .select(*SEQ, window_start(F.col("received_at")).alias("window_start"), "source").persist())
+        reached = progress.unionByName(new.select(*SEQ)).groupBy("topic_partition").agg(
+            F.max("msg_offset").alias("msg_offset"), F.max("received_at").alias("received_at")).persist()
+        before = progress.agg(F.max("received_at")).first()[0]
+        newest = reached.agg(F.max("received_at")).first()[0]
+        if newest is not None:
+            late = closed(F.col("window_start"), before)
+            changelog.append_batch(new.where(late), tables.late_messages, batch_id)
+            counts = waiting.unionByName(new.where(~late).groupBy("window_start", "source").agg(
+                F.count("*").alias("count"))).groupBy("window_start", "source").agg(F.sum("count").alias("count")).persist()
+            final = closed(F.col("window_start"), newest)
+            changelog.append_batch(counts.where(final), tables.closed_windows, batch_id)
+            changelog.append_batch(counts.where(~final), tables.open_windows, batch_id, merge=False)
+            changelog.append_batch(reached.select(*SEQ), tables.window_progress, batch_id, merge=False)
+            counts.unpersist()
+        reached.unpersist()
+        new.unpersist()
+
+    valid = tables.arrivals(parsed).where(F.col("reject_reason").isNull()).select(*SEQ, "source")
+    return _start(valid, "closed_windows", tables, sink, mode="append", trigger=trigger, available_now=available_now,
+                  logs=(tables.closed_windows, tables.late_messages))
+
+
+def closed_window_table(spark: SparkSession, tables: ServingTables) -> DataFrame:
+    """window_start, source, on_time (the published count), late and total of every closed window."""
+    on_time = changelog.read_log(spark, tables.closed_windows, OPEN_WINDOW_SCHEMA).select(
+        "window_start", "source", F.col("count").alias("on_time"), F.lit(0).alias("late"))
+    late = changelog.read_log(spark, tables.late_messages, LATE_SCHEMA).select("window_start", "source", F.lit(0), F.lit(1))
+    both = on_time.union(late).groupBy("window_start", "source").agg(F.sum("on_time").alias("on_time"),
+                                                                    F.sum("late").alias("late"))
+    return both.withColumn("total", F.col("on_time") + F.col("late"))
+
+
 # ---------------------------------------------------------------- archiver
 
 ARCHIVE_SCHEMA = T.StructType([

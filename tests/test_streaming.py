@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import types as T
 
 from newsrelay.operators import counts as C
 from newsrelay.operators import messages as M
@@ -109,14 +110,77 @@ def test_archiver_lands_objects_once(spark):
         "bad_json", "null_value"}
 
 
-def test_init_serving_tables_seeds_placeholders(spark):
-    tables = jobs.ServingTables(fresh_dir(spark, "init-test"))
-    jobs.init_serving_tables(spark, tables, seed=True)
-    assert [r["source"] for r in jobs.article_table(spark, tables).collect()] == ["google"]
+def test_restarted_tables_hide_everything_older(spark):
+    root = fresh_dir(spark, "restart-test")
+
+    def fill(segment):
+        spark.createDataFrame(segment, MESSAGE_SCHEMA).write.mode("append").parquet(f"{root}/topic")
+        tables = jobs.current_tables(spark, root)
+        messages = topic.file_messages(spark, f"{root}/topic")
+        for query in [*jobs.start_pipeline(messages, tables, available_now=True),
+                      jobs.start_total_words(M.decode_messages(messages), tables, available_now=True)]:
+            query.awaitTermination()
+        return tables
+
+    fill(SEGMENTS[0])
+    fill(SEGMENTS[1])
+    since = (T0 + dt.timedelta(seconds=200)).replace(tzinfo=dt.timezone.utc)
+    tables = jobs.restart_tables(spark, root, since, seed=True)
+    assert tables == jobs.current_tables(spark, root)
+    assert [tuple(r) for r in jobs.article_table(spark, tables).collect()] == [jobs.SEED_ARTICLE]
     assert [r["source"] for r in jobs.source_count_table(spark, tables).collect()] == ["google"]
-    assert [r["word"] for r in jobs.total_word_table(spark, tables).collect()] == ["hello"]
-    jobs.init_serving_tables(spark, tables)
-    assert jobs.article_table(spark, tables).count() == 0
+    assert [tuple(r) for r in jobs.total_word_table(spark, tables).collect()] == [("hello", 1)]
+    assert [r["word"] for r in jobs.trending_word_table(spark, tables).collect()] == ["hello"]
+    for offset in (10, 11):  # stopped and resumed in between
+        tables = fill([message(0, offset, 200 + offset, {"id": "4", "source": "a", "title": "mới hello"})])
+    assert {r["id"]: r["title"] for r in jobs.article_table(spark, tables).collect()} == {1: "titlee", 4: "mới hello"}
+    assert {r["word"]: r["count"] for r in jobs.total_word_table(spark, tables).collect()} == {"hello": 2, "mới": 2}
+    assert jobs.window_counts_table(spark, tables).agg({"count": "sum"}).first()[0] == 2
+    empty = jobs.restart_tables(spark, root, since)
+    assert jobs.article_table(spark, empty).count() == jobs.total_word_table(spark, empty).count() == 0
+
+
+def test_late_messages_are_kept_apart(spark):
+    tables = jobs.ServingTables(fresh_dir(spark, "late-test"))
+
+    def read(segment):
+        spark.createDataFrame(segment, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tables.root}/topic")
+        parsed = M.decode_messages(topic.file_messages(spark, f"{tables.root}/topic"))
+        jobs.start_closed_windows(parsed, tables, dt.timedelta(seconds=30), available_now=True).awaitTermination()
+        return {((r["window_start"] - T0).seconds, r["source"]): (r["on_time"], r["late"], r["total"])
+                for r in jobs.closed_window_table(spark, tables).collect()}
+
+    assert read(SEGMENTS[0]) == {}
+    # The last message, at 130 seconds, closes the first two windows; those read with it still count in them.
+    closed = {(0, "a"): (1, 0, 1), (0, "b"): (1, 0, 1), (0, None): (1, 0, 1), (50, "a"): (1, 0, 1)}
+    assert read(SEGMENTS[1]) == closed
+    repeated, late, new = SEGMENTS[1][3], message(0, 9, 3, {"id": 5, "source": "a"}), message(0, 10, 60, {"id": 6, "source": "c"})
+    assert read([repeated, late, new]) == closed | {(0, "a"): (1, 1, 2), (50, "c"): (0, 1, 1)}
+    assert read([message(0, 11, 190, {"id": 7})]) == closed | {
+        (0, "a"): (1, 1, 2), (50, "c"): (0, 1, 1), (100, "a"): (1, 0, 1)}
+
+
+def test_finished_branches_of_a_log_are_merged(spark, monkeypatch):
+    from newsrelay.sinks import changelog
+
+    monkeypatch.setattr(changelog, "BASE", 3)
+    log, plain = fresh_dir(spark, "log-test"), fresh_dir(spark, "log-test")
+    newest, rows = {}, []
+    for batch_id in [-1, *range(12), 14, 20, 29, 30]:  # empty batches write nothing
+        made = [(batch_id % 4, batch_id), (99, batch_id)]
+        changelog.append_batch(spark.createDataFrame(made, "k int, v int"), log, batch_id, ["k"])
+        changelog.append_batch(spark.createDataFrame(made, "k int, v int"), plain, batch_id)
+        newest |= dict(made)
+        rows += made
+        schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.IntegerType())])
+        assert {r["k"]: r["v"] for r in changelog.resolve_latest(spark, log, schema, ["k"]).collect()} == newest
+        assert changelog.newest_batch(spark, log) == batch_id
+    assert sorted((r["k"], r["v"]) for r in changelog.read_log(spark, plain, schema).collect()) == sorted(rows)
+    assert sorted(r["v"] for r in changelog.read_log(spark, plain, schema, after=10).collect()) == sorted(
+        v for _, v in rows if v > 10)
+    assert len(list(changelog._folders(spark, log, 0, 0, -2))) <= 8
+    assert changelog.newest_batch(spark, log, before=29) == 20
+    assert changelog.newest_batch(spark, log, before=-1) is None
 
 
 def test_compaction_skips_folded_batches_and_keeps_newest(spark):
