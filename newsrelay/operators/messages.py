@@ -45,8 +45,13 @@ def decode_messages(feed: DataFrame) -> DataFrame:
     the accepted timestamp forms, converted to UTC.
     """
     parsed = with_document(feed.select(*PAIR, "received_at", "msg_value"))
+    return parsed.select(*PAIR, "received_at", "msg_value", *article_columns("msg_value"))
+
+
+def article_columns(value: str) -> list[Column]:
+    """``reject_reason`` and the typed fields of rows that ``with_document`` has parsed."""
     doc = F.col("_doc")
-    fields: list[Column] = [J.id_member(doc).alias("id")]
+    fields: list[Column] = [J.reject_reason(F.col(value), doc).alias("reject_reason"), J.id_member(doc).alias("id")]
     for name in ARTICLE_FIELDS[1:]:
         if name in ("picture_count", "processed"):
             fields.append(J.int_member(doc, name).alias(name))
@@ -54,9 +59,7 @@ def decode_messages(feed: DataFrame) -> DataFrame:
             fields.append(J.parse_timestamp_text(J.text_member(doc, name)).alias(name))
         else:
             fields.append(J.text_member(doc, name).alias(name))
-    return parsed.select(*PAIR, "received_at", "msg_value",
-                         J.reject_reason(F.col("msg_value"), doc).alias("reject_reason"),
-                         *fields)
+    return fields
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

@@ -68,6 +68,7 @@ JOBS = [
     (topics.dominant_topic, topics.DOMINANT_TOPIC_SQL),
     (files.export_sample_csv, files.EXPORT_SAMPLE_CSV_SQL),
     (files.landing_csv_round_trip, files.LANDING_CSV_ROUND_TRIP_SQL),
+    (files.load_article_dumps, files.LOAD_ARTICLE_DUMPS_SQL),
 ]
 
 SCALES = ["sf0.01", "odd"]

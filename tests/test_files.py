@@ -16,7 +16,9 @@ from newsrelay.schemas import ARTICLE_FIELDS, ARTICLE_TEXT_SCHEMA
 from newsrelay.session import fresh_dir
 from newsrelay.sinks.csv import (ARCHIVE_SEPARATOR, COMMA, EXPORT_SEPARATOR, dialect,
                                  flatten_newlines, write_csv)
-from newsrelay.sources.files import read_csv, read_csv_inferred, read_json_dump, read_label_file
+from newsrelay.operators.labels import label_lines, read_files
+from newsrelay.sources import json_arrays
+from newsrelay.sources.files import read_csv, read_json_dump
 from newsrelay.streaming.jobs import ARCHIVE_SCHEMA
 
 TRICKY = [None, "\\N", "\\\\N", "\\", "", " padded ", "a|||b", "ends|", "|starts", 'q"uote', "line\nfeed",
@@ -106,28 +108,6 @@ def test_compaction_runs_incrementally(spark):
     assert len(entries) == 4  # input files are kept
 
 
-def test_label_file_lines_keep_file_order(spark):
-    path = fresh_dir(spark, "labels-test")
-    os.makedirs(path)
-    with open(os.path.join(path, "labels.csv"), "w", encoding="utf-8") as out:
-        out.write("id,topic\n5,1\n6,x\n5,3\n,2\n")
-    lines = read_label_file(spark, path).orderBy("line_no").collect()
-    assert [(r["id"], r["topic"]) for r in lines] == [(5, 1), (6, None), (5, 3), (None, 2)]
-    from newsrelay.operators.store import latest_labels, skipped_label_lines
-
-    assert {(r["id"], r["topic"]) for r in latest_labels(read_label_file(spark, path))
-            .collect()} == {(5, 3)}
-    assert skipped_label_lines(read_label_file(spark, path)).count() == 2
-
-
-def test_inferred_csv_types(spark):
-    df = spark.createDataFrame([(1, "a", 2.5)], "n int, s string, x double")
-    path = fresh_dir(spark, "inferred-test")
-    write_csv(df, path, EXPORT_SEPARATOR)
-    back = read_csv_inferred(spark, path, EXPORT_SEPARATOR)
-    assert dict(back.dtypes) == {"n": "int", "s": "string", "x": "double"}
-
-
 def test_compaction_after_a_failed_run_takes_a_new_batch_id(spark):
     root = fresh_dir(spark, "compaction-retry-test")
     landing, ledger, batches = f"{root}/landing", f"{root}/ledger", f"{root}/batches"
@@ -171,24 +151,87 @@ def test_compaction_reports_an_entry_with_a_malformed_row(spark):
 
 
 def test_json_dump_over_several_files(spark):
-    dump = fresh_dir(spark, "dump-lines")
     lines = ['[{"id":"1","title":"a, [b]"},', '{"title":null,"id":"2"}, {"id":"3"},', '{"id":"4","title":"}"}', ']']
-    spark.createDataFrame([(line,) for line in lines], "line string").repartition(3).write.text(dump)
-    found = read_json_dump(spark, dump, ARTICLE_TEXT_SCHEMA).select("id", "title").collect()
+    ordered = fresh_dir(spark, "dump-lines")
+    spark.createDataFrame(list(enumerate(lines)), "n int, line string").repartitionByRange(3, "n").select("line").write.text(ordered)
+    found = read_json_dump(spark, ordered, ARTICLE_TEXT_SCHEMA, one_array=True).select("id", "title").collect()
     assert sorted(map(tuple, found)) == [("1", "a, [b]"), ("2", None), ("3", None), ("4", "}")]
 
 
+def json_or_none(text: str):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+# Made up for the test: strings full of what has a meaning in JSON outside of them.
+ARTICLES = [{"id": str(k), "title": t, "tags": [{"a": [1, {}]}]} for k, t in enumerate(
+    ["", "}", "{[\"", 'q"\\"', "\\", "\\\\", "a,b", "],", "  " * 40, "Nội dung ấy\n\r\n", "é" * 50, "}}}}", "[[["])]
+BROKEN = ["", " ", "{}", "[", "[1", "[1,]", "[,1]", "[1}", "[1] 2", "[1][2]", "[1]]", "x[1]", '["a]', "[1 2]", '[{"id":1]', "null",
+          '[{"id":"1"},{"id":"2","ti']
+
+
+@pytest.mark.parametrize("block", [1, 2, 7, 64, 1 << 20])
+def test_json_arrays_in_any_layout(spark, monkeypatch, block):
+    monkeypatch.setattr(json_arrays, "BLOCK_BYTES", block)
+    layouts = [json.dumps(ARTICLES), json.dumps(ARTICLES, indent=3, ensure_ascii=False).replace("\n", "\r\n"),
+               "[\n" + ",\n".join(json.dumps(a, ensure_ascii=False, separators=(",", ":")) for a in ARTICLES) + "\n]\n"]
+    good = [*layouts, "[]", " [ \n ] ", "[null, 3, [4, [5]]]", "[[]]", '[" "]']
+    rows = [(k, text.encode()) for k, text in enumerate(good + BROKEN)]
+    blocks = json_arrays.value_blocks(spark.createDataFrame(rows, "n int, content binary"), "n", "content")
+    found, broken = json_arrays.elements(blocks)
+    values: dict[int, dict[int, object]] = {k: {} for k in range(len(rows))}
+    unreadable = {int(r["dump"]) for r in broken.collect()}
+    for row in found.collect():
+        value = json_or_none(bytes(row["value"]).decode())
+        if value is None and bytes(row["value"]).strip() != b"null":
+            unreadable.add(int(row["dump"]))
+        values[int(row["dump"])][row["element_no"]] = value
+    assert unreadable == set(range(len(good), len(rows)))
+    for k, text in enumerate(good):
+        assert [values[k][n] for n in sorted(values[k])] == json.loads(text)
+        assert sorted(values[k]) == list(range(1, len(values[k]) + 1))
+
+
+def test_json_files_are_read_in_several_tasks(spark):
+    folder = fresh_dir(spark, "dump-layouts")
+    os.makedirs(folder)
+    many = [a | {"id": str(n * 100 + k)} for n in range(30) for k, a in enumerate(ARTICLES)]
+    for name, indent in (("line", None), ("indented", 2)):
+        with open(f"{folder}/{name}.json", "w", encoding="utf-8") as out:
+            json.dump(many, out, indent=indent, ensure_ascii=False)
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "5000")
+        assert json_arrays.file_blocks(spark, folder).rdd.getNumPartitions() > 8
+        found = read_json_dump(spark, folder, ARTICLE_TEXT_SCHEMA).select("id", "title").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(map(tuple, found)) == sorted((a["id"], a["title"]) for a in many * 2)
+
+
 def test_json_dump_with_a_broken_element_raises(spark):
-    dump = fresh_dir(spark, "dump-broken")
-    spark.createDataFrame([('[{"id":',), ('"1"}]',)], "line string").coalesce(1).write.text(dump)
-    with pytest.raises(Exception, match="not whole JSON elements"):
-        read_json_dump(spark, dump, ARTICLE_TEXT_SCHEMA).collect()
-
-
-def test_labels_of_the_later_file_win(spark):
-    folder = fresh_dir(spark, "label-files")
-    for name, rows in (("1", [(7, 1), (8, 1)]), ("2", [(7, 2), (9, 3), (9, 4)])):
-        (spark.createDataFrame(rows, "id bigint, topic int").coalesce(1)
-         .write.option("header", "true").csv(f"{folder}/{name}"))
-    labels = latest_labels(read_label_file(spark, [f"{folder}/2", f"{folder}/1"]))
-    assert sorted(map(tuple, labels.select("id", "topic").collect())) == [(7, 2), (8, 1), (9, 4)]
+    for text in ('[{"id":\n"1"}', '[{"id":"1"},{"id":}]'):
+        dump = fresh_dir(spark, "dump-broken")
+        spark.createDataFrame([(text,)], "line string").coalesce(1).write.text(dump)
+        with pytest.raises(Exception, match="not (one whole JSON array|a JSON element)"):
+            read_json_dump(spark, dump, ARTICLE_TEXT_SCHEMA).collect()
+
+
+def test_label_files_follow_their_headers(spark, tmp_path):
+    # made-up files: columns in any order, quoted values, blank and unusable lines
+    contents = ["id,topic\r\n5,1\r\n6,x\r\n\r\n5,3", 'topic,score,id\n2,0.5,"7"\n"4","a,b",8\n2.0,1,9\n1\n', "doc,topic\n1,1\n",
+                "\ufeffid,topic\n8,-1\n 9,1\n99999999999999999999,1\n3,99999999999\n", "id,topic\n", ""]
+    for k, text in enumerate(contents):
+        (tmp_path / f"{k}.csv").write_bytes(text.encode())
+        os.utime(tmp_path / f"{k}.csv", (1e9 + k, 1e9 + k))
+    lines = label_lines(read_files(spark, str(tmp_path))).collect()
+    usable = [(r["file_name"][-5], r["line_no"], r["id"], r["topic"]) for r in lines if None not in (r["id"], r["topic"])]
+    assert sorted(usable) == [("0", 2, 5, 1), ("0", 5, 5, 3), ("1", 2, 7, 2), ("1", 3, 8, 4), ("3", 2, 8, -1)]
+    assert sorted((r["file_name"][-5], r["line_no"]) for r in lines if None in (r["id"], r["topic"])) == [
+        ("0", 3), ("0", 4), ("1", 4), ("1", 5), ("2", 2), ("3", 3), ("3", 4), ("3", 5)]
+    ordered = label_lines(read_files(spark, str(tmp_path))).withColumn("line_no", F.struct("file_no", "line_no"))
+    assert {r["id"]: r["topic"] for r in latest_labels(ordered).collect()} == {5: 3, 7: 2, 8: -1}
