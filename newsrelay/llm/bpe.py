@@ -65,22 +65,26 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
     """Automaton and id table of the given words as one block of 32-bit numbers.
 
     Words are added in order, and the states of a finished ending are merged
-    with equal ones at once. A state is its number of edges, whether a word
-    ends there, and three numbers for each edge: byte, target state, and how
-    many words come before those of the edge.
+    with equal ones at once. A state is whether a word ends there, its lowest
+    edge byte and how many bytes its edges span. Then each byte of that span has
+    two numbers, so that an edge is found by its place: the target state (0 for
+    none), and how many words come before those of the edge.
     """
     known: dict[tuple, int] = {}
     counts: list[int] = []
-    cells: list[int] = []
+    cells: list[int] = [0]
 
     def freeze(final: bool, edges: list[tuple[int, int]]) -> int:
         key = (final, *edges)
         if key not in known:
-            known[key] = len(cells)
-            cells.extend((len(edges), int(final)))
+            known[key] = state = len(cells)
+            low = edges[0][0] if edges else 0
+            span = edges[-1][0] - low + 1 if edges else 0
+            cells.extend((int(final), low, span, *[0] * (2 * span)))
             before = int(final)
             for byte, target in edges:
-                cells.extend((byte, target, before))
+                place = state + 3 + 2 * (byte - low)
+                cells[place:place + 2] = target, before
                 before += sizes[target]
             sizes[known[key]] = before
         return known[key]
@@ -128,13 +132,34 @@ class Lexicon:
     def get(self, word: bytes) -> list[int] | None:
         cells, state, place = self.cells, self.root, 0
         for byte in word:
-            for edge in range(state + 2, state + 2 + 3 * cells[state], 3):
-                if cells[edge] == byte:
-                    place, state = place + cells[edge + 2], cells[edge + 1]
-                    break
-            else:
+            edge = byte - cells[state + 1]
+            if not 0 <= edge < cells[state + 2]:
                 return None
-        return self.ids[self.starts[place]:self.starts[place + 1]].tolist() if cells[state + 1] else None
+            edge = state + 3 + 2 * edge
+            state = cells[edge]
+            if not state:
+                return None
+            place += cells[edge + 1]
+        return self.ids[self.starts[place]:self.starts[place + 1]].tolist() if cells[state] else None
+
+
+class Recent(dict):
+    """What was used lately: once it is full, only what is used again is kept any longer."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size, self.before = size, {}
+
+    def __missing__(self, key):
+        value = self.before.get(key)
+        return None if value is None else self.put(key, value)
+
+    def put(self, key, value):
+        if len(self) >= self.size:
+            self.before = dict(self)
+            self.clear()
+        self[key] = value
+        return value
 
 
 class Encoder:
@@ -150,13 +175,17 @@ class Encoder:
         self.names |= {number: token for token, number in special.items()}
         self.special = special
         self.parts = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        # What was used since the cache last filled up, and what was used in the time before that.
-        self.cache: dict[bytes, tuple[int, str, str]] = {}
-        self.cache_before: dict[bytes, tuple[int, str, str]] = {}
+        # What stands between blanks, and the words in it, which are fewer: case and punctuation are gone.
+        self.tokens, self.known = Recent(CACHE_WORDS), Recent(CACHE_WORDS)
 
     def word_ids(self, word: str) -> list[int]:
-        found = self.lexicon.get(word.encode("utf-8", "surrogatepass"))
-        return [self.merger.ids[part] for part in self.merger.merge(word)] if found is None else found
+        found = self.known[word]
+        if found is None:
+            found = self.lexicon.get(word.encode("utf-8", "surrogatepass"))
+            if found is None:
+                found = [self.merger.ids[part] for part in self.merger.merge(word)]
+            self.known.put(word, found)
+        return found
 
     def _token_ids(self, token: str) -> list[int]:
         ids: list[int] = []
@@ -178,12 +207,9 @@ class Encoder:
         pieces = []
         # No word and no special token crosses an ASCII blank, so what stands between two is encoded by itself.
         for token in (text or "").encode("utf-8", "surrogatepass").split():
-            piece = self.cache.get(token)
+            piece = self.tokens[token]
             if piece is None:
-                piece = self.cache_before.get(token) or self._piece(token)
-                if len(self.cache) >= CACHE_WORDS:
-                    self.cache_before, self.cache = self.cache, {}
-                self.cache[token] = piece
+                piece = self.tokens.put(token, self._piece(token))
             if piece[0]:
                 pieces.append(piece)
         return (sum(piece[0] for piece in pieces), " ".join([piece[1] for piece in pieces]),
@@ -210,6 +236,17 @@ def vocabulary_lexicon(parsed: dict) -> bytes:
     return compile_lexicon(entries)
 
 
+#: The encoder of this Python worker, by the name of its lexicon. Later tasks find it with all words it has met.
+_encoders: dict[str, Encoder] = {}
+
+
+def encoder(name: str, definition: str) -> Encoder:
+    if name not in _encoders:
+        _encoders.clear()
+        _encoders[name] = Encoder(definition, Lexicon.open(SparkFiles.get(name)))
+    return _encoders[name]
+
+
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every whole text.
 
@@ -224,12 +261,10 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     write_bytes(spark, path, vocabulary_lexicon(json.loads(definition)))
     spark.sparkContext.addFile(path)
     shared = spark.sparkContext.broadcast(definition)
-    made: list[Encoder] = []
 
     def run(ids: list, texts: list) -> list:
-        if not made:
-            made.append(Encoder(shared.value, Lexicon.open(SparkFiles.get(name))))
-        found = [made[0].encode(text) for text in texts]
+        encode_text = encoder(name, shared.value).encode
+        found = [encode_text(text) for text in texts]
         digests = [[sha256(x[k].encode("utf-8", "surrogatepass")).hexdigest() for x in found] for k in (1, 2)]
         return [ids, [x[0] for x in found], *digests]
 
