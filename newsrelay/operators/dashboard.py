@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,26 +54,18 @@ def chart_series(df: DataFrame, label: str, value: str) -> DataFrame:
 
 def payload(articles: DataFrame, source_snapshot: DataFrame, trending_snapshot: DataFrame,
             total_words: DataFrame, now: dt.datetime, n: int = 5, k: int = 5) -> DataFrame:
-    """One dashboard row from the served tables: four lists of records.
-
-    articles: the first n stored articles per topic; source_counts: served
-    source counts of the last day; trending_words: served trending words of
-    the last day; top_words: the k most frequent words. Every list is
-    bounded before it is gathered (n per topic, one row per source or word
-    in the served snapshots, k words), and the four one-row aggregates are
-    placed side by side.
+    """The dashboard's content from the served tables, one row for each entry of its four sections.
+
+    articles: the first n stored articles per topic; source_counts and
+    trending_words: served counts of the last day; top_words: the k most
+    frequent words. Columns that a section has no use for are NULL.
     """
-    parts = [
-        first_per_group(articles, "topic", "id", n, "author", "title").agg(F.array_sort(
-            F.collect_list(F.struct("topic", "rank", "id", "author", "title"))).alias("articles")),
-        recent(source_snapshot, now).agg(F.array_sort(F.collect_list(
-            F.struct("source", "window_start", "count"))).alias("source_counts")),
-        recent(trending_snapshot, now).agg(F.array_sort(F.collect_list(
-            F.struct("word", "window_start", "count"))).alias("trending_words")),
-        top_k(total_words, k).agg(F.array_sort(F.collect_list(
-            F.struct("rank", "word", "count"))).alias("top_words")),
-    ]
-    out = parts[0].withColumn("_row", F.lit(0))
-    for part in parts[1:]:
-        out = out.join(part.withColumn("_row", F.lit(0)), "_row")
-    return out.drop("_row")
+    sections = {
+        "articles": first_per_group(articles, "topic", "id", n, "author", "title"),
+        "source_counts": recent(source_snapshot, now).select("source", "window_start", "count"),
+        "trending_words": recent(trending_snapshot, now).select("word", "window_start", "count"),
+        "top_words": top_k(total_words, k),
+    }
+    rows = [part.select(F.lit(name).alias("section"), "*") for name, part in sections.items()]
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    return whole.select("section", "rank", "topic", "id", "author", "title", "source", "word", "window_start", "count")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,11 +57,14 @@ def remove_stop_words(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
 def term_stats(docs: DataFrame) -> DataFrame:
     """Per term: tf (total occurrences) and df (documents containing it).
 
-    Pre-aggregated on (document, term), so df is a plain count afterwards.
+    A document counts its distinct terms itself, so both numbers are plain
+    sums, which each task adds up before the shuffle.
     """
-    per_doc = (docs.select("id", F.explode("tokens").alias("term"))
-               .groupBy("id", "term").agg(F.count(F.lit(1)).alias("n")))
-    return per_doc.groupBy("term").agg(F.sum("n").alias("tf"), F.count(F.lit(1)).alias("df"))
+    every = F.transform("tokens", lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df")))
+    distinct = F.transform(F.array_distinct("tokens"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"),
+                                                                        F.lit(1).alias("df")))
+    return (docs.select(F.inline(F.concat(every, distinct))).groupBy("term")
+            .agg(F.sum("tf").alias("tf"), F.sum("df").alias("df")))
 
 
 def vocabulary(docs: DataFrame, size: int = 500, min_df: int = 3) -> DataFrame:
@@ -78,8 +83,14 @@ def vocabulary(docs: DataFrame, size: int = 500, min_df: int = 3) -> DataFrame:
 def term_counts(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """Raw counts of vocabulary terms per document: id, term, count.
 
-    The vocabulary is at most a few hundred terms, so it is broadcast.
+    Each document is counted where it is. The vocabulary has a few hundred
+    terms at most, which go to every task.
     """
-    exploded = docs.select("id", F.explode("tokens").alias("term"))
-    kept = exploded.join(F.broadcast(vocab.select("term")), "term")
-    return kept.groupBy("id", "term").agg(F.count(F.lit(1)).alias("count"))
+    terms = [row["term"] for row in vocab.orderBy("rank").collect()]
+    if not terms:
+        return docs.select("id", F.lit("").alias("term"), F.lit(0).cast("long").alias("count")).limit(0)
+    counted = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts").transform(
+        docs.select("id", "tokens"))
+    rows = counted.select("id", F.posexplode(vector_to_array("counts")).alias("place", "count")).where("count > 0")
+    names = F.array(*[F.lit(term) for term in terms])
+    return rows.select("id", F.get(names, F.col("place")).alias("term"), F.col("count").cast("long").alias("count"))

@@ -97,7 +97,7 @@ def compact_new_files(spark: SparkSession, landing: str, ledger: str, batches: s
     new_names = new.select("file_name", "message").distinct()
     # Files landed since the last run; a file source lists its paths on the driver anyway.
     paths = [r["path"] for r in new.where(F.col("length") > 0).select("path").collect()]
-    rows = None
+    rows = read = None
     if paths:
         # An entry with a row that does not parse stays out as a whole, so that it is reported and tried again.
         read = read_entries(spark, paths).persist()
@@ -106,12 +106,14 @@ def compact_new_files(spark: SparkSession, landing: str, ledger: str, batches: s
     if rows is None or rows.isEmpty():
         if rows is not None:
             rows.unpersist()
+            read.unpersist()
         return CompactionRun(None, spark.createDataFrame([], BATCH_SCHEMA), new_names)
     batch_id = max(marked.agg(F.max("batch_id")).first()[0] or 0,
                    _last_batch_folder(spark, batches)) + 1
     target = f"{batches}/batch_id={batch_id}"
     rows.write.mode("errorifexists").parquet(target)
     rows.unpersist()
+    read.unpersist()
     batch = spark.read.schema(BATCH_SCHEMA).parquet(target)
     merged = (spark.read.schema(T.StructType([*BATCH_SCHEMA.fields, MESSAGE])).parquet(target)
               .select("file_name", "message").distinct())

@@ -48,7 +48,7 @@ def chart_series(spark: SparkSession, folder: str, now: dt.datetime = DASHBOARD_
 
 def dashboard_refresh(spark: SparkSession, folder: str, now: dt.datetime = DASHBOARD_NOW,
                       n: int = 5) -> DataFrame:
-    """One payload row: first articles per topic, recent source counts, recent trending words
+    """The dashboard in rows: first articles per topic, recent source counts, recent trending words
     and the top five words, computed from the feed and the stored article table.
 
     The word occurrences are written once and feed both word tables.

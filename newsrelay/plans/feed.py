@@ -9,7 +9,7 @@ from newsrelay.functions.time import archive_name, seconds_between
 from newsrelay.operators import counts as C
 from newsrelay.operators import messages as M
 from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL, duckdb_window_start
-from newsrelay.session import use_utc
+from newsrelay.session import staged, use_utc
 from newsrelay.sources.tables import read_feed
 
 PARSED_COLUMNS = ["topic_partition", "msg_offset", "received_at", "id", "author", "content",
@@ -89,10 +89,11 @@ def resent_articles(spark: SparkSession, folder: str) -> DataFrame:
 def latest_article_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valid message of every article id, with its number of sends."""
     use_utc(spark)
-    parsed = M.parsed_articles(read_feed(spark, folder))
     fields = [c for c in PARSED_COLUMNS if c != "id"]
-    latest = M.latest_per_id(parsed, fields, with_sends=True)
-    return latest.select(*PARSED_COLUMNS, "sends")
+    # Written once. Repeated messages matter for the count only, so texts are not shuffled to find them.
+    parsed = staged(M.valid_rows(read_feed(spark, folder), *fields), "parsed-articles")
+    sends = M.distinct_messages(parsed.select(*M.PAIR, "id")).groupBy("id").agg(F.count(F.lit(1)).alias("sends"))
+    return M.latest_per_id(parsed, fields).join(sends, "id").select(*PARSED_COLUMNS, "sends")
 
 
 def archive_name_for_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from newsrelay.sinks.csv import (ARCHIVE_SEPARATOR, COMMA, EXPORT_SEPARATOR, dia
                                  flatten_newlines, write_csv)
 from newsrelay.operators.labels import label_lines, read_files
 from newsrelay.sources import json_arrays
-from newsrelay.sources.files import read_csv, read_json_dump
+from newsrelay.sources.files import read_csv, read_csv_inferred, read_json_dump
 from newsrelay.streaming.jobs import ARCHIVE_SCHEMA
 
 TRICKY = [None, "\\N", "\\\\N", "\\", "", " padded ", "a|||b", "ends|", "|starts", 'q"uote', "line\nfeed",
@@ -108,6 +108,14 @@ def test_compaction_runs_incrementally(spark):
     assert len(entries) == 4  # input files are kept
 
 
+def test_inferred_csv_types(spark):
+    df = spark.createDataFrame([(1, "a", 2.5)], "n int, s string, x double")
+    path = fresh_dir(spark, "inferred-test")
+    write_csv(df, path, EXPORT_SEPARATOR)
+    back = read_csv_inferred(spark, path, EXPORT_SEPARATOR)
+    assert dict(back.dtypes) == {"n": "int", "s": "string", "x": "double"}
+
+
 def test_compaction_after_a_failed_run_takes_a_new_batch_id(spark):
     root = fresh_dir(spark, "compaction-retry-test")
     landing, ledger, batches = f"{root}/landing", f"{root}/ledger", f"{root}/batches"

@@ -227,11 +227,11 @@ def test_dashboard_reads_the_served_tables(spark):
                 jobs.start_trending_words(parsed, tables, available_now=True)]
 
     tables, _ = run(spark, start)
-    row = jobs.dashboard_from_tables(spark, tables, T0 + dt.timedelta(hours=1)).first()
-    assert [s["source"] for s in row["source_counts"]] == [None, "a", "b"]
-    assert [w["rank"] for w in row["top_words"]] == [1, 2, 3, 4, 5]
-    assert {a["id"] for a in row["articles"]} == {1, 2, 3, 4, 9}
-    assert row["trending_words"]
+    rows = jobs.dashboard_from_tables(spark, tables, T0 + dt.timedelta(hours=1)).collect()
+    assert {r["source"] for r in rows if r["section"] == "source_counts"} == {None, "a", "b"}
+    assert sorted(r["rank"] for r in rows if r["section"] == "top_words") == [1, 2, 3, 4, 5]
+    assert {r["id"] for r in rows if r["section"] == "articles"} == {1, 2, 3, 4, 9}
+    assert any(r["section"] == "trending_words" and r["count"] for r in rows)
 
 
 def test_messages_of_one_microsecond_are_all_archived_and_compacted(spark):
