@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections import Counter
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -122,15 +123,15 @@ class ToxicityModel:
             words = list(set().union(*strings.values()))
             margin = dict(zip(words, self.margins(words).tolist()))
             for token, own in strings.items():
-                self.cache[token] = max(((margin[x], x) for x in own), default=(-np.inf, ""))
+                self.cache[token] = heapq.nlargest(2, ((margin[x], x) for x in own))
         best = []
         for own in tokens:
-            largest = heapq.nlargest(8, map(self.cache.__getitem__, own))
-            # The same string with other punctuation is not a second one.
-            different = [x for x in dict.fromkeys(largest) if x[1]]
-            if different and different[0][1][:STEM] in self.doubtful:
-                del different[0]
-            best.append(different[0][0] if different else -np.inf)
+            found = set(chain.from_iterable(map(self.cache.__getitem__, own)))
+            largest = max(found, default=(-np.inf, ""))
+            if largest[1][:STEM] in self.doubtful:
+                found.discard(largest)
+                largest = max(found, default=(-np.inf, ""))
+            best.append(largest[0])
         return [float(1.0 / (1.0 + np.exp(min(50.0, -3.0 * x)))) for x in best]
 
 
@@ -173,8 +174,8 @@ def fit_strings(labelled: list[tuple[set[str], bool]], landmarks: int = 400, rou
     Toxic examples are the strings whose first letters are many times more
     common in toxic than in clean sets, and more so than by chance; an
     insult counts with all its endings. With too few labels for that,
-    nothing is toxic. Copies of one text count once. Clean examples are the most common
-    strings of clean sets. Each round fits the machine and adds the strings
+    nothing is toxic. Copies of one text count once. Clean examples are the ``strings``
+    most common strings of clean sets. Each round fits the machine and adds the strings
     of clean sets that it takes for toxic to the clean examples, until none
     is left. The stems of those still left, and toxic stems that clean sets
     often have too, are doubtful.
@@ -196,7 +197,7 @@ def fit_strings(labelled: list[tuple[set[str], bool]], landmarks: int = 400, rou
     positive = Counter(w for own in toxic for w in own if w[:STEM] in marked)
     harmless = Counter(w for own in clean for w in own)
     harmless = Counter({w: n for w, n in harmless.items() if w[:STEM] not in marked})
-    positive, negative = (Counter(dict(x.most_common(strings))) for x in (positive, harmless))
+    negative = Counter(dict(harmless.most_common(strings)))
     words = list(harmless)
     for _ in range(rounds):
         model = _train(positive, negative, landmarks)

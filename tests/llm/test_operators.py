@@ -275,3 +275,8 @@ def test_insults_are_found_with_gaps_and_other_endings():
     model = toxicity.fit_strings(labelled)
     scores = model.scores(["a moron, scumbag", "mo-ron and morons", "m o r o n", "mooron", "scumbags", "a moron here", "moron! " * 4 + "a table", "a table here", "", None])
     assert min(scores[:7]) > 0.7 and max(scores[7:]) < 0.5
+    # One doubtful string proves nothing in any spelling, and hides no other one.
+    model.doubtful = frozenset({"moro"})
+    variants = " ".join(f"moron{mark}" for mark in ["", *"!?.,;:#*-+"])
+    found = model.scores(["moron scumbag", f"{variants} scumbag", "moron-scumbag", variants])
+    assert min(found[:3]) > 0.7 and found[3] < 0.5
