@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsrelay.operators import landing as L
 from newsrelay.operators import messages as M
+from newsrelay.operators.archive import archived_records, latest_versions, shared_arrivals
 from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL
-from newsrelay.session import use_utc
+from newsrelay.session import fresh_dir, staged, use_utc
 from newsrelay.sources.tables import read_feed, read_table
 
 
@@ -35,6 +36,24 @@ def duplicate_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return L.archived_twice(read_table(spark, folder, "landing_files"))
 
 
+def restore_articles_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the latest version of every article from the archived files alone, and write it as a table.
+
+    Files and records that cannot be read are listed in a folder beside it.
+    """
+    use_utc(spark)
+    records = staged(archived_records(read_table(spark, folder, "archive_files")), "archived-records")
+    records.where("problem is not null").select("file_name", "record_no", "problem").write.parquet(
+        fresh_dir(spark, "archive-rejects"))
+    return staged(latest_versions(records), "restored-articles")
+
+
+def entries_with_shared_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived files that hold several messages, because these arrived in the same microsecond."""
+    use_utc(spark)
+    return shared_arrivals(archived_records(read_table(spark, folder, "archive_files")))
+
+
 UNPROCESSED_LANDING_FILES_SQL = """
 SELECT file_name, timezone('UTC', landed_at) AS landed_at FROM landing_files
 WHERE file_name NOT IN (SELECT file_name FROM processed_ledger)"""
