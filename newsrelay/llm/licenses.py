@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Licence identifier and one sentence by which a text states it.
 TEMPLATES = [
@@ -22,10 +22,27 @@ TEMPLATES = [
                 "General Public License as published by the Free Software Foundation, either version 3 of the "
                 "License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the "
+                "License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                 "the License, or (at your option) any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of "
+                 "the License, or (at your option) any later version."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of "
+                 "the License, or (at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v.2.0."),
+    # As it is cut after "v.", its version stands in the next passage.
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -37,7 +54,14 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                      "License."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 ]
+#: Words that tell licences and versions of almost the same wording apart; "not" turns a notice round.
+TELLING = [*"0123456789", "lesser", "affero", "sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives",
+           "apache", "mit", "mozilla", "not"]
+#: A licence whose text holds all of another's, and that other one.
+INCLUDES = ("BSD-3-Clause", "BSD-2-Clause")
 #: Ends of lines, and blanks after a full stop, colon, question or exclamation mark.
 PASSAGE_END = r"\n|(?<=[.:!?])\s+"
 
@@ -54,13 +78,18 @@ def _pairs(words: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _telling(words: Column) -> Column:
+    return F.concat_ws(" ", F.array_sort(F.array_intersect(words, F.array(*[F.lit(word) for word in TELLING]))))
+
+
 def scan(documents: DataFrame, likeness: float = 0.8) -> DataFrame:
     """(doc_id, license, dice, passages): the licences a document states, and its best match for each.
 
     A passage is a line or sentence; sentences that run over several lines
     are also taken whole. It matches a template when the Dice coefficient
     of their sets of word pairs is at least ``likeness``, and counts for the
-    template it is most like. A passage so short or long that it cannot
+    template it is most like. Names and version numbers must agree exactly,
+    as licences of one family differ in little else. A passage so short or long that it cannot
     reach that is dropped before its pairs are formed or looked up. The
     templates are a short constant list, hence the broadcast. Documents
     without a notice, null and empty texts give no row. Repeated doc_ids
@@ -68,8 +97,9 @@ def scan(documents: DataFrame, likeness: float = 0.8) -> DataFrame:
     """
     spark = documents.sparkSession
     templates = (spark.createDataFrame(TEMPLATES, "license string, sentence string")
-                 .select("license", "sentence", _pairs(_words(F.col("sentence"))).alias("pairs"))
-                 .select("license", "sentence", F.size("pairs").alias("wanted"), F.explode("pairs").alias("pair")))
+                 .select("license", "sentence", _telling(_words(F.col("sentence"))).alias("named"),
+                         _pairs(_words(F.col("sentence"))).alias("pairs"))
+                 .select("license", "sentence", "named", F.size("pairs").alias("wanted"), F.explode("pairs").alias("pair")))
     sizes = templates.select(F.min("wanted"), F.max("wanted")).first()
     least, most = sizes[0] * likeness / (2 - likeness), sizes[1] * (2 - likeness) / likeness
     unwrapped = F.regexp_replace("text", r"(?<![.:!?\n])\n(?!\n)", " ")
@@ -80,15 +110,17 @@ def scan(documents: DataFrame, likeness: float = 0.8) -> DataFrame:
                .select("doc_id", F.xxhash64("passage").alias("passage"),
                        F.explode(F.array(_words(F.col("passage")))).alias("words"))
                .where(F.size("words") > least)
-               .select("doc_id", "passage", F.explode(F.array(_pairs(F.col("words")))).alias("pairs"))
+               .select("doc_id", "passage", "words", F.explode(F.array(_pairs(F.col("words")))).alias("pairs"))
                .withColumn("size", F.size("pairs")).where(F.col("size").between(least, most)))
-    shared = (bounded.select("doc_id", "passage", "size", F.explode("pairs").alias("pair"))
-              .join(F.broadcast(templates), "pair")
+    shared = (bounded.select("doc_id", "passage", "size", "words", F.explode("pairs").alias("pair"))
+              .join(F.broadcast(templates), "pair").where(_telling(F.col("words")) == F.col("named"))
               .where(F.col("size").between(F.col("wanted") * likeness / (2 - likeness),
                                            F.col("wanted") * (2 - likeness) / likeness)))
     dice = 2 * F.count_distinct("pair") / (F.col("size") + F.col("wanted"))
-    return (shared.groupBy("doc_id", "passage", "size", "license", "sentence", "wanted").agg(dice.alias("dice"))
-            .where(F.col("dice") >= likeness)
-            .groupBy("doc_id", "passage").agg(F.max(F.struct("dice", "license")).alias("best"))
-            .groupBy("doc_id", F.col("best.license").alias("license"))
-            .agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages")))
+    found = (shared.groupBy("doc_id", "passage", "size", "license", "sentence", "wanted").agg(dice.alias("dice"))
+             .where(F.col("dice") >= likeness)
+             .groupBy("doc_id", "passage").agg(F.max(F.struct("dice", "license")).alias("best"))
+             .groupBy("doc_id", F.col("best.license").alias("license"))
+             .agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages")))
+    whole = F.max(F.col("license") == INCLUDES[0]).over(Window.partitionBy("doc_id"))
+    return found.withColumn("whole", whole).where(~(F.col("whole") & (F.col("license") == INCLUDES[1]))).drop("whole")

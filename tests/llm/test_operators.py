@@ -254,6 +254,27 @@ def test_languages_of_held_out_documents(spark, folder, documents, empty):
         None, "", " \n ", "12 34"}
 
 
+def test_licence_versions_and_families_are_told_apart(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as "
+           "published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n\nMore.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n")
+    third = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote "
+             "products derived from\n   this software without specific prior written permission.\n")
+    texts = {
+        gnu.format("program", ";", "", ";", "2"): "GPL-2.0", gnu.format("program", ":", "", ",", "3"): "GPL-3.0",
+        gnu.format("library", ";", "Lesser ", ";", "2.1"): "LGPL-2.1", gnu.format("library", ":", "Lesser ", ",", "3"): "LGPL-3.0",
+        gnu.format("program", ":", "Affero ", ",", "3"): "AGPL-3.0", gnu.format("program", ";", "", ";", "9"): None,
+        bsd: "BSD-2-Clause", bsd + third: "BSD-3-Clause", "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-SA 3.0.": None, "This project is not licensed under the terms of the MIT license.": None,
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.': "Apache-2.0",
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.scan(frame).collect())
+    assert found == [(k, name) for k, name in enumerate(texts.values()) if name]
+
+
 def test_toxicity_of_held_out_documents(spark, documents, empty):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = {r["doc_id"]: r["toxic"] for r in jobs.read(spark, folder, "labels").collect()}
