@@ -152,7 +152,7 @@ def test_lines_of_earlier_documents_go(spark, empty):
     found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.remove_lines(frame).collect()}
     assert found[1] == ("\n".join(["first own line of text", *shared]), 0)
     assert found[2] == ("own words of the second text", 3)
-    assert found[3][1] == 1 and found[3][0].endswith("short line")
+    assert found[3] == ("short line", 2)
     assert (found[4], found[5], found[6]) == ((None, 0), ("", 0), ("short line", 0))
     assert line_dedup.remove_lines(empty).count() == 0
 
@@ -169,11 +169,41 @@ def test_short_lines_of_a_common_block_go_too(spark):
     assert found == [(song, 0), ("", 8), ("Hello.\nmy own line is not common\nEnd.", 8)]
 
 
-def test_lines_in_another_order_are_looked_for_in_later_holders(spark):
+def test_lines_in_another_order_go_with_their_blocks(spark):
     a, b = "one two three four five", "six seven eight nine ten"
-    found = removed(spark, f"{b}\n{a}", f"{a}\nsome words of its own here\n{b}", f"{a}\n{b}\nx", f"{a}\n{b}\ny")
-    assert [n for _, n in found] == [0, 1, 2, 2]
-    assert [text for text, _ in found[2:]] == ["x", "y"]
+    found = removed(spark, f"{b}\nOh.\n{a}", f"{a}\nsome words of its own here\n{b}\nOh.", f"{a}\n{b}\nx", f"{a}\n{b}\ny")
+    assert found[1:] == [("some words of its own here", 3), ("x", 2), ("y", 2)]
+
+
+@pytest.mark.parametrize("rare", [0, 3, 100])
+def test_long_lines_stay_once_and_unrelated_documents_change_nothing(spark, rare):
+    rng = random.Random(rare)
+    pool = [f"line {k} has five words" for k in range(30)] + ["short", "Oh.", "", "two words"]
+    texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 9))) for _ in range(60)]
+    texts[7] = "\n".join(pool[:3])
+    texts += [texts[3], texts[3], "short", "short", None, "", "\n".join(pool * 300)]
+    # Columns and ids that clash with the operator's own, a repeated row and a row without an id.
+    frame = [(k, text, "r", 7) for k, text in enumerate(texts)] + [(5, texts[5], "r", 7), (None, texts[7], "r", 7)]
+    more = [(1000 + k, f"other {k} words stand in here\nshort", "r", 7) for k in range(20)]
+
+    def run(rows: list) -> Counter:
+        made = spark.createDataFrame(rows, "doc_id long, text string, row string, REMOVED_LINES int").repartition(3)
+        return Counter(tuple(r) for r in line_dedup.remove_lines(made, rare=rare).collect())
+
+    found, seen = run(frame), set()
+    assert sum(found.values()) == len(frame)
+    by_id = {r[0]: r for r in found}
+    assert found[by_id[5]] == 2 and by_id[None][1:] == ("", "r", 3)
+    for doc_id, text in enumerate(texts):
+        lines = (text or "").split("\n")
+        long = {line for line in lines if len(line.split()) >= 5}
+        kept = by_id[doc_id][1]
+        assert [line for line in (kept or "").split("\n") if line in long] == [x for x in lines if x in long - seen]
+        assert long & seen or kept == text
+        assert not kept or by_id[doc_id][3] == len(lines) - len(kept.split("\n"))
+        seen |= long
+    with_more = run(frame + more)
+    assert all(with_more[r] == n for r, n in found.items())
 
 
 def test_packing_keeps_every_word_and_every_rule(documents, rows, empty):
