@@ -50,6 +50,28 @@ def heavy_hitters(words: DataFrame, k: int, tracked: int = 2000) -> DataFrame:
     return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("est_count"))
 
 
+def neighbour_counts(texts: DataFrame) -> DataFrame:
+    """first, second, count: how often two tokens follow each other in the arrays ``tokens``."""
+    last = F.greatest(F.size("tokens") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("tokens", 1, last), F.slice("tokens", 2, last),
+                       lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    return texts.select(F.inline(pairs)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("count"))
+
+
+def compounds(pairs: DataFrame, least: int = 5) -> DataFrame:
+    """Pairs that occur ``least`` times or more, with how many times more often than by chance (``strength``).
+
+    By chance, a pair occurs as often as its first token starts a pair times
+    the share of pairs that its second token ends. Rarer pairs count in both.
+    """
+    total = float(pairs.agg(F.sum("count")).first()[0] or 0)
+    firsts = pairs.groupBy("first").agg(F.sum("count").cast("double").alias("starts"))
+    seconds = pairs.groupBy("second").agg(F.sum("count").cast("double").alias("ends"))
+    return (pairs.where(F.col("count") >= least).join(firsts, "first").join(seconds, "second")
+            .select("first", "second", "count",
+                    (F.col("count") * F.lit(total) / (F.col("starts") * F.col("ends"))).alias("strength")))
+
+
 def rising(words: DataFrame, days: DataFrame, k: int) -> DataFrame:
     """Per day, the k words that spread most: (articles + 1) / (articles the day before + 1).
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from newsrelay.functions.text import title_and_content, tokens
 from newsrelay.functions.time import lookback_bounds
 from newsrelay.operators import counts as C
+from newsrelay.operators import documents as D
 from newsrelay.operators import messages as M
 from newsrelay.operators import words as W
 from newsrelay.operators.dashboard import chart_series
 from newsrelay.plans.duckdb_base import DECODED_MESSAGES_SQL, duckdb_tokens, duckdb_window_start
-from newsrelay.session import use_utc
+from newsrelay.session import staged, use_utc
 from newsrelay.sources.tables import read_feed
 
 # The time the dashboard's "last day" ends at.
@@ -87,6 +88,15 @@ def rising_words(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return W.rising(messages.select("day", "id", F.explode(found).alias("word")), messages.select("day"), k)
 
 
+def compound_words(spark: SparkSession, folder: str, least: int = 5) -> DataFrame:
+    """Neighbouring syllables that belong together as one word, from the latest message of each article."""
+    use_utc(spark)
+    latest = D.latest_articles(read_feed(spark, folder), ["title", "content"])
+    # Title and content are texts of their own, so no pair spans the two.
+    texts = latest.select(F.explode(F.array(tokens(F.col("title")), tokens(F.col("content")))).alias("tokens"))
+    return W.compounds(staged(W.neighbour_counts(texts), "neighbours"), least)
+
+
 def trending_word_chart_series(spark: SparkSession, folder: str, now: dt.datetime = DASHBOARD_NOW) -> DataFrame:
     """Recent trending words as two aligned arrays for the dashboard's word chart."""
     return chart_series(recent_trending_words(spark, folder, now), "word", "count")
@@ -136,6 +146,17 @@ SELECT day, rank::INTEGER AS rank, word, articles, articles_before FROM (
   WHERE a.day - 1 IN (SELECT day FROM days))
 WHERE rank <= 5"""
 
+COMPOUND_WORDS_SQL = DECODED_MESSAGES_SQL + f"""
+, latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC,
+                 received_at DESC, topic_partition DESC) AS rn FROM valid) WHERE rn = 1)
+, token_lists AS (SELECT {duckdb_tokens("title")} AS t FROM latest UNION ALL SELECT {duckdb_tokens("content")} FROM latest)
+, places AS (SELECT t, unnest(range(1, len(t))) AS k FROM token_lists)
+, pairs AS (SELECT t[k] AS first, t[k + 1] AS second, count(*) AS count FROM places GROUP BY ALL)
+, sums AS (SELECT *, sum(count) OVER () AS n, sum(count) OVER (PARTITION BY first) AS a,
+                  sum(count) OVER (PARTITION BY second) AS b FROM pairs)
+SELECT first, second, count, count * n::DOUBLE / (a::DOUBLE * b) AS strength FROM sums WHERE count >= 5"""
+
 TRENDING_WORD_CHART_SERIES_SQL = _SNAPSHOT + """
 SELECT coalesce(list(word ORDER BY word), []) AS labels, coalesce(list(count ORDER BY word), []) AS "values"
 FROM snap WHERE window_start BETWEEN TIMESTAMP '2024-03-03 00:00:00' AND TIMESTAMP '2024-03-04 00:00:00'"""

@@ -38,6 +38,7 @@ from newsrelay.functions.text import article_text, tokens
 from newsrelay.functions.time import WINDOW, archive_name, window_end, window_start
 from newsrelay.operators import counts as C
 from newsrelay.operators.dashboard import payload
+from newsrelay.operators.history import versions
 from newsrelay.operators import messages as M
 from newsrelay.operators import store as S
 from newsrelay.operators import words as W
@@ -112,6 +113,10 @@ class ServingTables:
     def topic_log(self) -> str:
         return self.path("topic_assignment_log")
 
+    @property
+    def history_log(self) -> str:
+        return self.path("article_history_log")
+
     @property
     def closed_windows(self) -> str:
         return self.path("closed_window_log")
@@ -553,6 +558,34 @@ def topic_assignment_table(spark: SparkSession, tables: ServingTables) -> DataFr
     return newest.where(F.col("title").isNotNull()).select("id", "title", "topic")
 
 
+# ---------------------------------------------------------------- article history
+
+def start_article_history(parsed: DataFrame, tables: ServingTables, trigger: str | None = TRIGGER,
+                          available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the metadata of every valid message, from which ``article_history`` tells the versions.
+
+    A message may come after a later one of the same article and then split
+    a version in two, so no message is given up. Batches delivered twice
+    change nothing.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = M.distinct_messages(batch.select(*UPDATE_SCHEMA.fieldNames()))
+        changelog.append_batch(rows, tables.history_log, batch_id, M.PAIR)
+
+    valid = tables.arrivals(parsed).where(F.col("reject_reason").isNull())
+    return _start(valid, "article_history", tables, sink, mode="append", trigger=trigger, available_now=available_now,
+                  state_partitions=state_partitions, logs=(tables.history_log,))
+
+
+def article_history(spark: SparkSession, tables: ServingTables, at: dt.datetime | None = None) -> DataFrame:
+    """All versions of every article's metadata with their period of validity, or those in force ``at`` a time."""
+    found = versions(changelog.read_log(spark, tables.history_log, UPDATE_SCHEMA), ARTICLE_METADATA)
+    if at is None:
+        return found
+    time = F.lit(at).cast("timestamp")
+    return found.where((F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time)))
+
+
 # ---------------------------------------------------------------- windows counted once
 
 OPEN_WINDOW_SCHEMA = T.StructType([f for f in WINDOW_COUNT_SCHEMA.fields if f.name != "window_end"])

@@ -38,6 +38,7 @@ JOBS = [
     (words.recent_trending_words, words.RECENT_TRENDING_WORDS_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.rising_words, words.RISING_WORDS_SQL),
+    (words.compound_words, words.COMPOUND_WORDS_SQL),
     (words.trending_word_chart_series, words.TRENDING_WORD_CHART_SERIES_SQL),
     (text.article_text, text.ARTICLE_TEXT_SQL),
     (text.article_tokens, text.ARTICLE_TOKENS_SQL),

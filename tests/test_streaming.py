@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import types as T
@@ -11,12 +12,13 @@ from pyspark.sql import types as T
 from newsrelay.operators import counts as C
 from newsrelay.operators import messages as M
 from newsrelay.operators import words as W
+from newsrelay.operators.history import versions
 from newsrelay.schemas import ARTICLE_TABLE_SCHEMA, MESSAGE_SCHEMA
 from newsrelay.session import fresh_dir
 from newsrelay.sinks import versioned
 from newsrelay.sources import topic
 from newsrelay.streaming import jobs
-from tests.conftest import rows_of
+from tests.conftest import _key, rows_of
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
 
@@ -252,3 +254,42 @@ def test_messages_of_one_microsecond_are_all_archived_and_compacted(spark):
         run_done = compact_new_files(spark, f"{root}/landing", f"{root}/ledger", f"{root}/batches")
         merged += [r["msg_offset"] for r in run_done.batch.collect()]
     assert merged == [1, 2]
+
+
+def test_history_tells_what_held_when(spark):
+    tables = jobs.ServingTables(fresh_dir(spark, "history-test"))
+
+    def read(*segment):
+        spark.createDataFrame(segment, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tables.root}/topic")
+        parsed = M.decode_messages(topic.file_messages(spark, f"{tables.root}/topic"))
+        jobs.start_article_history(parsed, tables, available_now=True).awaitTermination()
+        rows = jobs.article_history(spark, tables).orderBy("id", "version").collect()
+        return [(r["version"], r["title"], (r["valid_from"] - T0).seconds, r["valid_to"] and (r["valid_to"] - T0).seconds)
+                for r in rows]
+
+    first, same, other = (message(0, k, k * 10, {"id": 1, "title": title}) for k, title in ((1, "a"), (5, "a"), (7, "b")))
+    assert read(first, same) == [(1, "a", 10, None)]
+    assert read(same, other) == [(1, "a", 10, 70), (2, "b", 70, None)]
+    # A message between two equal ones splits their version.
+    late = message(1, 3, 40, {"id": 1, "title": None})
+    assert read(late) == [(1, "a", 10, 40), (2, None, 40, 50), (3, "a", 50, 70), (4, "b", 70, None)]
+    then = jobs.article_history(spark, tables, T0.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=45)).collect()
+    assert [r["version"] for r in then] == [2]
+
+
+@pytest.mark.parametrize("span", [1, 4, 1_000_000])
+def test_versions_equal_a_plain_walk(spark, span):
+    rng = random.Random(span)
+    rows = [(rng.randrange(3), k, T0 + dt.timedelta(seconds=rng.randrange(99)), 0, rng.choice(["a", "b", None]), "s")
+            for k in range(80)]
+    want = []
+    for one in range(3):
+        latest, own = T0, []
+        for _, _, arrived, _, title, _ in (r for r in rows if r[0] == one):
+            latest = max(latest, arrived)
+            if not own or own[-1][2] != title:
+                own.append((one, len(own) + 1, title, "s", latest))
+        want += [(*v, after[4] if after else None) for v, after in zip(own, [*own[1:], None])]
+    frame = spark.createDataFrame(rows + rows[:9], "id long, msg_offset long, received_at timestamp, topic_partition int, "
+                                                   "title string, source string")
+    assert rows_of(versions(frame, ["title", "source"], span)) == sorted(want, key=_key)

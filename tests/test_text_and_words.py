@@ -71,3 +71,13 @@ def test_text_without_category_and_shrink(spark):
     got = [r[0] for r in df.select(article_text(F.col("title"), F.col("content"), None)).collect()]
     assert got == ["T ", "  a \t\n b   x"]
     assert [r[0] for r in df.select(shrink(F.col("title"))).collect()] == ["T", "a b"]
+
+
+def test_compounds_are_compared_with_chance(spark):
+    texts = [["Hà", "Nội", "và", "Hà", "Nội"], ["Hà", "Nội"], ["và"], [], ["Nội", "Hà"]]
+    pairs = W.neighbour_counts(spark.createDataFrame([(t,) for t in texts], "tokens array<string>"))
+    found = {(r["first"], r["second"]): (r["count"], r["strength"]) for r in W.compounds(pairs, 3).collect()}
+    # Six pairs in all; Hà starts three of them and Nội ends the same three.
+    assert found == {("Hà", "Nội"): (3, 3 * 6 / (3 * 3))}
+    assert len(W.compounds(pairs, 1).collect()) == 4
+    assert W.compounds(pairs.where("false")).count() == 0
