@@ -97,6 +97,12 @@ def cut(data: bytes, state: int, depth: int, count: int) -> Iterator[tuple[int,
         yield 0, b"", True, True
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[list]:
+    """Rows of a batch one at a time, so that only one long text is copied at once."""
+    for k in range(batch.num_rows):
+        yield [column[k].as_py() for column in batch.columns]
+
+
 def file_blocks(spark: SparkSession, paths: str | list[str], one_array: bool = False) -> DataFrame:
     """(dump, part, block, data) of JSON files; each file is an array, or all of them are one array in path order.
 
@@ -156,18 +162,31 @@ def _record_batch(rows: list, schema: pa.Schema) -> pa.RecordBatch:
                                       schema=schema)
 
 
-def _notes(blocks: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.struct([("state", pa.int32()), ("depth", pa.int32()), ("places", pa.list_(pa.int32())),
-                          ("begins", pa.list_(pa.int32()))])
-        for batch in batches:
-            found = [[dict(zip(("state", "depth", "places", "begins"), note(data, state))) for state in range(3)]
-                     for data in batch["data"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["dump"], batch["part"], batch["block"],
-                                              pa.array(found, type=pa.list_(kind))],
-                                             names=["dump", "part", "block", "notes"])
-
-    return blocks.mapInArrow(run, f"dump string, part string, block bigint, notes array<{NOTE}>")
+def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks with what each does to the reader's state, in place of their data."""
+    kind = pa.struct([("state", pa.int32()), ("depth", pa.int32()), ("places", pa.list_(pa.int32())),
+                      ("begins", pa.list_(pa.int32()))])
+    for batch in batches:
+        found = [[dict(zip(("state", "depth", "places", "begins"), note(data, state))) for state in range(3)]
+                 for data in batch["data"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["dump"], batch["part"], batch["block"], pa.array(found, type=pa.list_(kind))],
+                                         names=["dump", "part", "block", "notes"])
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements, and parts of elements, of blocks whose starting states are known."""
+    for batch in batches:
+        rows, size = [], 0
+        for dump, part, block, data, state, depth, count, only, ended in _rows(batch):
+            rows += [(dump, part, block, number, value, whole, only, broken)
+                     for number, value, whole, broken in cut(data, state, depth, count)]
+            if not ended:
+                rows.append((dump, part, block, 0, b"", True, only, True))
+            size += len(data)
+            if size >= BLOCK_BYTES:
+                yield _record_batch(rows, PIECE)
+                rows, size = [], 0
+        yield _record_batch(rows, PIECE)
 
 
 def _starts(blocks: DataFrame) -> DataFrame:
@@ -193,7 +212,8 @@ def _starts(blocks: DataFrame) -> DataFrame:
         if rows:
             yield chained(rows)
 
-    return _notes(blocks).repartition("dump").sortWithinPartitions("dump", "part", "block").mapInArrow(run, from_arrow_schema(START))
+    notes = blocks.mapInArrow(noted, f"dump string, part string, block bigint, notes array<{NOTE}>")
+    return notes.repartition("dump").sortWithinPartitions("dump", "part", "block").mapInArrow(run, from_arrow_schema(START))
 
 
 def elements(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -203,22 +223,10 @@ def elements(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     still be no valid JSON. An empty array has no element.
     """
     starts = staged(_starts(blocks), "json-blocks")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for dump, part, block, data, state, depth, count, only, ended in zip(*(
-                    column.to_pylist() for column in batch.columns)):
-                rows += [(dump, part, block, number, value, whole, only, broken)
-                         for number, value, whole, broken in cut(data, state, depth, count)]
-                if not ended:
-                    rows.append((dump, part, block, 0, b"", True, only, True))
-            yield _record_batch(rows, PIECE)
-
-    found = staged(blocks.join(starts, ["dump", "part", "block"]).mapInArrow(run, from_arrow_schema(PIECE)), "json-elements")
-    pieces = F.array_sort(F.collect_list(F.struct("part", "block", "value")))
+    found = staged(blocks.join(starts, ["dump", "part", "block"]).mapInArrow(pieces, from_arrow_schema(PIECE)), "json-elements")
+    parts = F.array_sort(F.collect_list(F.struct("part", "block", "value")))
     joined = found.where("not whole and element_no > 0").groupBy("dump", "element_no", "only").agg(
-        F.aggregate(pieces, F.lit(b""), lambda text, piece: F.concat(text, piece["value"])).alias("value"))
+        F.aggregate(parts, F.lit(b""), lambda text, piece: F.concat(text, piece["value"])).alias("value"))
     whole = found.where("whole and element_no > 0").select("dump", "element_no", "only", "value").union(joined)
     blank = F.btrim(F.col("value").cast("string"), F.lit(" \t\r\n")) == ""
     return (whole.where(~(F.col("only") & blank)).select("dump", "element_no", "value"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -243,3 +245,28 @@ def test_label_files_follow_their_headers(spark, tmp_path):
         ("0", 3), ("0", 4), ("1", 4), ("1", 5), ("2", 2), ("3", 3), ("3", 4), ("3", 5)]
     ordered = label_lines(read_files(spark, str(tmp_path))).withColumn("line_no", F.struct("file_no", "line_no"))
     assert {r["id"]: r["topic"] for r in latest_labels(ordered).collect()} == {5: 3, 7: 2, 8: -1}
+
+
+def _peak(function, batch):
+    """Bytes of Python objects that the function holds at most while its results are taken one by one."""
+    tracemalloc.start()
+    for _ in function(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def _blocks(count):
+    """Blocks of 1 MB from the middle of an array, as they come to a task, with the state each begins in."""
+    data = (b'"' + b"x" * 1021 + b'",') * 1024
+    return pa.RecordBatch.from_pydict({
+        "dump": [""] * count, "part": ["p"] * count, "block": list(range(count)), "data": [data] * count,
+        "state": [json_arrays.OUTSIDE] * count, "depth": [1] * count, "count": [1 + 1024 * k for k in range(count)],
+        "only": [False] * count, "ended": [True] * count})
+
+
+def test_cutting_an_array_holds_few_blocks_at_once():
+    found = [row["element_no"] for batch in json_arrays.pieces(iter([_blocks(3)])) for row in batch.to_pylist()]
+    assert sorted(set(found)) == list(range(1, 3074))
+    assert _peak(json_arrays.pieces, _blocks(32)) < 8 << 20
