@@ -122,7 +122,7 @@ def file_blocks(spark: SparkSession, paths: str | list[str], one_array: bool = F
                                                "block": [block], "data": [b"".join(held)]})
 
         for batch in batches:
-            for file, start, data in zip(*(column.to_pylist() for column in batch.columns)):
+            for file, start, data in _rows(batch):
                 if (file, start) != current or size >= BLOCK_BYTES:
                     if held:
                         yield made()
@@ -168,7 +168,7 @@ def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                       ("begins", pa.list_(pa.int32()))])
     for batch in batches:
         found = [[dict(zip(("state", "depth", "places", "begins"), note(data, state))) for state in range(3)]
-                 for data in batch["data"].to_pylist()]
+                 for data, in _rows(batch.select(["data"]))]
         yield pa.RecordBatch.from_arrays([batch["dump"], batch["part"], batch["block"], pa.array(found, type=pa.list_(kind))],
                                          names=["dump", "part", "block", "notes"])
 

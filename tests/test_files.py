@@ -270,3 +270,6 @@ def test_cutting_an_array_holds_few_blocks_at_once():
     found = [row["element_no"] for batch in json_arrays.pieces(iter([_blocks(3)])) for row in batch.to_pylist()]
     assert sorted(set(found)) == list(range(1, 3074))
     assert _peak(json_arrays.pieces, _blocks(32)) < 8 << 20
+
+def test_reading_an_array_holds_few_blocks_at_once():
+    assert _peak(json_arrays.noted, _blocks(32)) < 8 << 20
