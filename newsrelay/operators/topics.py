@@ -32,8 +32,11 @@ ITERATIONS = 100
 VOCABULARY_SIZE = 500
 MIN_DOCUMENTS = 3
 SEED = 42
-# Tasks of each LDA iteration. Fitted topics depend on it, so it is a setting and does not follow the data.
+# Tasks of each LDA iteration at least. Fitted topics depend on their number, so it follows from this setting and the
+# number of documents, never from the cluster.
 PARTITIONS = 8
+# A task of an iteration has about so many documents at most, so that a large corpus keeps every core busy.
+TASK_DOCUMENTS = 50_000
 
 
 @dataclass
@@ -78,10 +81,11 @@ def model_input(docs: DataFrame, terms: list[str], partitions: int = PARTITIONS)
 
     Writing a table cuts the lineage as a checkpoint would. Every iteration
     is one Spark job over the files read back. Rows keep their sorted order
-    within each file, which makes refits on the same data repeatable. Raise
-    ``partitions`` with the size of the corpus.
+    within each file, which makes refits on the same data repeatable. A
+    corpus of more than TASK_DOCUMENTS for each of ``partitions`` gets more.
     """
     spark = docs.sparkSession
+    partitions = max(partitions, -(-docs.count() // TASK_DOCUMENTS))
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens",
                                                       outputCol="features")
     vectors = vectorizer.transform(docs.select("id", "tokens")).select("id", "features")

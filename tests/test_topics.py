@@ -129,3 +129,10 @@ def test_drift_and_comparison_cover_all_articles(spark):
     compared = topics.compare_topic_counts(spark, folder, (3, 5)).collect()
     n = topics.topic_documents(spark, folder).count()
     assert {k: sum(r["articles"] for r in compared if r["k"] == k) for k in (3, 5)} == {3: n, 5: n}
+
+
+def test_a_large_corpus_is_fitted_by_more_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, ["a", "b"]) for k in range(90)], "id long, tokens array<string>")
+    assert len(T.model_input(docs, ["a", "b"], 4).inputFiles()) == 4
+    monkeypatch.setattr(T, "TASK_DOCUMENTS", 10)
+    assert len(T.model_input(docs, ["a", "b"], 4).inputFiles()) == 9
