@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import os
 import random
 
 import pytest
@@ -15,7 +17,7 @@ from newsrelay.operators import words as W
 from newsrelay.operators.history import versions
 from newsrelay.schemas import ARTICLE_TABLE_SCHEMA, MESSAGE_SCHEMA
 from newsrelay.session import fresh_dir
-from newsrelay.sinks import versioned
+from newsrelay.sinks import csv, versioned
 from newsrelay.sources import topic
 from newsrelay.streaming import jobs
 from tests.conftest import _key, rows_of
@@ -293,3 +295,14 @@ def test_versions_equal_a_plain_walk(spark, span):
     frame = spark.createDataFrame(rows + rows[:9], "id long, msg_offset long, received_at timestamp, topic_partition int, "
                                                    "title string, source string")
     assert rows_of(versions(frame, ["title", "source"], span)) == sorted(want, key=_key)
+
+
+def test_archive_files_of_a_batch_are_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv, "TASK_FILES", 5)
+    tables = jobs.ServingTables(fresh_dir(spark, "archive-tasks-test"))
+    spark.createDataFrame([message(0, k, k, {"id": k}) for k in range(30)], MESSAGE_SCHEMA).coalesce(1).write.parquet(
+        f"{tables.root}/topic")
+    jobs.start_archiver(topic.file_messages(spark, f"{tables.root}/topic"), tables.path("landing"), tables,
+                        available_now=True).awaitTermination()
+    written = glob.glob(f"{tables.path('landing')}/*/*/part-*.csv")
+    assert len(written) == 30 and len({os.path.basename(name)[:10] for name in written}) > 1
