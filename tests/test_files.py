@@ -110,6 +110,24 @@ def test_compaction_runs_incrementally(spark):
     assert len(entries) == 4  # input files are kept
 
 
+def test_compaction_does_not_start_a_task_for_every_entry(spark):
+    root, context = fresh_dir(spark, "compaction-tasks-test"), spark.sparkContext
+    for k in range(60):
+        os.makedirs(f"{root}/landing/file_name=2024_3_1_0_0_{k}_0.csv")
+        with open(f"{root}/landing/file_name=2024_3_1_0_0_{k}_0.csv/part-0.csv", "w", encoding="utf-8") as out:
+            out.write("|||".join(ARCHIVE_SCHEMA.fieldNames()) + "\n" + "|||".join(["0", str(k), *"123456789", "t"]) + "\n")
+    context.setJobGroup("compaction-tasks", "compaction")
+    try:
+        run = compact_new_files(spark, f"{root}/landing", f"{root}/ledger", f"{root}/batches")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert run.batch.count() == 60
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("compaction-tasks")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+
+
 def test_inferred_csv_types(spark):
     df = spark.createDataFrame([(1, "a", 2.5)], "n int, s string, x double")
     path = fresh_dir(spark, "inferred-test")
