@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from newsrelay.llm.batches import map_columns
@@ -193,21 +193,23 @@ def _tree_links(percent: int):
 
 def _likely(sets: DataFrame, percent: int) -> DataFrame:
     """(node, half, other): classes that share enough of their smallest shingles with other classes."""
-    keys = sets.where("doc_id is not null").withColumn("key", F.explode("keys"))
-    one = F.hash("half")
-    shared = keys.groupBy("key").agg(F.min(one).alias("a"), F.max(one).alias("b")).where("a <> b").select("key")
+    rows = sets.where("doc_id is not null").select("doc_id", F.hash("half").alias("one"), F.explode("keys").alias("key"))
+    holders = Window.partitionBy("key")
+    # Each key is shuffled once, and only those that several classes have are counted.
+    shared = (rows.select("doc_id", "one", F.min("one").over(holders).alias("a"), F.max("one").over(holders).alias("b"))
+              .where("a <> b").groupBy("doc_id", "one").count())
     partner = F.ceil(F.col("size") * percent / 100)
     enough = F.greatest(F.lit(1), F.floor(partner / 10))
-    counted = (mark_possible(keys.select("doc_id", "size", "half", "other", "key"), "key", shared, "seen").where("seen")
-               .groupBy("doc_id", "size", "half", "other").count().where(F.col("count") >= enough))
+    counted = (sets.select("doc_id", "size", "half", "other", F.hash("half").alias("one"))
+               .join(shared, ["doc_id", "one"]).where(F.col("count") >= enough))
     return counted.groupBy("half", "other").agg(F.min("doc_id").alias("node"))
 
 
 def _ordered(whole: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Sets without shingles that only one class has, and the first shingles of each, rare ones first."""
     rows = whole.select("node", "half", "size", F.explode("shingles").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    lists = staged(rows.join(counts, "shingle").groupBy("node", "half", "size").agg(
+    counted = rows.withColumn("holders", F.count("*").over(Window.partitionBy("shingle"))).where("holders > 1")
+    lists = staged(counted.groupBy("node", "half", "size").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("found")), "shared-shingles")
     # Shingles of one holder come first in this order, and none of them leads to a partner.
     first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("found"))
@@ -232,6 +234,8 @@ def _trees(sets: DataFrame, blocks: DataFrame) -> DataFrame:
 def links(documents: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): links that connect all documents with similar sets; copies are represented by their smallest id."""
     likely = staged(_likely(sets, percent), "likely-partners")
+    repeated = (sets.where("doc_id is not null").groupBy(F.col("doc_id").alias("node")).count()
+                .where("count > 1").select("node"))
     texts = documents.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
     # Texts without a likely partner are left where they are instead of being shuffled for the join.
     texts = mark_possible(texts, "node", likely, "wanted").where("wanted").join(likely, "node")
@@ -244,7 +248,10 @@ def links(documents: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
 
     whole = staged(map_columns(texts.select("node", "half", "text"), run,
                                "node bigint, half bigint, size int, shingles array<bigint>")
-                   .where("size is not null").dropDuplicates(["node", "half"]), "likely-sets")
+                   .where("size is not null"), "likely-sets")
+    # Only an id with several rows can have the same set twice; all other sets stay where they are.
+    whole = mark_possible(whole, "node", repeated, "again")
+    whole = whole.where("not again").union(whole.where("again").dropDuplicates(["node", "half"]))
     shared, firsts = _ordered(whole, percent)
     leaders = firsts.groupBy("shingle").agg(F.min("node").alias("leader"))
     near = firsts.join(leaders, "shingle").select(F.col("node").alias("a"), F.col("leader").alias("b"))

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsrelay.llm import fill_in_middle, shingle_join, vector_codes
+from newsrelay.llm import fill_in_middle, prefilter, shingle_join, vector_codes
 
 # Extra columns whose names the operators also use.
 SCHEMA = "doc_id bigint, text string, form string, output string, n int, size int, half string, node string"
@@ -149,6 +149,17 @@ def test_shingle_join_equals_all_pairs(documents, rows, monkeypatch, sets_a_tree
     assert shingle_join.similar_sets(documents.limit(0)).count() == 0
 
 
+def test_only_partners_are_joined_however_many_shingles_are_shared(spark, monkeypatch):
+    # A filter of this size lets every key pass, as a larger one does once a corpus has enough shared shingles.
+    monkeypatch.setattr(prefilter, "BITS", 8)
+    texts = [" ".join(f"w{k}_{n}" for n in range(60)) for k in range(40)]
+    texts.append(texts[3] + " more")
+    looks = zip(*shingle_join._first_look([text.encode() for text in texts], 5, 80))
+    sets = spark.createDataFrame([(k, size, half, other, keys.tolist()) for k, (size, half, other, keys) in enumerate(looks)],
+                                 "doc_id bigint, size int, half bigint, other bigint, keys array<bigint>")
+    assert {row["node"] for row in shingle_join._likely(sets, 80).collect()} == {3, 40}
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_prefix_tree_equals_all_pairs(percent):
     rng = random.Random(percent)
